@@ -10,9 +10,8 @@ STORED = ", ".join(SALES.stored.names)
 LOADED_AT = "TIMESTAMP '2025-03-31 05:15:00'"
 MONTH = "(year(sold_at) * 100 + month(sold_at))::INT"
 LINE_KEY = "concat_ws('_', ifnull(account_id, ''), ifnull(document_id, 0), ifnull(line_id, 0))"
-COST = " + ".join(
-    f"coalesce(nullif({name}::DOUBLE, 'NaN'::DOUBLE), 0)" for name in ("unit_cost", "cost_total")
-)
+NUMBER = "coalesce(nullif({0}::DOUBLE, 'NaN'::DOUBLE), 0)"
+COST = f"{NUMBER.format('unit_cost')} + {NUMBER.format('cost_total')}"
 MEASURES = ["quantity", "unit_price", "unit_cost", "price_total", "cost_total"]
 TEXTS = ["doc_number", "account_id", "account_name", "item_code", "item_title", "doc_url"]
 IDS = ["line_id", "document_id", "client_id", "employee_id"]

@@ -68,7 +68,7 @@ def sync_upsert_watched(spark: SparkSession, data_dir: str) -> DataFrame:
 SYNC_UPSERT_WATCHED_SQL = f"""{sql.WITH_SOURCE},
 changed AS (
     SELECT {sql.KEY} FROM s JOIN mart_lines t USING ({sql.KEY})
-    WHERE {sql.each(sql.differs("s.{0}", "if(isnan(t.{0}), 0, t.{0})"), sql.MEASURES, " OR ")}),
+    WHERE {sql.each(sql.differs("s.{0}", sql.NUMBER.format("t.{0}")), sql.MEASURES, " OR ")}),
 {_UPSERTED}"""
 
 
