@@ -20,6 +20,7 @@ from martsync.operators.compare import (
 from martsync.operators.keys import with_keys, without_keys
 from martsync.schema import TableSpec
 from martsync.sources.target import Target
+from martsync.workspace import scan_folders
 
 
 def month_spans(spec: TableSpec) -> list[Column]:
@@ -53,10 +54,11 @@ class KeyChanges:
         metrics = counters | _month_metrics("source") | _month_metrics("target")
         observation = Observation()
         listed = keys.select("*", line_key(spec.key))
-        listed.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())).write.partitionBy(OUTCOME).parquet(path)
+        observed = listed.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+        observed.write.partitionBy(OUTCOME).parquet(path)
 
         self.spec = spec
-        self.keys = keys.sparkSession.read.schema(listed.schema).parquet(path)
+        self.keys = scan_folders(keys.sparkSession, listed.schema, path)
         self._metrics = observation.get
         self.counters: dict[str, int] = {name: self._metrics[name] for name in counters}
 

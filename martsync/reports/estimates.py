@@ -28,6 +28,11 @@ def _lane() -> Column:
     return F.pmod(F.spark_partition_id(), MERGE_LANES)
 
 
+def _listed(rows: DataFrame, name: str, groups: list) -> DataFrame:
+    """One row for each of ``groups``, which are to be reported even if ``rows`` is empty."""
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(groups)).alias(name))
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """Per column: its nulls, its values that look like the stand-in for null, and its cardinality."""
     profiles = []
@@ -51,9 +56,8 @@ def column_profile(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
         .select("row_count", F.inline("profiles"))
     )
-    names = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(lines.columns)).alias("column_name"))
     return (
-        lanes.unionByName(names, allowMissingColumns=True)
+        lanes.unionByName(_listed(lines, "column_name", lines.columns), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             *(F.sum(name).alias(name) for name in ("row_count", "null_rows", "default_rows")),
@@ -78,6 +82,7 @@ def key_overlap(lines: DataFrame, target: DataFrame) -> DataFrame:
     )
     return (
         lanes.withColumn("sale_month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
+        .unionByName(_listed(lines, "sale_month", [ALL_MONTHS]), allowMissingColumns=True)
         .groupBy("sale_month")
         .agg(*(F.hll_union_agg(side).alias(side) for side in ("source", "target")))
         .select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martsync.filesystem import FileSystem
-from martsync.workspace import WorkFolder
+from martsync.workspace import WorkFolder, scan_folders
 
 DATA_PREFIX = "data"
 
@@ -131,7 +131,7 @@ class CatalogTable:
     def pinned(self) -> DataFrame:
         """The rows in the folders that the table points at now, read without the catalog."""
         folders = sorted({unquote(path).rpartition("/")[0] for path in self.read().inputFiles()})
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return scan_folders(self.spark, self.schema, *folders)
 
 
 class WholeTable(CatalogTable):

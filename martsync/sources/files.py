@@ -23,6 +23,8 @@ PARQUET, CSV = "parquet", "csv"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -146,7 +146,7 @@ class MonthlyTable(Target):
                 for run in files.names(location)
                 if run.startswith(f"{DATA_PREFIX}-")
                 for month in files.names(f"{location}/{run}")
-                if (run, month) not in in_use
+                if (run, month) not in in_use and files.names(f"{location}/{run}/{month}")
             ]
 
     def _prepare(self) -> None:

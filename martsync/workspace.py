@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import atexit
 import functools
+import re
 import shutil
 import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martsync.filesystem import FileSystem
 
@@ -38,6 +40,11 @@ def _process_folder() -> str:
     return f"file:{path}"
 
 
+def scan_folders(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read Parquet folders, taking brackets and stars in their paths literally."""
+    return spark.read.schema(schema).parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
+
+
 class WorkFolder:
     """A folder with a fresh, unique name. It is the only kind of path the library removes.
 
@@ -65,7 +72,7 @@ class WorkFolder:
         """
         path = self / f"{name}.parquet"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return scan_folders(self.spark, rows.schema, path)
 
     def remove(self) -> None:
         FileSystem(self.spark, self.path).remove_folder(self.path)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from martsync.schema import KEY_FILE, SOURCE_LINES, TEXT, struct
 from martsync.sources.files import read_dataset, read_datasets, write_dataset
@@ -17,16 +17,14 @@ from martsync.workspace import SHARED_FOLDER_SETTING, WorkFolder, materialize, s
 from tests.support import bag, frame, line, source_of, values
 
 PAIR = struct(first=TEXT, last=TEXT)
-TRICKY = st.text(alphabet=['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\0", "﻿", "я", "🙂"], max_size=6)
+TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "N", "\0", "\ufeff", "🙂"]
 
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(texts=st.lists(st.none() | TRICKY, min_size=40, max_size=60))
-@example(texts=[None, "", " ", "\\N", "NULL", "007", '""', "a\r\nb", "x" * 100_000])
-def test_csv_keeps_any_text(spark, tmp_path_factory, texts):
-    rows = frame(spark, [{"first": text, "last": text} for text in texts], PAIR).coalesce(1)
-    back = write_dataset(rows, str(tmp_path_factory.mktemp("csv") / "texts.csv"))
-    assert bag(back.toArrow()) == bag(rows.toArrow())
+def test_csv_keeps_any_text(spark, tmp_path):
+    texts = ["".join(letters) for length in range(5) for letters in product(TRICKY, repeat=length)]
+    texts += [None, "NULL", "007", "я" * 100_000]
+    rows = frame(spark, [{"first": text, "last": text} for text in texts], PAIR)
+    assert bag(write_dataset(rows, str(tmp_path / "texts.csv")).toArrow()) == bag(rows.toArrow())
 
 
 def test_csv_keeps_every_digit(spark, tmp_path):
@@ -76,12 +74,14 @@ def test_a_work_folder_removes_only_itself(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
-    configure({SHARED_FOLDER_SETTING: str(tmp_path)})
-    assert all(str(tmp_path) in path for path in materialize(spark.range(3), "numbers").inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder(spark):
+    (folder,) = {path.rpartition("/")[0] for path in materialize(spark.range(3), "numbers").inputFiles()}
+    assert urlparse(folder).path.startswith(urlparse(shared_folder(spark)).path)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_names_its_shared_folder_and_never_gets_a_local_one():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {SHARED_FOLDER_SETTING: "hdfs:///shared/"}
+    assert shared_folder(SimpleNamespace(conf=settings, sparkContext=cluster)) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
