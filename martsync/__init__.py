@@ -3,14 +3,16 @@
 from martsync.functions.costs import Tolerance
 from martsync.operators.compare import ChangeRule
 from martsync.plans.catch_up import run_catch_up
-from martsync.plans.incremental import (
-    resume_load,
-    run_append,
-    run_mirror,
-    run_upsert,
-    run_upsert_latest,
-)
+from martsync.plans.incremental import resume_load, run_append, run_mirror, run_upsert, run_upsert_latest
 from martsync.plans.refresh import run_full_refresh, run_per_account, run_scheduled
+from martsync.plans.repair import (
+    compact_months,
+    delete_keys,
+    refresh_accounts,
+    remove_copies,
+    repair_keys,
+    repair_months,
+)
 from martsync.plans.run import RunOptions, SyncReport
 from martsync.schema import SALES, TableSpec
 from martsync.session import build_session
@@ -31,6 +33,12 @@ __all__ = [
     "TableSpec",
     "Tolerance",
     "build_session",
+    "compact_months",
+    "delete_keys",
+    "refresh_accounts",
+    "remove_copies",
+    "repair_keys",
+    "repair_months",
     "resume_load",
     "run_append",
     "run_catch_up",

@@ -64,8 +64,16 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             job.add_argument(option, **_OPTIONS[option])
 
-    query = commands.add_parser("query", help="run a report, or try a job on a copy, over a folder of tables")
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    superseded = commands.add_parser("superseded", help="list the month folders that the target no longer uses")
+    superseded.add_argument("config", type=Path)
+
+    query = commands.add_parser(
+        "query",
+        help="run a report, or try a job on a copy, over a folder of tables",
+        epilog="\n".join(f"{name:28}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new .parquet or .csv path for the result (default: show its first rows)")
     return parser
@@ -136,7 +144,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     # The target's partitions and its lock live in the catalog, which has to outlast the process.
     spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})
     try:
-        report = run_job(arguments, Config(spark, arguments.config))
+        config = Config(spark, arguments.config)
+        if arguments.command == "superseded":
+            for folder in config.monthly_table().superseded_folders():
+                print(folder)
+            return 0
+        report = run_job(arguments, config)
     except ConfigError as error:
         parser.error(str(error))
     print(json.dumps(asdict(report)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,13 +12,23 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
+class ActionPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs belong to the submitter's job group and are cancelled with it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(MAX_CONCURRENT_ACTIONS)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
+        # Each wrapper copies the submitter's properties; threads must not share one copy.
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run ``actions`` concurrently and return their results in order.
 
-    Every action has ended by the time the first failure is raised, so the caller can clean up
-    safely. The actions inherit the caller's job group and are cancelled with it.
+    Every action has ended by the time the first failure is raised, so the caller can clean up.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each wrapper copies the caller's properties; threads must not share one copy.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ActionPool(spark) as pool:
+        futures = [pool.submit(action) for action in actions]
     return [future.result() for future in futures]

@@ -47,10 +47,12 @@ class Config:
         return read_dataset(self.spark, accounts, ACCOUNTS)
 
     def target(self) -> Target:
-        table = self._required("target", "table")
         if self._optional("target", "url"):
-            return DatabaseTable(self._database("target"), table)
-        return MonthlyTable(self.spark, table, self._required("target", "location"))
+            return DatabaseTable(self._database("target"), self._required("target", "table"))
+        return self.monthly_table()
+
+    def monthly_table(self) -> MonthlyTable:
+        return MonthlyTable(self.spark, self._required("target", "table"), self._required("target", "location"))
 
     def control(self) -> WholeTable:
         table, location = self._required("control", "table"), self._required("control", "location")

@@ -78,18 +78,29 @@ def _to_whole_number(column: T.StructField, target_type: T.DataType) -> Conversi
             F.expr(f"{number} NOT BETWEEN 0 AND {largest}"),
         )
 
-    # Ids outgrow a double, and any decimal type rounds a fraction that is small enough. A number
-    # is whole exactly when rounding it leaves its significant digits as they were written.
+    # The rare case sits in a lambda, which Spark does not generate code for. Written inline for every
+    # id column, it makes one method too large for the JVM to compile, and all rows several times slower.
     text = _text(column.name)
-    written_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    rounded = f"try_cast({text} AS decimal(20,0))"
     number = F.expr(rf"""
         CASE
+            WHEN {text} IS NULL THEN cast(0 AS {sql_type})
             WHEN {text} RLIKE r'\A\d{{1,{len(str(largest)) - 1}}}\z' THEN try_cast({text} AS {sql_type})
-            WHEN {text} IS NULL OR {text} NOT RLIKE r'{NUMBER_PATTERN}' OR {written_digits} = ''
-                THEN cast(0 AS {sql_type})
-            WHEN try_cast({text} AS double) NOT BETWEEN 1 AND 1e20 THEN NULL
-            WHEN btrim(cast({rounded} AS string), '0') = {written_digits} AND {rounded} <= {largest}
-                THEN try_cast({rounded} AS {sql_type})
+            ELSE try_cast(transform(array({text}), text -> {_exact_whole_number("text", largest)})[0] AS {sql_type})
         END""")
     return Conversion(number, number.isNull())
+
+
+def _exact_whole_number(text: str, largest: int) -> str:
+    """SQL for the value of a text in any notation; null unless it is whole and within range.
+
+    Ids outgrow a double, and any decimal type rounds a fraction that is small enough. A number is
+    whole exactly when rounding it leaves its significant digits as they were written.
+    """
+    written_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+    rounded = f"try_cast({text} AS decimal(20,0))"
+    return f"""
+        CASE
+            WHEN {text} NOT RLIKE r'{NUMBER_PATTERN}' OR {written_digits} = '' THEN 0
+            WHEN try_cast({text} AS double) NOT BETWEEN 1 AND 1e20 THEN NULL
+            WHEN btrim(cast({rounded} AS string), '0') = {written_digits} AND {rounded} <= {largest} THEN {rounded}
+        END"""

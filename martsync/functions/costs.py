@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -57,9 +57,7 @@ class Tolerance:
             raise ValueError("A tolerance needs absolute >= 0 and 0 <= relative < 1")
 
     def exceeded(self, new: Column, stored: Column) -> Column:
-        size = F.abs(stored)
-        beyond = F.abs(new - stored) > size * self.relative + self.absolute
-        return (new != stored) & (beyond | (size == math.inf))
+        return self._is_beyond(F.abs(new - stored), stored)
 
     def exceeded_by_any(self, new: Range, stored: Range) -> Column:
         """Whether any value of one group differs from any value of the other.
@@ -67,7 +65,12 @@ class Tolerance:
         The gap grows faster than the allowance, so only opposite extremes need comparing. That
         keeps a key with a million rows on each side from becoming a trillion pairs.
         """
-        return self.exceeded(new.high, stored.low) | self.exceeded(new.low, stored.high)
+        return self._is_beyond(new.high - stored.low, stored.low) | self._is_beyond(stored.high - new.low, stored.high)
+
+    def _is_beyond(self, gap: Column, stored: Column) -> Column:
+        """The allowance is kept finite, so that an infinite gap exceeds it. Equal infinities leave NaN."""
+        size = F.least(F.abs(stored), F.lit(sys.float_info.max))
+        return F.nanvl(gap, F.lit(0.0)) > size * self.relative + self.absolute
 
 
 def largest_gap(new: Range, stored: Range) -> Column:

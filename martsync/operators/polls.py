@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsync.functions.costs import Range, Tolerance, line_cost
 from martsync.functions.times import month_of
+from martsync.operators.keys import keys_of
 from martsync.schema import KEY
 
 _STEPS = (
@@ -15,6 +19,17 @@ _STEPS = (
 )
 
 
+def poll_times(feed: DataFrame) -> list[datetime]:
+    """The times of the feed's polls, ascending. There are a few a day, whatever their size."""
+    return sorted(poll for (poll,) in feed.select("polled_at").distinct().collect())
+
+
+def of_polls(feed: DataFrame, polls: Sequence[datetime]) -> DataFrame:
+    """The rows that ``polls`` delivered."""
+    literals = ", ".join(f"TIMESTAMP_NTZ '{poll.isoformat()}'" for poll in polls)
+    return feed.where(f"polled_at IN ({literals})" if polls else "false")
+
+
 def _versions(rows: DataFrame) -> DataFrame:
     """One row per ``feed_id``. It has several rows if the directory lists its account twice."""
     return rows.groupBy(
@@ -22,10 +37,10 @@ def _versions(rows: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("row_count"))
 
 
-def _stored_keys(target: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A summary of the stored rows of each ``wanted`` key.
+def stored_keys(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """A summary of the stored rows of each key that the unjoined ``feed`` rows mention.
 
-    If the polls are small enough to broadcast, Spark filters the target while scanning it.
+    If the feed is small enough to broadcast, Spark filters the target while scanning it.
     """
     cost, month = line_cost(), month_of("sold_at")
     return (
@@ -37,12 +52,12 @@ def _stored_keys(target: DataFrame, wanted: DataFrame) -> DataFrame:
             F.min(month).alias("target_first_month"),
             F.max(month).alias("target_last_month"),
         )
-        .join(wanted.select(*KEY).distinct(), KEY, "left_semi")
+        .join(keys_of(feed).distinct(), KEY, "left_semi")
     )
 
 
-def upsert_steps(rows: DataFrame, target: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Play the polls in ``rows`` against ``target`` as successive cost upserts.
+def upsert_steps(rows: DataFrame, known: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """Play the polls in ``rows`` as successive cost upserts, starting from the ``known`` stored keys.
 
     Each poll offers one version of a key: the latest updated, then the last delivered. Whether
     it is stored depends on what the earlier polls stored, so each key folds over its offers.
@@ -77,7 +92,7 @@ def upsert_steps(rows: DataFrame, target: DataFrame, tolerance: Tolerance = Tole
 
     initial = state(F.col("target_rows"), F.col("low"), F.col("high"), F.array().cast(_STEPS))
     return (
-        offers.join(_stored_keys(target, rows), KEY, "left")
+        offers.join(known, KEY, "left")
         .fillna({"target_rows": 0})
         .withColumn("steps", F.aggregate("offers", initial, apply_offer)["steps"])
         .where(F.size("steps") > 0)
@@ -85,12 +100,12 @@ def upsert_steps(rows: DataFrame, target: DataFrame, tolerance: Tolerance = Tole
     )
 
 
-def first_versions(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows of the first delivered version of each key that ``target`` lacks."""
+def first_versions(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of the first delivered version of each key that is not among the ``known`` stored keys."""
     first = F.min(F.struct("polled_at", "updated_at", "feed_id"))["feed_id"]
     chosen = (
         rows.groupBy(*KEY)
         .agg(first.alias("feed_id"))
-        .join(_stored_keys(target, rows), KEY, "left_anti")
+        .join(known, KEY, "left_anti")
     )
     return rows.join(chosen.select("feed_id"), "feed_id", "left_semi")

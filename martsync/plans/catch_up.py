@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsync.concurrency import together
 from martsync.functions.costs import Tolerance
 from martsync.functions.times import time_literal
 from martsync.operators.compare import OUTCOME, classify
 from martsync.operators.conform import stamp
-from martsync.operators.polls import upsert_steps
+from martsync.operators.polls import of_polls, poll_times, stored_keys, upsert_steps
 from martsync.plans.changes import KeyChanges
 from martsync.plans.run import RunOptions, SyncReport, SyncRun, sync_run
 from martsync.schema import ID, TIME, struct
@@ -101,19 +101,15 @@ class PollApplier:
     def apply(self, feed: Source, polls_per_pass: int = POLLS_PER_PASS) -> None:
         """Apply the polls of ``feed``, which holds each ``feed_id`` once, in ascending order."""
         lines = self.unapplied(feed.lines)
-        rows, polls = together(
-            lines.sparkSession,
-            lambda: self._run.extract(replace(feed, lines=lines), "left"),
-            lambda: sorted(poll for (poll,) in lines.select("polled_at").distinct().collect()),
-        )
-        for start in range(0, len(polls), polls_per_pass):
-            self._apply_pass(rows, polls[start : start + polls_per_pass])
+        rows = self._run.extract(replace(feed, lines=lines), "left")
+        for polls in batched(poll_times(lines), polls_per_pass):
+            known = stored_keys(self._run.target.read(), of_polls(lines, polls))
+            self._apply_pass(of_polls(rows, polls), known, polls)
 
-    def _apply_pass(self, rows: DataFrame, polls: Sequence[datetime]) -> None:
+    def _apply_pass(self, rows: DataFrame, known: DataFrame, polls: Sequence[datetime]) -> None:
         run, target, number = self._run, self._run.target, self._progress.passes + 1
-        rows = rows.where(F.col("polled_at").between(time_literal(polls[0]), time_literal(polls[-1])))
         final = F.element_at("steps", -1)
-        keys = upsert_steps(rows, target.read(), self._tolerance).withColumns(
+        keys = upsert_steps(rows, known, self._tolerance).withColumns(
             {
                 "feed_id": final["feed_id"],
                 "source_rows": final["inserted_rows"],
@@ -123,6 +119,7 @@ class PollApplier:
         )
         keys = keys.withColumn(OUTCOME, classify(F.lit(True)))
         changes = KeyChanges(keys, f"{run.report.keys_path}/pass={number}", target.spec)
+        run.await_checks()
 
         report_folder = None
         if self._reports is not None:
@@ -131,7 +128,7 @@ class PollApplier:
 
         final_rows = rows.join(changes.keys.select("feed_id"), "feed_id", "left_semi")
         inserts = stamp(final_rows, F.col("polled_at"))
-        target.write(*changes.rewrite(target, inserts), marks={self._mark: asdict(progress)})
+        changes.apply(target, inserts, marks={self._mark: asdict(progress)})
         run.count(**changes.counters)
         self._progress = progress
         self._publish_report()

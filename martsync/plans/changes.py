@@ -1,7 +1,12 @@
-"""The keys that a run adds, replaces or removes, and the months that this touches."""
+"""The keys that a run adds, replaces or removes, and how they are carried into the target."""
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -18,13 +23,29 @@ from martsync.operators.compare import (
     outcome_is,
 )
 from martsync.operators.keys import with_keys, without_keys
+from martsync.operators.months import gather_months, months_of
 from martsync.schema import TableSpec
 from martsync.sources.target import Target
 from martsync.workspace import scan_folders
 
+# About as many keys as Spark broadcasts by default. This picks a plan shape; Spark picks the join.
+FEW_KEYS = 250_000
+MAX_MONTH_GROUPS = 16
+
+_COUNTERS = {
+    "new_keys": f"count_if({OUTCOME} = '{SOURCE_ONLY}')",
+    "changed_keys": f"count_if({OUTCOME} IN ('{CHANGED}', '{SAME}'))",
+    "removed_keys": f"count_if({OUTCOME} = '{TARGET_ONLY}')",
+    "deleted_rows": "coalesce(sum(target_rows), 0)",
+    "inserted_rows": "coalesce(sum(source_rows), 0)",
+}
+
 
 def month_spans(spec: TableSpec) -> list[Column]:
-    """Aggregates for a key comparison: the first and last month of the key on each side."""
+    """Aggregates for a key comparison: the first and last month of the key on each side.
+
+    Collecting each key's set of months instead would take the comparison out of generated code.
+    """
     month = month_of(spec.time_column)
     return [
         extreme(value).alias(f"{side}_{end}_month")
@@ -33,6 +54,41 @@ def month_spans(spec: TableSpec) -> list[Column]:
     ]
 
 
+@dataclass(frozen=True)
+class MonthCover:
+    """Where one side has rows of the listed keys: surely in ``ends``, maybe from ``low`` to ``high``."""
+
+    ends: frozenset[int]
+    low: int
+    high: int
+
+    @staticmethod
+    def metrics(side: str) -> dict[str, str]:
+        """Only a key with three or more rows can have one between its first and its last month."""
+        first, last = f"{side}_first_month", f"{side}_last_month"
+        scattered = f"{side}_rows > 2 AND {first} < {last}"
+        return {
+            f"{side}_ends": f"array_join(array_union(collect_set({first}), collect_set({last})), ' ')",
+            f"{side}_low": f"coalesce(min(if({scattered}, {first}, NULL)), 0)",
+            f"{side}_high": f"coalesce(max(if({scattered}, {last}, NULL)), 0)",
+        }
+
+    @classmethod
+    def observed(cls, side: str, metrics: dict[str, Any]) -> MonthCover:
+        ends = frozenset(map(int, metrics[f"{side}_ends"].split()))
+        return cls(ends, metrics[f"{side}_low"], metrics[f"{side}_high"])
+
+    @property
+    def is_exact(self) -> bool:
+        return all(month in self.ends for month in range(self.low, self.high) if 1 <= month % 100 <= 12)
+
+    def surely(self, month: Column) -> Column:
+        return month.isin(*self.ends)
+
+    def maybe(self, month: Column) -> Column:
+        return month.between(self.low, self.high)
+
+
 class KeyChanges:
     """A key manifest on storage, with one folder per ``outcome``.
 
@@ -44,70 +100,54 @@ class KeyChanges:
     """
 
     def __init__(self, keys: DataFrame, path: str, spec: TableSpec) -> None:
-        counters = {
-            "new_keys": f"count_if({OUTCOME} = '{SOURCE_ONLY}')",
-            "changed_keys": f"count_if({OUTCOME} IN ('{CHANGED}', '{SAME}'))",
-            "removed_keys": f"count_if({OUTCOME} = '{TARGET_ONLY}')",
-            "deleted_rows": "coalesce(sum(target_rows), 0)",
-            "inserted_rows": "coalesce(sum(source_rows), 0)",
-        }
-        metrics = counters | _month_metrics("source") | _month_metrics("target")
+        metrics = _COUNTERS | MonthCover.metrics("source") | MonthCover.metrics("target")
         observation = Observation()
         listed = keys.select("*", line_key(spec.key))
         observed = listed.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
         observed.write.partitionBy(OUTCOME).parquet(path)
+        results = observation.get
 
         self.spec = spec
         self.keys = scan_folders(keys.sparkSession, listed.schema, path)
-        self._metrics = observation.get
-        self.counters: dict[str, int] = {name: self._metrics[name] for name in counters}
+        self.counters: dict[str, int] = {name: results[name] for name in _COUNTERS}
+        self._source_months = MonthCover.observed("source", results)
+        self._target_months = MonthCover.observed("target", results)
 
     def __bool__(self) -> bool:
         return any(self.counters.values())
 
     def incoming(self, source_rows: DataFrame) -> DataFrame:
         """The conformed source rows of the listed keys. Other months are dropped before the join."""
-        ends, (low, high) = self._months("source")
-        month = month_of(self.spec.time_column)
-        candidates = source_rows.where(month.isin(*ends) | month.between(low, high))
-        return with_keys(candidates, self._keys_except(TARGET_ONLY), self.spec)
+        month, cover = month_of(self.spec.time_column), self._source_months
+        candidates = source_rows.where(cover.surely(month) | cover.maybe(month))
+        return with_keys(candidates, self.keys.where(~outcome_is(TARGET_ONLY)), self.spec)
 
-    def rewrite(self, target: Target, inserts: DataFrame) -> tuple[DataFrame, set[int]]:
-        """The rows to write and the months that they replace, as ``Target.write`` takes them.
+    def apply(self, target: Target, inserts: DataFrame, **write_options: Any) -> None:
+        """Remove the listed keys' stored rows and add ``inserts``, in one write.
 
         Only months that lose a row are rewritten; the others just gain their inserts.
         """
-        leaving = self._keys_except(SOURCE_ONLY)
-        months, (low, high) = self._months("target")
-        doubtful = {month for month in range(low, high) if 1 <= month % 100 <= 12} - months
-        if doubtful:
-            months |= months_of(with_keys(target.read(doubtful), leaving, self.spec), self.spec)
-        if not months:
-            return inserts, months
-        staying = without_keys(target.read(months), leaving, self.spec)
-        return staying.drop(self.spec.month_column).unionByName(inserts), months
-
-    def _keys_except(self, outcome: str) -> DataFrame:
-        return self.keys.where(~outcome_is(outcome)).select(*self.spec.key)
-
-    def _months(self, side: str) -> tuple[set[int], tuple[int, int]]:
-        """The months known to hold rows of listed keys, and a range in which others may."""
-        metrics = self._metrics
-        ends = {int(month) for month in metrics[f"{side}_ends"].split()}
-        return ends, (metrics[f"{side}_low"] or 0, metrics[f"{side}_high"] or 0)
-
-
-def _month_metrics(side: str) -> dict[str, str]:
-    """Only a key with three or more rows can have one between its first and its last month."""
-    first, last = f"{side}_first_month", f"{side}_last_month"
-    scattered = f"{side}_rows > 2 AND {first} < {last}"
-    return {
-        f"{side}_ends": f"array_join(array_union(collect_set({first}), collect_set({last})), ' ')",
-        f"{side}_low": f"min(if({scattered}, {first}, NULL))",
-        f"{side}_high": f"max(if({scattered}, {last}, NULL))",
-    }
-
-
-def months_of(rows: DataFrame, spec: TableSpec) -> set[int]:
-    """The distinct values of the month column; the calendar bounds their number."""
-    return {month for (month,) in rows.select(spec.month_column).distinct().collect()}
+        leaving = self.keys.where(~outcome_is(SOURCE_ONLY))
+        months = self._months_holding(target, leaving)
+        parts = [gather_months(inserts, self.spec)]
+        for group in self._month_groups(months):
+            nearby = leaving.where(f"target_first_month <= {group[-1]} AND target_last_month >= {group[0]}")
+            parts.append(without_keys(target.read(group), nearby, self.spec))
+        target.write(reduce(DataFrame.unionByName, parts), months, gathered=True, **write_options)
+
+    def _months_holding(self, target: Target, keys: DataFrame) -> list[int]:
+        month, cover = F.col(self.spec.month_column), self._target_months
+        if cover.is_exact:
+            return sorted(cover.ends)
+        doubtful = target.read().where(cover.maybe(month) & ~cover.surely(month))
+        return sorted(cover.ends | months_of(with_keys(doubtful, keys, self.spec), self.spec))
+
+    def _month_groups(self, months: list[int]) -> list[list[int]]:
+        """The months to join together, chosen so that staying rows need no shuffle of their own.
+
+        A few keys are broadcast, which leaves the rows in their files' tasks. Many keys make the
+        join shuffle by key; joining month by month keeps that from mixing the months.
+        """
+        few = self.counters["changed_keys"] + self.counters["removed_keys"] <= FEW_KEYS
+        size = max(math.ceil(len(months) / (1 if few else MAX_MONTH_GROUPS)), 1)
+        return [months[start : start + size] for start in range(0, len(months), size)]

@@ -14,8 +14,8 @@ from martsync.operators.conform import stamp
 from martsync.operators.copies import surplus_copies, trim_copies
 from martsync.operators.enrich import JoinType, settled_accounts
 from martsync.operators.keys import key_set, with_keys
-from martsync.operators.skew import splittable
-from martsync.plans.changes import KeyChanges, month_spans, months_of
+from martsync.operators.months import months_of
+from martsync.plans.changes import KeyChanges, month_spans
 from martsync.plans.run import RunOptions, SyncReport, sync_run
 from martsync.schema import ACCOUNT_DETAILS
 from martsync.sources.files import no_rows
@@ -29,7 +29,7 @@ def delete_keys(target: Target, requests: DataFrame, *, options: RunOptions = Ru
         nothing = no_rows(target.spark, target.spec.stored)
         changes = KeyChanges(_requested_keys(nothing, target, requests), run.report.keys_path, target.spec)
         if changes:
-            target.write(*changes.rewrite(target, nothing))
+            changes.apply(target, nothing)
         run.count(**changes.counters)
     return run.report
 
@@ -93,14 +93,15 @@ def refresh_accounts(target: Target, accounts: DataFrame, *, options: RunOptions
     Accounts that are unlisted, or listed with conflicting details, keep what they have.
     """
     details = F.struct(*ACCOUNT_DETAILS)
-    directory = splittable(settled_accounts(accounts)).select("account_id", details.alias("current"))
     with sync_run("refresh_accounts", target, options) as run:
+        settled = run.staging.save(settled_accounts(accounts), "accounts")
+        directory = settled.select("account_id", details.alias("current"))
         outdated = target.read().join(directory, "account_id").where(details != F.col("current"))
         counts = dict(outdated.groupBy(target.spec.month_column).count().collect())
         if counts:
             rows = target.read(counts.keys()).join(directory, "account_id", "left")
             updated = rows.withColumns({name: F.coalesce(f"current.{name}", name) for name in ACCOUNT_DETAILS})
-            target.write(updated, replacing=counts.keys())
+            target.write(updated, replacing=counts.keys(), gathered=True)
         run.count(deleted_rows=sum(counts.values()), inserted_rows=sum(counts.values()))
     return run.report
 
@@ -118,6 +119,7 @@ def remove_copies(
         rows = run.extract(source, join)
         surplus = run.staging.save(surplus_copies(rows, target.read(), spec), "surplus")
         counts = dict(surplus.groupBy(spec.month_column).agg(F.sum("surplus_rows")).collect())
+        run.await_checks()
         if counts:
             target.write(trim_copies(target.read(counts.keys()), surplus, spec), replacing=counts.keys())
         run.count(deleted_rows=sum(counts.values()))

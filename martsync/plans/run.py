@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from martsync.concurrency import together
+from martsync.concurrency import ActionPool
 from martsync.filesystem import FileSystem
-from martsync.operators.conform import stamp
+from martsync.operators.conform import Conformer, stamp
 from martsync.operators.enrich import JoinType
 from martsync.operators.volume import CRITICAL, VolumeLevels, volume_profile
 from martsync.plans.changes import KeyChanges
-from martsync.sources.snapshot import Source, Validation, take_snapshot, validate
+from martsync.sources.quarantine import quarantine
+from martsync.sources.snapshot import Source, take_snapshot
 from martsync.sources.target import Target
 from martsync.workspace import WorkFolder
 
@@ -63,6 +65,10 @@ class SyncReport:
     inserted_rows: int = 0
     refused: bool = False
 
+    @property
+    def accepted_rows(self) -> int:
+        return (self.extracted_rows or 0) - (self.rejected_rows or 0)
+
     @property
     def rejects_path(self) -> str:
         """The quarantine: source rows that the target cannot store, with ``bad_columns``."""
@@ -82,81 +88,84 @@ class SyncRun:
         self.options = options
         self.folder = WorkFolder(target.spark, job, options.runs_folder)
         self.staging = WorkFolder(target.spark, "staging", self.folder.path)
+        self.background = ActionPool(target.spark)
         self.report = SyncReport(job, self.folder.path, datetime.now(UTC).isoformat())
-
-    def count(self, **counters: int) -> None:
-        """Add to the report's counters."""
-        totals = {name: (getattr(self.report, name) or 0) + more for name, more in counters.items()}
-        self.report = replace(self.report, **totals)
-
-    @property
-    def accepted_rows(self) -> int:
-        return self.report.extracted_rows - self.report.rejected_rows
+        self._checks: list[Future[dict[str, Any]]] = []
 
     def extract(self, source: Source, join: JoinType, stage: bool = False) -> DataFrame:
-        """Measure the source, quarantine its rejects and return the rest in the target's types.
+        """The source's storable rows, in the target's types.
 
         With ``stage``, and for any live source, the joined rows and their keys are written once
-        and all later steps read that snapshot.
+        and all later steps read that snapshot. The source is counted and its rejects are
+        quarantined in the background; call ``await_checks`` before changing the target.
         """
-        volume, existing_rows, validation = together(
-            self.target.spark,
-            volume_profile(source.lines, self.options.volume_levels).first,
-            self.target.count,
-            partial(self._validate, source, join, stage or source.live),
-        )
-        if volume.warning_level == CRITICAL:
-            logger.warning("The source has grown to %d rows", volume.total_count)
-        self.report = replace(self.report, volume_level=volume.warning_level)
-        self.count(
-            source_rows=volume.total_count,
-            existing_rows=existing_rows,
-            extracted_rows=validation.extracted_rows,
-            rejected_rows=validation.rejected_rows,
-        )
-        return validation.accepted
-
-    def _validate(self, source: Source, join: JoinType, stage: bool) -> Validation:
-        spec = self.target.spec
-        check = partial(
-            validate, quarantine_path=self.report.rejects_path, strict=self.options.strict, spec=spec
-        )
-        if not stage:
-            return check(source.joined(join))
-        snapshot = take_snapshot(source, join, self.staging)
-        validation, _ = together(
-            self.target.spark, partial(check, snapshot.rows), partial(snapshot.save_keys, spec)
-        )
-        return validation
-
-    def apply(self, keys: DataFrame, source_rows: DataFrame, load_time: datetime) -> KeyChanges:
-        """Give each of the compared ``keys`` its source rows in place of its stored rows."""
         spec = self.target.spec
-        changes = KeyChanges(keys, self.report.keys_path, spec)
-        if changes:
-            inserts = stamp(changes.incoming(source_rows), load_time, spec)
-            self.target.write(*changes.rewrite(self.target, inserts))
-        self.count(**changes.counters)
-        return changes
+        self._check(self._measure, source)
+        if stage or source.live:
+            snapshot = take_snapshot(source, join, self.staging)
+            self._check(lambda: {"extracted_rows": snapshot.save_keys(spec).rows.count()})
+            rows = snapshot.rows
+        else:
+            rows = source.joined(join)
+            self._check(lambda: {"extracted_rows": rows.count()})
+        conformer = Conformer(rows, spec)
+        rejects = (conformer.rejected(rows), self.report.rejects_path, self.options.strict)
+        self._check(lambda: {"rejected_rows": quarantine(*rejects)})
+        return conformer.accepted(rows)
+
+    def _check(self, action: Callable[..., dict[str, Any]], *arguments: Any) -> None:
+        """Start an action that returns fields of the report."""
+        self._checks.append(self.background.submit(action, *arguments))
+
+    def _measure(self, source: Source) -> dict[str, Any]:
+        row_count, level = volume_profile(source.lines, self.options.volume_levels).first()
+        if level == CRITICAL:
+            logger.warning("The source has grown to %d rows", row_count)
+        return {"source_rows": row_count, "volume_level": level, "existing_rows": self.target.count()}
+
+    def await_checks(self) -> None:
+        """Wait until the rejects are set aside and the counts are in the report; fail if that did."""
+        while self._checks:
+            self.report = replace(self.report, **self._checks.pop().result())
 
     def refuses_empty_source(self, allow_empty: bool) -> bool:
-        """Whether a job that carries over deletions has to stop because it extracted nothing.
+        """Await the checks, and say whether a job that carries over deletions has to stop.
 
         An empty source far more often means a broken extract than a business without sales.
         """
-        if self.accepted_rows or allow_empty:
+        self.await_checks()
+        if self.report.accepted_rows or allow_empty:
             return False
         logger.warning("The source has no storable rows; %s stays as it is", self.target.name)
         self.report = replace(self.report, refused=True)
         return True
 
+    def apply(self, keys: DataFrame, source_rows: DataFrame, load_time: datetime) -> KeyChanges:
+        """Give each of the compared ``keys`` its source rows in place of its stored rows."""
+        spec = self.target.spec
+        changes = KeyChanges(keys, self.report.keys_path, spec)
+        self.await_checks()
+        if changes:
+            # A first load takes every row, and need not join the source to all of its own keys.
+            takes_all = changes.counters["inserted_rows"] == self.report.accepted_rows
+            inserts = source_rows if takes_all else changes.incoming(source_rows)
+            changes.apply(self.target, stamp(inserts, load_time, spec))
+        self.count(**changes.counters)
+        return changes
+
+    def count(self, **counters: int) -> None:
+        """Add to the report's counters."""
+        totals = {name: (getattr(self.report, name) or 0) + more for name, more in counters.items()}
+        self.report = replace(self.report, **totals)
+
 
 @contextmanager
 def sync_run(job: str, target: Target, options: RunOptions) -> Iterator[SyncRun]:
     """Run a job alone on ``target``. Staged files are removed afterwards, also on failure."""
     run = SyncRun(job, target, options)
-    with target.writing(), run.staging:
+    with target.writing(), run.staging, run.background:
         yield run
+        run.await_checks()
     logger.info("%s", run.report)
     files = FileSystem(target.spark, run.folder.path)
     files.write_text(run.folder / "report.json", json.dumps(asdict(run.report)))

@@ -8,11 +8,11 @@ from pyspark.sql.types import DataType
 
 from martsync.functions.costs import line_cost
 from martsync.functions.times import month_of
-from martsync.operators.conform import conform, conversion_counts, stamp
+from martsync.operators.conform import Conformer, conform, conversion_counts, stamp
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import LOAD_TIME, Dataset
 from martsync.schema import ACCOUNT_DETAILS, FLAG, ID, KEY, MEASURE, SALES, TEXT, TIME
-from martsync.sources.snapshot import validate
+from martsync.sources.quarantine import quarantine
 from martsync.workspace import WorkFolder
 
 
@@ -59,7 +59,9 @@ STAMP_LOAD_TIME_SQL = f"SELECT {sql.CONTENT}, {sql.LOADED_AT} AS created_at FROM
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text extract in the target's types. Unstorable rows go to a quarantine as they were."""
     text = Dataset(spark, data_dir)["staged_text"]
-    return validate(text, WorkFolder(spark, "quarantine") / "rejects.parquet").accepted
+    conformer = Conformer(text)
+    quarantine(conformer.rejected(text), WorkFolder(spark, "quarantine") / "rejects.parquet")
+    return conformer.accepted(text)
 
 
 CONFORM_TYPES_SQL = f"FROM {sql.PARSED_TEXT}"

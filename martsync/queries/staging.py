@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.concurrency import together
 from martsync.filesystem import FileSystem
-from martsync.functions.times import time_literal
+from martsync.operators.conform import rejected_rows
 from martsync.operators.keys import with_line_key
+from martsync.operators.polls import of_polls, poll_times
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import Dataset
-from martsync.schema import KEY_FILE, SALES, SOURCE_LINES
-from martsync.sources.files import CSV, PARQUET, read_dataset, read_datasets, write_dataset
-from martsync.sources.snapshot import take_snapshot, validate
+from martsync.schema import SALES, SOURCE_LINES
+from martsync.sources.files import CSV, PARQUET, read_dataset, read_datasets, write_dataset, write_datasets
+from martsync.sources.quarantine import quarantine
+from martsync.sources.snapshot import take_snapshot
 from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
@@ -26,8 +26,8 @@ logger = logging.getLogger(__name__)
 def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the joined source and its key manifest. Returns the staged rows with their key text."""
     snapshot = take_snapshot(Dataset(spark, data_dir).source, "left", WorkFolder(spark, "extract"))
-    keys_path, row_count = together(spark, snapshot.save_keys, snapshot.rows.count)
-    logger.info("Extracted %d rows; their keys are in %s", row_count, keys_path)
+    keys, row_count = together(spark, snapshot.save_keys, snapshot.rows.count)
+    logger.info("Extracted %d rows; their keys are in %s", row_count, keys.path)
     return with_line_key(snapshot.rows)
 
 
@@ -54,7 +54,7 @@ SCAN_SNAPSHOT_PARQUET_SQL = f"SELECT {sql.KEY}, unit_cost, cost_total FROM {sql.
 def write_key_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's key manifest, read back: one ``line_key`` per staged row."""
     snapshot = take_snapshot(Dataset(spark, data_dir).source, "left", WorkFolder(spark, "extract"))
-    return read_dataset(spark, snapshot.save_keys(), KEY_FILE)
+    return snapshot.save_keys().rows
 
 
 WRITE_KEY_MANIFEST_SQL = f"SELECT {sql.LINE_KEY} AS line_key FROM {sql.snapshot()}"
@@ -98,17 +98,14 @@ SCAN_BY_FORMAT_SQL = "SELECT *, unnest(['parquet', 'csv']) AS staged_as FROM sou
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each poll as its own dataset, in Parquet and CSV by turns, and read them as one."""
     feed = Dataset(spark, data_dir)["line_feed"]
-    polls = sorted(poll for (poll,) in feed.select("polled_at").distinct().collect())
-    folder = WorkFolder(spark, "extracts")
-    names = {poll: f"poll-{poll:%Y%m%dT%H%M%S%f}.{suffix}" for poll, suffix in zip(polls, cycle([PARQUET, CSV]))}
-    together(
+    polls, folder = poll_times(feed), WorkFolder(spark, "extracts")
+    name = F.translate(F.col("polled_at").cast("string"), " :", "T")
+    as_parquet, as_csv = together(
         spark,
-        *(
-            partial(write_dataset, feed.where(F.col("polled_at") == time_literal(poll)), folder / name)
-            for poll, name in names.items()
-        ),
+        lambda: write_datasets(of_polls(feed, polls[0::2]), name, folder / PARQUET, PARQUET),
+        lambda: write_datasets(of_polls(feed, polls[1::2]), name, folder / CSV, CSV),
     )
-    return read_datasets(spark, [folder / name for name in names.values()], feed.schema)
+    return read_datasets(spark, as_parquet + as_csv, feed.schema)
 
 
 UNION_EXTRACTS_SQL = """
@@ -118,8 +115,10 @@ FROM line_feed"""
 
 def rejected_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the source rows that the target cannot store, and return the quarantine."""
-    rows = Dataset(spark, data_dir).source.joined("left")
-    return validate(rows, WorkFolder(spark, "quarantine") / f"rejects.{PARQUET}").rejected
+    rejected = rejected_rows(Dataset(spark, data_dir).source.joined("left"))
+    path = WorkFolder(spark, "quarantine") / f"rejects.{PARQUET}"
+    quarantine(rejected, path)
+    return read_dataset(spark, path, rejected.schema)
 
 
 REJECTED_SOURCE_ROWS_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martsync.functions.times import time_literal
+from martsync.operators.polls import of_polls, poll_times
 from martsync.plans.catch_up import POLL_REPORT, run_catch_up
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import Trial
@@ -37,11 +37,8 @@ def _play(stream: Stream, deliveries: Iterable[DataFrame], start: Callable[[Stre
 def _play_feed(trial: Trial, start: Callable[[Stream], StreamingQuery]) -> Stream:
     """Deliver the dataset's feed in order, in runs of whole polls."""
     feed = trial["line_feed"]
-    polls = sorted(poll for (poll,) in feed.select("polled_at").distinct().collect())
-    deliveries = [
-        feed.where(F.col("polled_at").between(time_literal(run[0]), time_literal(run[-1])))
-        for run in batched(polls, math.ceil(len(polls) / DELIVERIES) or 1)
-    ]
+    polls = poll_times(feed)
+    deliveries = [of_polls(feed, part) for part in batched(polls, math.ceil(len(polls) / DELIVERIES) or 1)]
     inbox = Inbox(trial.spark, trial.folder / "inbox", FEED)
     return _play(Stream(inbox, trial.name, trial.folder / "stream"), deliveries or [feed], start)
 

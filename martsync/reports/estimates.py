@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martsync.functions.times import month_of
-from martsync.operators.compare import CHANGED, SAME, changed_costs, compare_keys, in_source, in_target, outcome_is, stack
+from martsync.operators.compare import (
+    CHANGED,
+    SAME,
+    changed_costs,
+    compare_keys,
+    in_source,
+    in_target,
+    outcome_is,
+    stack,
+)
 from martsync.operators.conform import conform
 from martsync.schema import KEY
 

@@ -161,13 +161,16 @@ class BatchTable(CatalogTable):
     def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType) -> None:
         super().__init__(spark, name, location, schema, self.BATCH)
 
-    def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of a batch, unless an earlier attempt at it already has."""
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch, unless an earlier attempt already has. Returns a scan of them."""
         self.ensure()
-        if batch_id not in self.partitions():
-            self.add_partitions({batch_id: self.write_folder(rows, batch_id)})
+        if batch_id in self.partitions():
+            folder = self.folder_of(batch_id)
+        else:
+            folder = self.write_folder(rows, batch_id)
+            self.add_partitions({batch_id: folder})
+        return scan_folders(self.spark, self.schema, folder)
 
-    def batches(self, first: int, last: int, session: SparkSession | None = None) -> DataFrame:
+    def batches(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, inclusive."""
-        rows = (session or self.spark).table(self.name)
-        return rows.where(F.col(self.BATCH).between(first, last)).drop(self.BATCH)
+        return self.read().where(F.col(self.BATCH).between(first, last)).drop(self.BATCH)

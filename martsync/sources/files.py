@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martsync.filesystem import FileSystem
+
 logger = logging.getLogger(__name__)
 
 PARQUET, CSV = "parquet", "csv"
@@ -88,12 +91,28 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
-def write_with_fallback(rows: DataFrame, stem: str) -> str:
-    """Write ``<stem>.parquet`` or, if that fails, ``<stem>.csv``. Returns the path used."""
+def write_datasets(rows: DataFrame, name: Column, folder: str, file_format: str) -> list[str]:
+    """Write one dataset per value of ``name`` into a new ``folder``, in one pass. Returns their paths."""
+    named = rows.withColumn("dataset", F.concat(name, F.lit(f".{file_format}")))
+    named.write.save(folder, file_format, partitionBy="dataset", **WRITE_OPTIONS[file_format])
+    return [f"{folder}/{each}" for each in FileSystem(rows.sparkSession, folder).names(folder)]
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A dataset that a run has written for its later steps."""
+
+    path: str
+    rows: DataFrame
+
+
+def stage(rows: DataFrame, stem: str, file_format: str = PARQUET) -> Staged:
+    """Write ``<stem>.<file_format>``. If writing Parquet fails, ``<stem>.csv`` is written instead."""
+    path = f"{stem}.{file_format}"
     try:
-        write_dataset(rows, f"{stem}.{PARQUET}")
+        return Staged(path, write_dataset(rows, path))
     except (PySparkException, Py4JJavaError) as error:
-        logger.warning("Could not write %s as Parquet; writing CSV instead: %s", stem, error)
-        write_dataset(rows, f"{stem}.{CSV}")
-        return f"{stem}.{CSV}"
-    return f"{stem}.{PARQUET}"
+        if file_format == CSV:
+            raise
+        logger.warning("Could not write %s; writing CSV instead: %s", path, error)
+        return stage(rows, stem, CSV)

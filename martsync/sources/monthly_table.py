@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.concurrency import together
-from martsync.functions.times import month_of
+from martsync.operators.months import gather_months, with_month
 from martsync.schema import SALES, TableSpec
 from martsync.sources.catalog import DATA_PREFIX, CatalogTable
 from martsync.sources.files import no_rows
-from martsync.sources.lock import LockTiming
+from martsync.sources.lock import LockLostError, LockTiming
 from martsync.sources.target import Target
+from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
 
@@ -73,12 +74,12 @@ class MonthlyTable(Target):
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows. A missing table is empty; during a swap the old rows are read."""
         table = next((each for each in (self.live, self.backup) if each.exists()), None)
-        rows = table.read() if table else self._with_month(no_rows(self.spark, self.spec.stored))
+        rows = table.read() if table else with_month(no_rows(self.spark, self.spec.stored), self.spec)
         return rows if months is None else rows.where(F.col(self.spec.month_column).isin(*months))
 
     def pinned(self) -> DataFrame:
         """The stored rows, read from their current folders without the catalog."""
-        return self._with_month(self.live.pinned())
+        return with_month(self.live.pinned(), self.spec)
 
     def marks(self) -> dict[str, Any]:
         """The progress marks that jobs have stored together with their rows."""
@@ -88,6 +89,8 @@ class MonthlyTable(Target):
         self,
         rows: DataFrame,
         replacing: Collection[int] = (),
+        *,
+        gathered: bool = False,
         marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Empty the months in ``replacing``, add ``rows`` and update ``marks``, all or nothing.
@@ -96,7 +99,7 @@ class MonthlyTable(Target):
         """
         with self.writing() as lock:
             with self.live.new_folder() as folder:
-                written = self._write_months(rows, folder.path)
+                written = self._write_months(rows, folder.path, gathered)
                 lock.confirm()
             stored, emptied = set(self.live.partitions()), set(replacing)
             publication = Publication(
@@ -114,21 +117,27 @@ class MonthlyTable(Target):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Fill a staging table and swap it in, keeping the old table as a backup meanwhile."""
+        folder = WorkFolder(self.spark, DATA_PREFIX, self.live.location)
         with self.writing() as lock:
-            with self.live.new_folder() as folder:
-                written = self._write_months(rows, folder.path)
-                lock.confirm()
             try:
                 self.staging.create()
+                written = self._write_months(rows, folder.path)
+                lock.confirm()
                 self.staging.add_partitions(self._month_folders(folder.path, written))
                 self.staging.set_property(_MARKS, json.dumps(self.marks()))
                 self.live.rename_to(self.backup)
                 self.staging.rename_to(self.live)
-            finally:
-                unused = self.staging.exists()
+            except LockLostError:
+                # The staging and backup tables are now the other run's business.
+                folder.remove()
+                raise
+            except BaseException:
+                swapped_in = not self.staging.exists()
                 self._settle_swap()
-                if unused:
+                if not swapped_in:
                     folder.remove()
+                raise
+            self.backup.drop()
 
     def superseded_folders(self) -> list[str]:
         """The month folders that no partition points at any more.
@@ -172,20 +181,13 @@ class MonthlyTable(Target):
         if self.staging.exists():
             self.staging.drop()
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.spec.month_column, month_of(self.spec.time_column))
-
-    def _write_months(self, rows: DataFrame, folder: str) -> set[int]:
-        """Write sorted files by month and return the months written.
-
-        A rebalance gives a small month one file and spreads a large one over many tasks.
-        """
-        month = self.spec.month_column
+    def _write_months(self, rows: DataFrame, folder: str, gathered: bool = False) -> set[int]:
+        """Write sorted files by month and return the months written."""
+        spec, arrange = self.spec, with_month if gathered else gather_months
         (
-            self._with_month(rows.to(self.spec.stored))
-            .hint("rebalance", month)
-            .sortWithinPartitions(month, *self.spec.sort_order)
-            .write.partitionBy(month)
+            arrange(rows.to(spec.stored), spec)
+            .sortWithinPartitions(spec.month_column, *spec.sort_order)
+            .write.partitionBy(spec.month_column)
             .parquet(folder)
         )
         values = [name.partition("=")[2] for name in self.live.files.names(folder)]

@@ -5,15 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martsync.functions.keys import line_key
-from martsync.operators.conform import Conformer
 from martsync.operators.enrich import JoinType, enrich
 from martsync.operators.keys import keys_of
 from martsync.schema import SALES, TableSpec
-from martsync.sources.files import CSV, format_of, read_dataset, write_dataset, write_with_fallback
+from martsync.sources.files import Staged, stage
 from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
@@ -38,21 +36,13 @@ class Source:
         return self.lines if self.accounts is None else enrich(self.lines, self.accounts, join)
 
 
-@dataclass(frozen=True)
-class Snapshot:
+class Snapshot(Staged):
     """The joined source as one run saw it, with values and types unchanged."""
 
-    path: str
-    rows: DataFrame
-
-    def save_keys(self, spec: TableSpec = SALES) -> str:
-        """Write the key manifest, one ``line_key`` per row, beside the rows. Returns its path."""
-        keys = keys_of(self.rows, spec).select(line_key(spec.key))
-        stem = f"{self.path.rpartition('.')[0]}_keys"
-        if format_of(self.path) != CSV:
-            return write_with_fallback(keys, stem)
-        write_dataset(keys, f"{stem}.{CSV}")
-        return f"{stem}.{CSV}"
+    def save_keys(self, spec: TableSpec = SALES) -> Staged:
+        """Write the key manifest, one ``line_key`` per row, beside the rows and in their format."""
+        stem, _, file_format = self.path.rpartition(".")
+        return stage(keys_of(self.rows, spec).select(line_key(spec.key)), f"{stem}_keys", file_format)
 
 
 def take_snapshot(source: Source, join: JoinType, folder: WorkFolder) -> Snapshot:
@@ -60,46 +50,6 @@ def take_snapshot(source: Source, join: JoinType, folder: WorkFolder) -> Snapsho
     if source.live and source.accounts is not None:
         # A database reports no size, so without this copy every line would be shuffled.
         source = replace(source, accounts=folder.save(source.accounts, "accounts"))
-    rows = source.joined(join)
-    path = write_with_fallback(rows, folder / "snapshot")
-    logger.info("Staged the source in %s", path)
-    return Snapshot(path, read_dataset(folder.spark, path, rows.schema))
-
-
-class RejectedRowsError(ValueError):
-    """A strict load met rows that the target cannot store."""
-
-
-@dataclass(frozen=True)
-class Validation:
-    """Source rows, divided into those that can be loaded and those in quarantine."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-    extracted_rows: int
-    rejected_rows: int
-
-
-def validate(
-    rows: DataFrame, quarantine_path: str, strict: bool = False, spec: TableSpec = SALES
-) -> Validation:
-    """Write the unstorable rows, with their original values and the reasons, to a quarantine.
-
-    Raises:
-        RejectedRowsError: If ``strict`` is set and there is such a row. The quarantine is
-            written first, so that the rows can be inspected.
-    """
-    conformer = Conformer(rows, spec)
-    counts = Observation()
-    counted = rows.observe(
-        counts,
-        F.count("*").alias("extracted_rows"),
-        F.count_if(conformer.unstorable).alias("rejected_rows"),
-    )
-    rejected = write_dataset(conformer.rejected(counted), quarantine_path)
-    validation = Validation(conformer.accepted(rows), rejected, **counts.get)
-    if strict and validation.rejected_rows:
-        raise RejectedRowsError(
-            f"{validation.rejected_rows} rows cannot be stored; they are in {quarantine_path}"
-        )
-    return validation
+    staged = stage(source.joined(join), folder / "snapshot")
+    logger.info("Staged the source in %s", staged.path)
+    return Snapshot(staged.path, staged.rows)

@@ -61,10 +61,11 @@ class Target(ABC):
         """The stored rows with their month column, of all months or only of ``months``."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+    def write(self, rows: DataFrame, replacing: Collection[int] = (), *, gathered: bool = False) -> None:
         """Remove the stored rows of the months in ``replacing`` and add ``rows``, all or nothing.
 
-        ``rows`` may be computed from this very table.
+        ``rows`` may be computed from this very table. With ``gathered``, the caller vouches that each
+        task of ``rows`` holds few months already, which saves a shuffle.
         """
 
     @abstractmethod

@@ -36,12 +36,11 @@ class VersionLog:
         if batch_id > 0:
             # A redelivery repeats its poll's time, so Parquet statistics skip all older polls.
             earliest = batch.agg(F.min("polled_at").cast("string")).first()[0]
-            known = self._table.batches(0, batch_id - 1, batch.sparkSession).where(
+            known = self._table.batches(0, batch_id - 1).where(
                 F.col("polled_at") >= F.lit(earliest).cast("timestamp_ntz")
             )
             fresh = fresh.join(known, "feed_id", "left_anti")
-        self._table.add(batch_id, fresh)
-        return self._table.batches(batch_id, batch_id)
+        return self._table.add(batch_id, fresh)
 
 
 class KeyedState:

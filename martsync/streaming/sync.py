@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martsync.functions.costs import Tolerance
 from martsync.operators.conform import stamp
-from martsync.operators.polls import first_versions
+from martsync.operators.polls import first_versions, stored_keys
 from martsync.plans.catch_up import PollApplier
 from martsync.plans.run import RunOptions, sync_run
 from martsync.sources.monthly_table import MonthlyTable
@@ -29,13 +29,14 @@ def start_upserts(
     """Apply every arriving poll as a cost upsert, stamping rows with the poll's time.
 
     Each micro-batch is a run of its own: it takes the target's lock, so batch jobs can run in
-    between, and leaves its rejects and its report in a run folder.
+    between, reads ``accounts`` anew, and leaves its rejects and its report in a run folder.
     """
     versions = VersionLog(stream)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        feed = Source(versions.admit(batch, batch_id), accounts)
         with sync_run("stream_upsert", target, options) as run:
+            directory = run.background.submit(run.staging.save, accounts, "accounts")
+            feed = Source(versions.admit(batch, batch_id), directory.result())
             series = f"{stream.folder}#{batch_id}"
             PollApplier(run, stream.name, series, tolerance=tolerance).apply(feed)
 
@@ -52,8 +53,10 @@ def start_appends(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with sync_run("stream_append", target, options) as run:
-            feed = Source(run.staging.save(batch.distinct(), f"batch-{batch_id}"), accounts)
-            new_rows = first_versions(run.extract(feed, "inner"), target.read())
+            directory = run.background.submit(run.staging.save, accounts, "accounts")
+            feed = Source(run.staging.save(batch.distinct(), f"batch-{batch_id}"), directory.result())
+            new_rows = first_versions(run.extract(feed, "inner"), stored_keys(target.read(), feed.lines))
+            run.await_checks()
             target.write(stamp(new_rows, F.col("polled_at")))
             run.count(inserted_rows=target.count() - run.report.existing_rows)
 

@@ -121,9 +121,8 @@ def _mart(dice: random.Random, lines: list[dict]) -> list[dict]:
         listed = [entry for entry in ACCOUNTS if row["account_id"] == entry["account_id"] is not None]
         for details in listed or [{}]:
             loaded = _loaded(row | details) | (dice.choice(edits) if dice.random() < 0.3 else {})
-            rows += [
-                loaded | {"created_at": datetime(2025, dice.randint(1, 3), 20)} for _ in range(dice.choice([1] * 8 + [3]))
-            ]
+            copies = dice.choice([1] * 8 + [3])
+            rows += [loaded | {"created_at": datetime(2025, dice.randint(1, 3), 20)} for _ in range(copies)]
     return rows
 
 

@@ -90,6 +90,8 @@ def bag(table: pa.Table) -> Counter:
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
+        # Parquet's minimum and maximum leave out NaN, and DuckDB would simplify conditions by them.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()

@@ -65,9 +65,8 @@ def test_the_key_overlap(spark, data_dir):
 
 
 def test_the_gap_quantiles(spark, data_dir):
-    gaps = dict(
-        rows_of(f"SELECT account_id, list(max_gap ORDER BY max_gap) FROM {sql.changed_keys(LINES)} GROUP BY 1", data_dir)
-    )
+    changed = sql.changed_keys(LINES)
+    gaps = dict(rows_of(f"SELECT account_id, list(max_gap ORDER BY max_gap) FROM {changed} GROUP BY 1", data_dir))
     rows = estimates.cost_change_quantiles(spark, data_dir).collect()
     assert {row.account_id: row.changed_keys for row in rows} == {account: len(each) for account, each in gaps.items()}
     for account, size, *found in rows:
@@ -91,7 +90,8 @@ def test_the_sampled_change_rate(spark, data_dir):
 
 def test_every_wanted_line_gets_a_usable_cost(spark, data_dir):
     predicted = estimates.impute_missing_cost(spark, data_dir).toArrow()
-    wanted = f"SELECT {sql.KEY}, unit_price, unit_cost FROM source_lines WHERE unit_cost IS NULL OR sold_at >= '2025-03-01'"
+    wanted = f"""SELECT {sql.KEY}, unit_price, unit_cost FROM source_lines
+        WHERE unit_cost IS NULL OR sold_at >= '2025-03-01'"""
     assert bag(predicted.drop_columns("predicted_cost")) == bag(run_sql(wanted, data_dir))
     assert all(0 <= cost < math.inf for cost in predicted["predicted_cost"].to_pylist())
 

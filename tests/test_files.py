@@ -59,12 +59,12 @@ def test_a_snapshot_and_its_keys_fall_back_to_csv(spark, tmp_path, parquet_fails
     source = source_of(spark, line(1), line(1), line(None, account_id=None))
 
     snapshot = take_snapshot(source, "left", folder)
-    keys_path = snapshot.save_keys()
+    keys = snapshot.save_keys()
 
     suffix = "csv" if parquet_fails else "parquet"
-    assert (snapshot.path, keys_path) == (folder / f"snapshot.{suffix}", folder / f"snapshot_keys.{suffix}")
+    assert (snapshot.path, keys.path) == (folder / f"snapshot.{suffix}", folder / f"snapshot_keys.{suffix}")
     assert bag(snapshot.rows.toArrow()) == bag(source.joined("left").toArrow())
-    assert values(read_dataset(spark, keys_path, KEY_FILE), "line_key") == ["_7_0", "a_7_1", "a_7_1"]
+    assert values(read_dataset(spark, keys.path, KEY_FILE), "line_key") == ["_7_0", "a_7_1", "a_7_1"]
 
 
 def test_a_work_folder_removes_only_itself(spark, tmp_path):

@@ -17,7 +17,8 @@ from martsync.schema import ACCOUNTS, CONTROL, ID, KEY_FILE, KEY_LIST, MEASURE,
 from martsync.sources.catalog import CatalogTable
 from martsync.sources.files import read_dataset
 from martsync.sources.monthly_table import MonthlyTable
-from martsync.sources.snapshot import RejectedRowsError, Source
+from martsync.sources.quarantine import RejectedRowsError
+from martsync.sources.snapshot import Source
 from tests.support import (
     ACCOUNT,
     APRIL,

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martsync.functions.times import time_literal
 from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
 from martsync.operators.keys import key_set, look_up, without_keys
 from martsync.operators.skew import repeat_rows, with_previous
+from martsync.plans import changes
 from martsync.plans.incremental import run_upsert
 from martsync.plans.repair import remove_copies
 from martsync.queries import audits, estimates, keys, previews
@@ -80,7 +82,8 @@ def test_a_key_comparison_is_one_shuffle_of_narrow_columns(spark, samples, confi
 
 
 def test_sketches_read_only_keys_and_dates(spark, samples):
-    assert not re.search("unit_cost|item_title", executed_plan(estimates.approx_key_overlap(spark, f"{samples}/sf0.001")))
+    plan = executed_plan(estimates.approx_key_overlap(spark, str(samples / "sf0.001")))
+    assert not re.search("unit_cost|item_title", plan)
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, samples):
@@ -130,12 +133,28 @@ class TestAHotKey:
         assert largest_share(found) < 0.15
 
     def test_is_repeated_in_many_tasks(self, spark):
-        counts = frame(spark, [{"id": times, "times": times} for times in (0, 1, 100, 101, ROWS)], struct(id=ID, times=ID))
-        repeated = repeat_rows(counts, "times", chunk=100)
+        counts = [{"id": times, "times": times} for times in (0, 1, 100, 101, ROWS)]
+        repeated = repeat_rows(frame(spark, counts, struct(id=ID, times=ID)), "times", chunk=100)
         assert values(repeated.groupBy("id").count(), "id", "count") == [(1, 1), (100, 100), (101, 101), (ROWS, ROWS)]
         assert largest_share(repeated) < 0.15
 
 
+@pytest.mark.usefixtures("large_data")
+def test_many_changed_keys_are_removed_month_by_month(spark, target, monkeypatch):
+    monkeypatch.setattr(changes, "FEW_KEYS", 100)
+    monkeypatch.setattr(changes, "MAX_MONTH_GROUPS", 3)
+    five_months = "add_months('2024-11-01', int(id % 5))"
+    target.write(with_hot_key(spark, sold_at=five_months))
+    source = with_hot_key(spark, sold_at=five_months, cost_total="if(id % 7 = 0, 95, 90)")
+
+    run_upsert(Source(source), target, NOW)
+
+    reloaded = F.expr("line_id % 7 = 0")
+    assert values(target.read(), "doc_url", "cost_total", F.col("created_at") == time_literal(NOW)) == values(
+        source, "doc_url", "cost_total", reloaded
+    )
+
+
 def test_components_of_long_chains_hubs_and_random_graphs(spark):
     dice = random.Random(4)
     shuffled = dice.sample(range(1000, 1200), 200)
