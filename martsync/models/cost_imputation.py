@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsync.concurrency import together
 from martsync.functions.times import time_literal
-from martsync.workspace import WorkFolder
+from martsync.workspace import materialize
 
 # What identifies an item, most reliable first. A recoded item is still known by its title.
 ITEM_COLUMNS = ("item_code", "item_title")
 
+# An item's last known cost is taken to hold for sales this many days from it.
+COST_HOLDS_DAYS = 60
+
 # The trend is not followed further than this from the end of training, whatever a date claims.
-MAX_YEARS_BACK, MAX_YEARS_AHEAD = 10.0, 1.0
+MAX_DAYS_BACK, MAX_DAYS_AHEAD = 3650, 365
 
-# Ridge penalty on the trend, in squared years; it keeps a few close dates from setting a steep one.
-TREND_PENALTY = 1.0
+# Ridge penalty on the trend, in squared days; it keeps a few close dates from setting a steep one.
+TREND_PENALTY = 365.0**2
 
 
-def _years_after(cutoff: datetime) -> Column:
-    years = F.coalesce(F.datediff("sold_at", F.lit(cutoff.date())) / 365.25, F.lit(0.0))
-    return F.least(F.greatest(years, F.lit(-MAX_YEARS_BACK)), F.lit(MAX_YEARS_AHEAD))
+def _days_after(cutoff: datetime) -> Column:
+    days = F.coalesce(F.datediff(F.col("sold_at").cast("date"), F.lit(cutoff.date())), F.lit(0))
+    return F.least(F.greatest(days, F.lit(-MAX_DAYS_BACK)), F.lit(MAX_DAYS_AHEAD))
 
 
 def _log(name: str) -> Column:
@@ -34,17 +38,20 @@ def _log(name: str) -> Column:
 
 @dataclass(frozen=True)
 class CostModel:
-    """``log(unit cost) = level of the item + trend * time``.
+    """Predicts a unit cost from the best evidence that a line offers:
 
-    An unknown item is costed from its price and the typical cost-to-price ratio, and without a
-    price at the typical cost.
+    1. the last cost of its item, if that is from about the same time;
+    2. the item's average cost, moved along the trend that all items share;
+    3. its price, at the typical ratio of cost to price;
+    4. the typical cost.
 
     Attributes:
-        levels: Per column of ``ITEM_COLUMNS``, a table of each item's mean log cost and time.
+        items: Per item code and per title: the mean and the last of the days and log costs.
+        trend: The growth of log costs per day.
     """
 
     cutoff: datetime
-    levels: dict[str, DataFrame]
+    items: DataFrame
     trend: float
     typical_log_ratio: float | None
     typical_log_cost: float | None
@@ -53,33 +60,41 @@ class CostModel:
     def fit(cls, lines: DataFrame, cutoff: datetime) -> CostModel:
         """Learn from the lines sold before ``cutoff`` that have a positive unit cost."""
         training = lines.where((F.col("sold_at") < time_literal(cutoff)) & (F.col("unit_cost") > 0))
-        training = training.withColumns({"y": _log("unit_cost"), "t": _years_after(cutoff)})
+        training = training.withColumns({"cost": _log("unit_cost"), "day": _days_after(cutoff)})
         items = (
-            training.unpivot(["y", "t"], list(ITEM_COLUMNS), "known_by", "item")
+            training.unpivot(["cost", "day"], list(ITEM_COLUMNS), "known_by", "item")
             .where("item != ''")
             .groupBy("known_by", "item")
-            .agg(*map(F.expr, ["avg(y) AS y", "avg(t) AS t", "regr_sxy(y, t) AS sxy", "regr_sxx(y, t) AS sxx"]))
+            .agg(
+                F.avg("cost").alias("mean_cost"),
+                F.avg("day").alias("mean_day"),
+                # Log costs span less than 100, so this orders by day and breaks ties by cost.
+                F.max_by("cost", F.expr("day * 100 + cost")).alias("last_cost"),
+                F.max("day").alias("last_day"),
+                F.regr_sxy("cost", "day").alias("covariation"),
+                F.regr_sxx("cost", "day").alias("variation"),
+            )
         )
         medians = training.agg(
-            F.percentile_approx(F.col("y") - _log("unit_price"), 0.5), F.percentile_approx("y", 0.5)
+            F.percentile_approx(F.col("cost") - _log("unit_price"), 0.5), F.percentile_approx("cost", 0.5)
         )
-        spark = lines.sparkSession
-        items, typical = together(spark, lambda: WorkFolder(spark, "cost_model").save(items, "items"), medians.first)
+        saved, typical = together(lines.sparkSession, partial(materialize, items, "item_costs"), medians.first)
 
         # Pooling the slopes within items keeps a change in the mix of goods out of the trend.
-        by_code = items.where(F.col("known_by") == ITEM_COLUMNS[0])
-        (trend,) = by_code.agg(F.sum("sxy") / (F.sum("sxx") + TREND_PENALTY)).first()
-        levels = {name: items.where(F.col("known_by") == name) for name in ITEM_COLUMNS}
-        return cls(cutoff, levels, trend or 0.0, *typical)
+        by_code = saved.where(F.col("known_by") == ITEM_COLUMNS[0])
+        (trend,) = by_code.agg(F.sum("covariation") / (F.sum("variation") + TREND_PENALTY)).first()
+        return cls(cutoff, saved, trend or 0.0, *typical)
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_cost``, which is never null and never looks at a line's own costs."""
-        years = _years_after(self.cutoff)
+        day = _days_after(self.cutoff)
         estimates, rows = [], lines
-        for name, items in self.levels.items():
-            level = (F.col("y") - self.trend * F.col("t")).alias(f"{name}_level")
-            rows = rows.join(items.select(F.col("item").alias(name), level), name, "left")
-            estimates.append(F.col(f"{name}_level") + self.trend * years)
+        for name in ITEM_COLUMNS:
+            facts = F.struct("mean_cost", "mean_day", "last_cost", "last_day").alias(f"by_{name}")
+            known = self.items.where(F.col("known_by") == name).select(F.col("item").alias(name), facts)
+            rows, item = rows.join(known, name, "left"), F.col(f"by_{name}")
+            estimates.append(F.when(F.abs(day - item.last_day) <= COST_HOLDS_DAYS, item.last_cost))
+            estimates.append(item.mean_cost + (day - item.mean_day) * self.trend)
         estimates += [_log("unit_price") + self.typical_log_ratio, F.lit(self.typical_log_cost)]
         cost = F.coalesce(F.exp(F.coalesce(*estimates)), F.lit(0.0))
         return rows.select(*lines.columns, cost.alias("predicted_cost"))

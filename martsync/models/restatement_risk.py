@@ -1,11 +1,12 @@
 """Score how likely a stored line is to have its cost restated.
 
-The model multiplies two things. The base rate depends on the month of sale and on whether the
-line was stored without a cost. The item's factor says how much more often than those rates
-suggest its lines are restated. Both are shrunk towards a coarser estimate where data is thin.
+An item's true unit cost changes only when new stock is bought, so many lines share it. A cost that
+no other line of a much-sold item confirms is probably provisional, and so are a missing cost and
+stored rows that disagree with each other. The model learns a restatement rate for each such
+standing and month of sale, shrunk towards the standing's overall rate where data is thin.
 
-It is cross-fitted: documents are hashed into folds, and each fold is scored by the model of the
-other folds. All fold models come out of the same few aggregations.
+It is cross-fitted: documents are hashed into folds, and each fold is scored with the rates of the
+other folds. All folds' rates come out of the same aggregation.
 """
 
 from __future__ import annotations
@@ -13,79 +14,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsync.functions.costs import line_cost
 from martsync.functions.times import month_of
-from martsync.operators.compare import CHANGED, SAME, compare_keys, outcome_is
+from martsync.operators.compare import CHANGED, COST_RULE, SAME, compare_keys, in_target, outcome_is, value_ranges
 from martsync.operators.conform import conform
+from martsync.operators.skew import splittable
 from martsync.schema import DOCUMENT, KEY
 from martsync.workspace import WorkFolder
 
 FOLDS = 5
 
-# The weight of each prior: in keys for the base rates, in expected restatements for the items.
-RATE_PRIOR_KEYS = 30.0
-ITEM_PRIOR_CHANGES = 4.0
+# A prior weighs as much as this many keys.
+PRIOR_KEYS = 30.0
 UNINFORMED_RATE = 0.05
 
+_CELL = ["fold", "standing", "month"]
+
 
 def restatement_risk(lines: DataFrame, target: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Per key that both sides hold: whether it ``changed``, and its out-of-fold ``risk``."""
     folder = WorkFolder(lines.sparkSession, "restatement_risk")
-    examples = folder.save(_examples(lines, target, folds), "examples")
-    rates = folder.save(_base_rates(examples, folds), "rates")
-    factors = folder.save(_item_factors(examples, rates, folds), "factors")
-    base_rate = F.coalesce("rate", F.lit(UNINFORMED_RATE))
-    return (
-        examples.join(rates, ["fold", "uncosted", "month"], "left")
-        .join(factors, ["fold", "item"], "left")
-        .select(*KEY, "changed", (1 - F.pow(1 - base_rate, F.coalesce("factor", F.lit(1.0)))).alias("risk"))
+    keys = folder.save(_stored_keys(lines, target), "keys")
+    examples = folder.save(
+        _with_standing(keys)
+        .where("labelled")
+        .select(*KEY, "changed", "standing", "month", F.pmod(F.hash(*DOCUMENT), folds).alias("fold")),
+        "examples",
     )
-
-
-def _examples(lines: DataFrame, target: DataFrame, folds: int) -> DataFrame:
-    """The label needs the source; the features come from the stored rows alone."""
-    features = {"month": month_of("sold_at"), "uncosted": line_cost() == 0, "item": F.xxhash64("item_code")}
+    rates = folder.save(_rates(examples, folds), "rates")
+    risk = F.coalesce("rate", F.lit(UNINFORMED_RATE))
+    return examples.join(rates, _CELL, "left").select(*KEY, "changed", risk.alias("risk"))
+
+
+def _stored_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
+    """Every stored key. Only its label needs the source; the features come from the stored rows."""
+    features = {
+        "month": month_of("sold_at"),
+        "item": F.when(F.col("item_code") != "", F.xxhash64("item_code")),
+        "rounded_cost": F.rint(F.col("unit_cost") * 100),
+    }
     keys = compare_keys(
-        conform(lines, KEY), target.withColumns(features), *(F.max(name).alias(name) for name in features)
+        conform(lines, KEY), target, *(F.max(in_target(value)).alias(name) for name, value in features.items())
     )
-    return keys.where(outcome_is(SAME, CHANGED)).select(
+    _, costs = value_ranges("cost")
+    return keys.where("target_rows > 0").select(
         *KEY,
         *features,
+        COST_RULE.tolerance.exceeded_by_any(costs, costs).alias("conflicting"),
+        (costs.high == 0).alias("uncosted"),
+        outcome_is(SAME, CHANGED).alias("labelled"),
         outcome_is(CHANGED).alias("changed"),
-        F.pmod(F.hash(*DOCUMENT), folds).alias("fold"),
     )
 
 
-def _training_counts(examples: DataFrame, by: list[str], folds: int) -> DataFrame:
-    """Counts per group, handed to every fold but their own."""
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    return (
-        examples.groupBy("fold", *by)
-        .agg(F.count("*").alias("keys"), F.count_if("changed").alias("changes"))
-        .withColumn("fold", F.explode(other_folds))
+def _with_standing(keys: DataFrame) -> DataFrame:
+    """An unconfirmed cost is graded by its item's lines: under 4, under 16, under 64, or more."""
+    costs = keys.groupBy("item", "rounded_cost").agg(F.count("*").alias("lines"))
+    items = costs.groupBy("item").agg(F.expr("least(floor(log(4, sum(lines) + 0.5)), 3) AS grade"))
+    unconfirmed = costs.where("lines = 1").join(splittable(items), "item")
+    standing = (
+        F.when(F.col("conflicting"), "conflicting")
+        .when(F.col("uncosted"), "uncosted")
+        .when(F.isnull("item"), "unconfirmed 0")
+        .when(F.isnull("grade"), "confirmed")
+        .otherwise(F.concat(F.lit("unconfirmed "), F.col("grade").cast("string")))
     )
+    return keys.join(unconfirmed, ["item", "rounded_cost"], "left").withColumn("standing", standing)
 
 
-def _shrunk(changes: Column, keys: Column, prior: Column) -> Column:
-    return (changes + prior * RATE_PRIOR_KEYS) / (keys + RATE_PRIOR_KEYS)
+def _rates(examples: DataFrame, folds: int) -> DataFrame:
+    """Each fold's counts are handed to every fold but their own."""
 
+    def shrunk(changes: Column, keys: Column, prior: Column) -> Column:
+        return (changes + prior * PRIOR_KEYS) / (keys + PRIOR_KEYS)
 
-def _base_rates(examples: DataFrame, folds: int) -> DataFrame:
-    all_months = Window.partitionBy("fold", "uncosted")
-    overall = _shrunk(F.sum("changes").over(all_months), F.sum("keys").over(all_months), F.lit(UNINFORMED_RATE))
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    all_months = Window.partitionBy("fold", "standing")
+    overall = shrunk(F.sum("changes").over(all_months), F.sum("keys").over(all_months), F.lit(UNINFORMED_RATE))
     return (
-        _training_counts(examples, ["uncosted", "month"], folds)
-        .groupBy("fold", "uncosted", "month")
+        examples.groupBy(*_CELL)
+        .agg(F.count("*").alias("keys"), F.count_if("changed").alias("changes"))
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy(*_CELL)
         .agg(F.sum("keys").alias("keys"), F.sum("changes").alias("changes"))
-        .select("fold", "uncosted", "month", _shrunk(F.col("changes"), F.col("keys"), overall).alias("rate"))
-    )
-
-
-def _item_factors(examples: DataFrame, rates: DataFrame, folds: int) -> DataFrame:
-    observed, expected = F.sum("changes"), F.expr("sum(keys * rate)")
-    return (
-        _training_counts(examples, ["item", "uncosted", "month"], folds)
-        .join(rates, ["fold", "uncosted", "month"])
-        .groupBy("fold", "item")
-        .agg(((observed + ITEM_PRIOR_CHANGES) / (expected + ITEM_PRIOR_CHANGES)).alias("factor"))
+        .select(*_CELL, shrunk(F.col("changes"), F.col("keys"), overall).alias("rate"))
     )

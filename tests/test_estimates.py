@@ -132,7 +132,7 @@ def test_restated_keys_rank_above_the_others(spark, samples, scale):
     scored = estimates.predict_cost_restatement(spark, str(samples / scale)).toArrow().to_pandas()
     changed, unchanged = scored.changed.sum(), (~scored.changed).sum()
     area_under_curve = (scored.risk.rank()[scored.changed].sum() - changed * (changed + 1) / 2) / changed / unchanged
-    assert area_under_curve >= 0.8
+    assert area_under_curve >= 0.9
 
 
 def test_a_documents_own_labels_do_not_move_its_risk(spark):
