@@ -14,7 +14,7 @@ from martsync.config import Config, ConfigError
 from martsync.functions.costs import Tolerance
 from martsync.operators.compare import COST_RULE, ChangeRule
 from martsync.plans import incremental, refresh, repair
-from martsync.plans.run import RunOptions, SyncReport
+from martsync.plans.run import SyncReport
 from martsync.queries.catalogue import QUERIES
 from martsync.schema import KEY_FILE, KEY_LIST, MEASURE, SALES
 from martsync.session import build_session
@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(arguments: argparse.Namespace, config: Config) -> SyncReport:
     target = config.target()
     load_time = arguments.load_time or datetime.now(UTC)
-    settings = {"options": RunOptions(config.runs_folder, arguments.strict)}
+    settings = {"options": config.run_options(arguments.strict)}
     settings |= {name: getattr(arguments, name) for name in ("allow_empty", "force_full") if name in arguments}
     if "run_time" in arguments:
         settings["run_time"] = arguments.run_time or load_time

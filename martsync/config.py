@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsync.plans.run import RunOptions
 from martsync.schema import ACCOUNTS, CONTROL, SOURCE_LINES, TEXT_EXTRACT
 from martsync.sources.catalog import WholeTable
 from martsync.sources.database import Database
@@ -62,9 +63,9 @@ class Config:
     def has_control(self) -> bool:
         return "control" in self._sections
 
-    @property
-    def runs_folder(self) -> str | None:
-        return self._optional("runs", "folder")
+    def run_options(self, strict: bool) -> RunOptions:
+        runs = self._sections.get("runs", {})
+        return RunOptions(runs.get("folder"), strict, runs.get("stage_files", True))
 
     def _database(self, section: str) -> Database:
         properties = {name: str(value) for name, value in (self._optional(section, "properties") or {}).items()}

@@ -34,11 +34,14 @@ class RunOptions:
     Attributes:
         runs_folder: Where each run makes its own folder; by default ``spark.checkpoint.dir``.
         strict: Fail, before the target changes, if any source row has to be rejected.
+        stage_files: Whether upserts and appends snapshot a source that is not live. Turn it off for
+            files that nobody changes during a run, to save a copy of the whole source.
         volume_levels: The thresholds for the reported volume level.
     """
 
     runs_folder: str | None = None
     strict: bool = False
+    stage_files: bool = True
     volume_levels: VolumeLevels = VolumeLevels()
 
 

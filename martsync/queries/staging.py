@@ -14,10 +14,10 @@ from martsync.operators.keys import with_line_key
 from martsync.operators.polls import of_polls, poll_times
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import Dataset
-from martsync.schema import SALES, SOURCE_LINES
+from martsync.schema import ACCOUNTS, SALES, SOURCE_LINES
 from martsync.sources.files import CSV, PARQUET, read_dataset, read_datasets, write_dataset, write_datasets
 from martsync.sources.quarantine import quarantine
-from martsync.sources.snapshot import take_snapshot
+from martsync.sources.snapshot import Source, take_snapshot
 from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
@@ -85,14 +85,14 @@ WRITE_SNAPSHOT_CSV_SQL = WRITE_SNAPSHOT_PARQUET_SQL
 
 
 def scan_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the source lines and a CSV copy of them together, each by the suffix of its path."""
-    original = f"{data_dir}/source_lines.{PARQUET}"
-    copy = WorkFolder(spark, "export") / f"source_lines.{CSV}"
-    write_dataset(read_dataset(spark, original, SOURCE_LINES), copy)
-    return read_datasets(spark, [original, copy], SOURCE_LINES)
+    """Join Parquet lines to a CSV account directory, reading each by the suffix of its path."""
+    directory = WorkFolder(spark, "export") / f"shop_accounts.{CSV}"
+    write_dataset(Dataset(spark, data_dir)["shop_accounts"], directory)
+    lines = read_dataset(spark, f"{data_dir}/source_lines.{PARQUET}", SOURCE_LINES)
+    return Source(lines, read_dataset(spark, directory, ACCOUNTS)).joined("left")
 
 
-SCAN_BY_FORMAT_SQL = "SELECT *, unnest(['parquet', 'csv']) AS staged_as FROM source_lines"
+SCAN_BY_FORMAT_SQL = SNAPSHOT_CSV_ROUND_TRIP_SQL
 
 
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

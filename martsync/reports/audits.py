@@ -26,9 +26,12 @@ def repeated_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
             F.lit(side).alias("side"), *KEY, *FINGERPRINT, month_of("sold_at").alias("month")
         )
 
+    rows = contents(lines, "source").unionByName(contents(target, "target"))
+    repeated = materialize(rows.groupBy("side", *KEY).count().where("count > 1"), "repeated_keys")
+    # Without the rebalance, the grouping would inherit the join's tasks, each with whole keys.
     return (
-        contents(lines, "source")
-        .unionByName(contents(target, "target"))
+        rows.join(repeated, ["side", *KEY])
+        .hint("rebalance")
         .groupBy("side", *KEY, "month", *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
         .groupBy("side", *KEY)
@@ -37,7 +40,6 @@ def repeated_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.size(F.collect_set("month")).cast("long").alias("month_count"),
         )
-        .where("row_count > 1")
     )
 
 

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from martsync.functions.costs import MONEY, Range, Tolerance, line_cost, money, money_total
 from martsync.functions.keys import fingerprint, line_key
+from martsync.functions.times import month_of
 from martsync.operators.compare import (
     CHANGED,
     COST_RULE,
+    IN_SOURCE,
     OUTCOME,
     SOURCE_ONLY,
     changed_costs,
     classify,
-    compare_key_months,
     compare_keys,
     in_source,
     in_target,
     merged_summaries,
     outcome_is,
+    stack,
     summarise,
     value_ranges,
 )
@@ -120,6 +122,11 @@ def largest_changes(source: DataFrame, target: DataFrame, per_account: int = 10)
     )
 
 
+def _saved_outcomes(source: DataFrame, target: DataFrame, *outcomes: str) -> DataFrame:
+    """The keys with one of ``outcomes``, ready to be joined back to their rows."""
+    return materialize(compare_keys(source, target).where(outcome_is(*outcomes)).select(*KEY, OUTCOME), "outcomes")
+
+
 def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per month, the rows before and after, and whether it is created, dropped, kept or rewritten."""
     action = (
@@ -128,13 +135,15 @@ def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
         .when(F.expr("deleted_rows = 0 AND inserted_rows = 0"), "keep")
         .otherwise("rewrite")
     )
+    is_stored = ~F.col(IN_SOURCE)
     return (
-        compare_key_months(source, target)
-        .groupBy("sale_month")
+        stack(source, target)
+        .join(_saved_outcomes(source, target, CHANGED, SOURCE_ONLY), KEY, "left")
+        .groupBy(month_of("sold_at").alias("sale_month"))
         .agg(
-            _total("target_rows").alias("rows_before"),
-            _total("target_rows", CHANGED).alias("deleted_rows"),
-            _total("source_rows", CHANGED, SOURCE_ONLY).alias("inserted_rows"),
+            F.count_if(is_stored).alias("rows_before"),
+            F.count(in_target(F.col(OUTCOME))).alias("deleted_rows"),
+            F.count(in_source(F.col(OUTCOME))).alias("inserted_rows"),
         )
         .withColumn("rows_after", F.expr("rows_before - deleted_rows + inserted_rows"))
         .where("rows_before > 0 OR rows_after > 0")
@@ -144,17 +153,16 @@ def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def margin_changes(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per account and month, the margin of the changed keys' rows before and after."""
-    margin = money("price_total") - money("cost_total")
-    parts = compare_key_months(
-        source,
-        target,
-        F.sum(in_target(margin)).alias("before"),
-        F.sum(in_source(margin)).alias("after"),
-    )
+    margin = F.col("margin")
     return (
-        parts.where(outcome_is(CHANGED))
-        .groupBy("account_id", "sale_month")
-        .agg(*(money_total(F.col(name)).alias(f"margin_{name}") for name in ("before", "after")))
+        stack(source, target)
+        .join(_saved_outcomes(source, target, CHANGED), KEY)
+        .withColumn("margin", money("price_total") - money("cost_total"))
+        .groupBy("account_id", month_of("sold_at").alias("sale_month"))
+        .agg(
+            money_total(in_target(margin)).alias("margin_before"),
+            money_total(in_source(margin)).alias("margin_after"),
+        )
         .withColumn("margin_change", F.expr("margin_after - margin_before").cast(MONEY))
     )
 
@@ -203,9 +211,11 @@ def mode_distances(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def change_log(source: DataFrame, target: DataFrame, load_time: datetime) -> DataFrame:
     """The rows that a cost upsert deletes and inserts, each with its ``operation`` and ``cause``."""
-    cause = F.when(outcome_is(CHANGED), "changed").otherwise("new")
-    keys = compare_keys(source, target).where(outcome_is(CHANGED, SOURCE_ONLY))
-    causes = materialize(keys.select(*KEY, cause.alias("cause")), "causes")
     deletes = target.to(SALES.stored).withColumn("operation", F.lit("delete"))
     inserts = stamp(source, load_time).withColumn("operation", F.lit("insert"))
-    return deletes.unionByName(inserts).join(causes, KEY).select("operation", "cause", *SALES.stored.names)
+    return (
+        deletes.unionByName(inserts)
+        .join(_saved_outcomes(source, target, CHANGED, SOURCE_ONLY), KEY)
+        .withColumn("cause", F.when(outcome_is(CHANGED), "changed").otherwise("new"))
+        .select("operation", "cause", *SALES.stored.names)
+    )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ class LockTiming:
     Attributes:
         wait: How long a run waits for its turn before it fails.
         abandon_after: How long a holder may show no sign of life before its lock is taken.
-        poll: The pause between two attempts to take the lock.
+        poll: The first pause between attempts to take the lock. It grows with the wait.
     """
 
     wait: float = 6 * 3600
@@ -61,12 +61,12 @@ class WriterLock:
                 last_seen, last_change = seen, now
             elif now - last_change > self._timing.abandon_after:
                 logger.warning("Taking over the abandoned lock %s", self._view)
-                self._sql("DROP VIEW IF EXISTS IDENTIFIER(:view)")
+                self._sql("DROP VIEW IF EXISTS {view}")
                 last_seen = None
                 continue
             if now - started > self._timing.wait:
                 raise TimeoutError(f"Another run still holds {self._view}")
-            time.sleep(self._timing.poll)
+            time.sleep(max(self._timing.poll, min(now - started, self._timing.abandon_after) / 30))
         self._heart.start()
         return self
 
@@ -74,7 +74,7 @@ class WriterLock:
         self._released.set()
         self._heart.join()
         if self._is_held():
-            self._sql("DROP VIEW IF EXISTS IDENTIFIER(:view)")
+            self._sql("DROP VIEW IF EXISTS {view}")
 
     def confirm(self) -> None:
         """Fail unless this run still holds the lock. Call it just before publishing."""
@@ -85,24 +85,29 @@ class WriterLock:
         return self._state().get(_HOLDER) == self._holder
 
     def _try_create(self) -> bool:
-        create = f"CREATE VIEW IDENTIFIER(:view) TBLPROPERTIES ('{_HOLDER}' = '{self._holder}')"
-        return self._sql(f"{create} AS SELECT true AS locked", "TABLE_OR_VIEW_ALREADY_EXISTS") is not None
+        try:
+            self._sql(f"CREATE VIEW {{view}} TBLPROPERTIES ('{_HOLDER}' = '{self._holder}') AS SELECT true AS locked")
+        except AnalysisException as error:
+            # Spark and a metastore each have their own exception for this.
+            if "already exists" not in str(error):
+                raise
+            return False
+        return True
 
     def _state(self) -> dict[str, str]:
-        return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:view)", "TABLE_OR_VIEW_NOT_FOUND") or [])
+        try:
+            return dict(self._sql("SHOW TBLPROPERTIES {view}").collect())
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            return {}
 
     def _beat(self) -> None:
         while not self._released.wait(self._timing.abandon_after / 10):
             try:
-                self._sql(f"ALTER VIEW IDENTIFIER(:view) SET TBLPROPERTIES ('{_HEARTBEAT}' = '{time.time()}')")
+                self._sql(f"ALTER VIEW {{view}} SET TBLPROPERTIES ('{_HEARTBEAT}' = '{time.time()}')")
             except Exception:
                 logger.exception("Could not renew %s; trying again shortly", self._view)
 
-    def _sql(self, statement: str, tolerated: str | None = None) -> list | None:
-        """The statement's rows, or ``None`` if it failed with the ``tolerated`` error condition."""
-        try:
-            return self._spark.sql(statement, {"view": self._view}).collect()
-        except AnalysisException as error:
-            if tolerated is None or error.getCondition() != tolerated:
-                raise
-            return None
+    def _sql(self, statement: str) -> DataFrame:
+        return self._spark.sql(statement.replace("{view}", "IDENTIFIER(:view)"), {"view": self._view})

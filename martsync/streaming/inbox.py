@@ -58,7 +58,7 @@ class Stream:
     """One streaming job's identity. Start a job with the same values again to resume it.
 
     Attributes:
-        name: The name of the job's result table and the prefix of its other catalog tables.
+        name: The query's name, and the prefix of its catalog tables.
         folder: Shared storage for the checkpoint and those tables.
         trigger: Arguments for ``DataStreamWriter.trigger``. By default the job processes what has
             landed and stops; ``{"processingTime": "1 minute"}`` keeps it running.
@@ -79,6 +79,11 @@ class Stream:
     def whole_table(self, role: str, schema: StructType) -> WholeTable:
         return WholeTable(self.spark, f"{self.name}_{role}", f"{self.folder}/{role}", schema)
 
+    def batch_token(self, batch_id: int) -> str:
+        """Names the micro-batch being handled. Unlike its id, this is not reused under a new checkpoint."""
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        return f"{query_id or self.folder}#{batch_id}"
+
     def start(self, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         return (
             self.inbox.read_stream()

@@ -30,7 +30,7 @@ def start_ingest(stream: Stream, landing: MonthlyTable) -> StreamingQuery:
     landing.ensure()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        this_batch = f"{stream.folder}#{batch_id}"
+        this_batch = stream.batch_token(batch_id)
         with WorkFolder(stream.spark, "parsed", stream.folder) as staging:
             # CSV is slow to parse, so the two outputs share one Parquet copy of the batch.
             text = staging.save(batch, "batch")

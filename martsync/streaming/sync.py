@@ -37,8 +37,7 @@ def start_upserts(
         with sync_run("stream_upsert", target, options) as run:
             directory = run.background.submit(run.staging.save, accounts, "accounts")
             feed = Source(versions.admit(batch, batch_id), directory.result())
-            series = f"{stream.folder}#{batch_id}"
-            PollApplier(run, stream.name, series, tolerance=tolerance).apply(feed)
+            PollApplier(run, stream.name, stream.batch_token(batch_id), tolerance=tolerance).apply(feed)
 
     return stream.start(apply_batch)
 

@@ -156,6 +156,19 @@ def test_a_running_stream_picks_up_later_deliveries(spark, tmp_path, table_name)
     assert values(monitors.alerts_table(stream).read(), "old_cost", "new_cost") == [(100, 105)]
 
 
+def test_a_batch_token_survives_a_restart_but_not_a_new_checkpoint(spark, tmp_path, table_name):
+    stream, tokens = feed_stream(spark, tmp_path, table_name), []
+    stream.inbox.deliver(frame(spark, [version(1, 0)], FEED))
+
+    def start(stream):
+        return stream.start(lambda batch, batch_id: tokens.append(stream.batch_token(batch_id)))
+
+    run_with_replay(stream, start)
+    Path(stream.folder).rename(tmp_path / "earlier life")
+    start(stream).awaitTermination()
+    assert tokens[0] == tokens[1] != tokens[2]
+
+
 def test_keyed_state_is_compacted_without_forgetting(spark, tmp_path, table_name):
     schema = struct(account_id=TEXT, document_id=ID, line_id=ID, best=ID)
     table = BatchTable(spark, table_name, str(tmp_path), schema)
