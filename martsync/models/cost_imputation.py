@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martsync.concurrency import together
 from martsync.functions.times import time_literal
+from martsync.operators.skew import lookup_join
 from martsync.workspace import materialize
 
 # What identifies an item, most reliable first. A recoded item is still known by its title.
@@ -92,7 +93,7 @@ class CostModel:
         for name in ITEM_COLUMNS:
             facts = F.struct("mean_cost", "mean_day", "last_cost", "last_day").alias(f"by_{name}")
             known = self.items.where(F.col("known_by") == name).select(F.col("item").alias(name), facts)
-            rows, item = rows.join(known, name, "left"), F.col(f"by_{name}")
+            rows, item = lookup_join(rows, known, [name], "left"), F.col(f"by_{name}")
             estimates.append(F.when(F.abs(day - item.last_day) <= COST_HOLDS_DAYS, item.last_cost))
             estimates.append(item.mean_cost + (day - item.mean_day) * self.trend)
         estimates += [_log("unit_price") + self.typical_log_ratio, F.lit(self.typical_log_cost)]

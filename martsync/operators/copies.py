@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsync.functions.keys import FINGERPRINT, fingerprint
 from martsync.operators.compare import side_counts, stack
-from martsync.operators.skew import repeat_rows
+from martsync.operators.skew import lookup_join, repeat_rows
 from martsync.schema import SALES, TableSpec
 
 
@@ -44,10 +44,10 @@ def trim_copies(target: DataFrame, surplus: DataFrame, spec: TableSpec = SALES)
     )
     room = F.col("allowed_rows") - F.coalesce(F.sum("copies").over(earlier_loads), F.lit(0))
     survivors = (
-        rows.join(allowances, FINGERPRINT)
+        lookup_join(rows, allowances, FINGERPRINT)
         .groupBy(*columns, "allowed_rows")
         .agg(F.count("*").alias("copies"))
         .select(*columns, F.least("copies", room).alias("kept"))
     )
-    untouched = rows.join(allowances, FINGERPRINT, "left_anti").select(*columns)
+    untouched = lookup_join(rows, allowances, FINGERPRINT, "left_anti").select(*columns)
     return untouched.unionByName(repeat_rows(survivors, "kept"))

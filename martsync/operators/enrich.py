@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsync.operators.conform import accepted_rows
+from martsync.operators.skew import lookup_join
 from martsync.schema import ACCOUNT_DETAILS, SALES
 
 JoinType = Literal["inner", "left"]
@@ -17,12 +18,11 @@ def enrich(lines: DataFrame, accounts: DataFrame, join: JoinType) -> DataFrame:
     """Join lines to the account directory, with the columns in the target's order.
 
     An ``inner`` join drops lines whose account is not listed; a ``left`` join keeps them with
-    null details. An account listed twice doubles its lines. There is no broadcast hint: Spark
-    broadcasts the directory when its size allows, and otherwise splits hot accounts adaptively.
+    null details. An account listed twice doubles its lines.
     """
     if join not in ("inner", "left"):
         raise ValueError(f"The account join is 'inner' or 'left', not {join!r}")
-    joined = lines.join(accounts.select("account_id", *ACCOUNT_DETAILS), "account_id", join)
+    joined = lookup_join(lines, accounts.select("account_id", *ACCOUNT_DETAILS), ["account_id"], join)
     columns = joined.columns
     leading = [name for name in SALES.content.names if name in columns]
     return joined.selectExpr(*leading, *(f"`{name}`" for name in columns if name not in leading))

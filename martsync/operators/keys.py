@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martsync.functions.keys import line_key
 from martsync.operators.conform import Conformer, conform
-from martsync.operators.skew import splittable
+from martsync.operators.skew import lookup_join
 from martsync.schema import SALES, TableSpec
 
 # Up to this many keys are also sent to the source as IN filters, so that it can use its indexes.
@@ -28,18 +28,18 @@ def with_line_key(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
 
 
 def key_set(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """The distinct keys of ``rows``, ready to be joined to a large table."""
-    return splittable(keys_of(rows, spec).distinct())
+    """The distinct keys of ``rows`` as the target stores them."""
+    return keys_of(rows, spec).distinct()
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """Every row, repeats included, whose key is among ``keys``."""
-    return rows.join(keys, list(spec.key), "left_semi").to(rows.schema)
+    """Every row, repeats included, whose key is among the distinct ``keys``."""
+    return lookup_join(rows, keys.select(*spec.key), spec.key, "left_semi").to(rows.schema)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """Every row, repeats included, whose key is not among ``keys``."""
-    return rows.join(keys, list(spec.key), "left_anti").to(rows.schema)
+    """Every row, repeats included, whose key is not among the distinct ``keys``."""
+    return lookup_join(rows, keys.select(*spec.key), spec.key, "left_anti").to(rows.schema)
 
 
 def look_up(rows: DataFrame, requests: DataFrame, spec: TableSpec = SALES) -> DataFrame:
@@ -53,7 +53,7 @@ def look_up(rows: DataFrame, requests: DataFrame, spec: TableSpec = SALES) -> Da
     if len(listed) <= PUSHED_KEYS:
         for name in spec.key:
             rows = rows.where(F.col(name).isin(sorted({key[name] for key in listed})))
-    return with_keys(rows, splittable(wanted.distinct()), spec)
+    return with_keys(rows, wanted.distinct(), spec)
 
 
 def merge_key_batches(

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsync.functions.times import month_of
 from martsync.schema import TableSpec
 
+MONTH_LANES = 16
+
 
 def with_month(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(spec.month_column, month_of(spec.time_column))
 
 
 def gather_months(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Shuffle by month. Adaptive execution merges small months and spreads a large one over many tasks."""
-    return with_month(rows, spec).hint("rebalance", spec.month_column)
+    """Shuffle by month, in a few lanes each so that no month depends on a single task.
+
+    Adaptive execution then merges small lanes and splits large ones to the advisory size. Unlike
+    range partitioning, this needs no extra pass over the rows.
+    """
+    laned = with_month(rows, spec).withColumn("_lane", F.spark_partition_id() % MONTH_LANES)
+    return laned.hint("rebalance", spec.month_column, "_lane").drop("_lane")
 
 
 def months_of(rows: DataFrame, spec: TableSpec) -> set[int]:

@@ -7,11 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 2_000_000
+TINY_BYTES = 256 * 1024
 REPEAT_CHUNK = 100_000
 
+# Hot keys are looked for in a sample. The largest ones with at least HOT_ROWS rows are salted.
+HOT_ROWS = 5_000
+HOT_SAMPLE = 0.01
+MAX_HOT_KEYS = 200
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's broadcast threshold, and has not too many rows.
+
+    The optimizer takes a saved table's size from its files, and assumes a huge one if it cannot
+    tell. Files can be very well compressed, so unless they are tiny the rows are counted too.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold and (size <= TINY_BYTES or table.count() <= MAX_BROADCAST_ROWS)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+
+    A small lookup is broadcast. Otherwise the key columns of ``rows`` are scanned once for hot
+    keys. Their rows are salted with the task that reads them, and their lookup rows are repeated
+    for every salt. The result does not depend on which keys are found.
+
+    Adaptive execution alone would miss some: it measures compressed bytes, and copies of one row
+    compress very well.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be joined with {how!r}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    sizes = rows.select(key.alias("key")).sample(HOT_SAMPLE, seed=0).groupBy("key").count()
+    hot = sizes.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(lookup.hint("merge"), list(on), how)
+
+    salts = F.when(key.isin([each.key for each in hot]), _shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own grouping key.
+    """Prepare an aggregate for a join on its own grouping key, to rows that are distinct.
 
     Spark would run that join in the aggregate's stage, where adaptive execution cannot split
     the other side's hot keys. Giving up the aggregate's partitioning lets it do so.
@@ -50,12 +99,11 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataF
     A large count is cut into chunks that are spread over the cluster before they are expanded.
     """
     starts = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk_size = F.least(F.col(times) - F.col("_start"), F.lit(chunk))
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_start", starts)
-        .repartition(tasks)
+        .repartition(_shuffle_tasks(rows))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(times, "_start", "_copy")
     )

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from martsync.concurrency import together
 from martsync.functions.keys import line_key
 from martsync.functions.times import month_of
 from martsync.operators.compare import (
@@ -24,13 +27,13 @@ from martsync.operators.compare import (
 )
 from martsync.operators.keys import with_keys, without_keys
 from martsync.operators.months import gather_months, months_of
+from martsync.operators.skew import fits_broadcast
 from martsync.schema import TableSpec
 from martsync.sources.target import Target
 from martsync.workspace import scan_folders
 
-# About as many keys as Spark broadcasts by default. This picks a plan shape; Spark picks the join.
-FEW_KEYS = 250_000
-MAX_MONTH_GROUPS = 16
+# Bounds the size of the plan. With more months than this, neighbouring ones share a join.
+MAX_MONTH_JOINS = 16
 
 _COUNTERS = {
     "new_keys": f"count_if({OUTCOME} = '{SOURCE_ONLY}')",
@@ -125,15 +128,22 @@ class KeyChanges:
     def apply(self, target: Target, inserts: DataFrame, **write_options: Any) -> None:
         """Remove the listed keys' stored rows and add ``inserts``, in one write.
 
-        Only months that lose a row are rewritten; the others just gain their inserts.
+        Only months that lose a row are rewritten; the others just gain their inserts. The staying
+        rows need no shuffle of their own: broadcast keys leave them in their files' tasks, and a
+        join that has to shuffle is done month by month, so that it does not mix the months.
         """
         leaving = self.keys.where(~outcome_is(SOURCE_ONLY))
         months = self._months_holding(target, leaving)
-        parts = [gather_months(inserts, self.spec)]
-        for group in self._month_groups(months):
+        joins = 1 if fits_broadcast(leaving.select(*self.spec.key)) else MAX_MONTH_JOINS
+
+        def staying(group: Sequence[int]) -> DataFrame:
             nearby = leaving.where(f"target_first_month <= {group[-1]} AND target_last_month >= {group[0]}")
-            parts.append(without_keys(target.read(group), nearby, self.spec))
-        target.write(reduce(DataFrame.unionByName, parts), months, gathered=True, **write_options)
+            return without_keys(target.read(group), nearby, self.spec)
+
+        groups = batched(months, math.ceil(len(months) / joins) or 1)
+        parts = together(target.spark, *(partial(staying, group) for group in groups))
+        rows = reduce(DataFrame.unionByName, parts, gather_months(inserts, self.spec))
+        target.write(rows, months, gathered=True, **write_options)
 
     def _months_holding(self, target: Target, keys: DataFrame) -> list[int]:
         month, cover = F.col(self.spec.month_column), self._target_months
@@ -141,13 +151,3 @@ class KeyChanges:
             return sorted(cover.ends)
         doubtful = target.read().where(cover.maybe(month) & ~cover.surely(month))
         return sorted(cover.ends | months_of(with_keys(doubtful, keys, self.spec), self.spec))
-
-    def _month_groups(self, months: list[int]) -> list[list[int]]:
-        """The months to join together, chosen so that staying rows need no shuffle of their own.
-
-        A few keys are broadcast, which leaves the rows in their files' tasks. Many keys make the
-        join shuffle by key; joining month by month keeps that from mixing the months.
-        """
-        few = self.counters["changed_keys"] + self.counters["removed_keys"] <= FEW_KEYS
-        size = max(math.ceil(len(months) / (1 if few else MAX_MONTH_GROUPS)), 1)
-        return [months[start : start + size] for start in range(0, len(months), size)]

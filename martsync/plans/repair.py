@@ -13,8 +13,9 @@ from martsync.operators.compare import KEYS_ONLY, SAME, compare_contents, compar
 from martsync.operators.conform import stamp
 from martsync.operators.copies import surplus_copies, trim_copies
 from martsync.operators.enrich import JoinType, settled_accounts
-from martsync.operators.keys import key_set, with_keys
+from martsync.operators.keys import key_set
 from martsync.operators.months import months_of
+from martsync.operators.skew import fits_broadcast, lookup_join
 from martsync.plans.changes import KeyChanges, month_spans
 from martsync.plans.run import RunOptions, SyncReport, sync_run
 from martsync.schema import ACCOUNT_DETAILS
@@ -54,7 +55,7 @@ def _requested_keys(source_rows: DataFrame, target: Target, requests: DataFrame)
     """Spark moves the join below the comparison if the list is small enough to broadcast."""
     spec = target.spec
     keys = compare_keys(source_rows, target.read(), *month_spans(spec), rule=KEYS_ONLY, spec=spec)
-    return with_keys(keys, key_set(requests, spec), spec)
+    return keys.join(key_set(requests, spec), list(spec.key), "left_semi")
 
 
 def repair_months(
@@ -96,12 +97,12 @@ def refresh_accounts(target: Target, accounts: DataFrame, *, options: RunOptions
     with sync_run("refresh_accounts", target, options) as run:
         settled = run.staging.save(settled_accounts(accounts), "accounts")
         directory = settled.select("account_id", details.alias("current"))
-        outdated = target.read().join(directory, "account_id").where(details != F.col("current"))
+        outdated = lookup_join(target.read(), directory, ["account_id"]).where(details != F.col("current"))
         counts = dict(outdated.groupBy(target.spec.month_column).count().collect())
         if counts:
-            rows = target.read(counts.keys()).join(directory, "account_id", "left")
+            rows = lookup_join(target.read(counts.keys()), directory, ["account_id"], "left")
             updated = rows.withColumns({name: F.coalesce(f"current.{name}", name) for name in ACCOUNT_DETAILS})
-            target.write(updated, replacing=counts.keys(), gathered=True)
+            target.write(updated, replacing=counts.keys(), gathered=fits_broadcast(directory))
         run.count(deleted_rows=sum(counts.values()), inserted_rows=sum(counts.values()))
     return run.report
 

@@ -127,7 +127,7 @@ PROJECT_KEYS_SQL = f"SELECT {sql.KEY} FROM {sql.keyed('source_lines')}"
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key of the source once."""
-    return keys_of(Dataset(spark, data_dir)["source_lines"]).distinct()
+    return key_set(Dataset(spark, data_dir)["source_lines"])
 
 
 DISTINCT_KEYS_SQL = f"SELECT DISTINCT {sql.KEY} FROM {sql.keyed('source_lines')}"

@@ -12,7 +12,7 @@ from martsync.functions.keys import FINGERPRINT, fingerprint
 from martsync.functions.times import month_of
 from martsync.operators.components import connected_components
 from martsync.operators.conform import conform
-from martsync.operators.skew import splittable
+from martsync.operators.skew import lookup_join, splittable
 from martsync.schema import KEY, SALES
 from martsync.workspace import materialize
 
@@ -28,10 +28,8 @@ def repeated_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
 
     rows = contents(lines, "source").unionByName(contents(target, "target"))
     repeated = materialize(rows.groupBy("side", *KEY).count().where("count > 1"), "repeated_keys")
-    # Without the rebalance, the grouping would inherit the join's tasks, each with whole keys.
     return (
-        rows.join(repeated, ["side", *KEY])
-        .hint("rebalance")
+        lookup_join(rows, repeated, ["side", *KEY])
         .groupBy("side", *KEY, "month", *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
         .groupBy("side", *KEY)

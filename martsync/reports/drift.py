@@ -23,6 +23,7 @@ from martsync.operators.compare import (
     unbalanced,
 )
 from martsync.operators.conform import conform
+from martsync.operators.keys import with_keys
 from martsync.operators.skew import splittable
 from martsync.schema import DOCUMENT, KEY, SALES
 from martsync.workspace import materialize
@@ -117,7 +118,7 @@ def deleted_at_source(lines: DataFrame, target: DataFrame) -> DataFrame:
     gone = materialize(counts.where("source_rows = 0").select(*KEY), "gone")
     gone_documents = gone.where(F.isnull("line_id")).select(*DOCUMENT, F.lit(True).alias("document_gone"))
     return (
-        target.join(gone, KEY, "left_semi")
+        with_keys(target, gone)
         .join(gone_documents, DOCUMENT, "left")
         .fillna(False)
         .select(*SALES.stored.names, "document_gone")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsync.operators.compare import CHANGED, KEYS_ONLY, SOURCE_ONLY, compare_keys, outcome_is
+from martsync.operators.skew import lookup_join
 from martsync.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def backlog(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per account: its last load, the rows still waiting, and those sold before its last stored sale."""
     last_loads = _last_loads(target)
     keys = compare_keys(
-        source.join(last_loads, "account_id", "left"),
+        lookup_join(source, last_loads, ["account_id"], "left"),
         target,
         F.expr("count_if(sold_at < last_sold_at) AS late_rows"),
         F.min("sold_at").alias("first_sold_at"),
@@ -46,7 +47,7 @@ def missed_by_high_water_mark(source: DataFrame, target: DataFrame) -> DataFrame
     marks = _last_loads(target).selectExpr("account_id", "last_loaded_at AS high_water_mark")
     fetched = F.expr("high_water_mark IS NULL OR updated_at > high_water_mark")
     keys = compare_keys(
-        source.join(marks, "account_id", "left").withColumn("fetched", fetched),
+        lookup_join(source, marks, ["account_id"], "left").withColumn("fetched", fetched),
         target,
         F.count_if("fetched").alias("fetched_rows"),
     )

@@ -30,6 +30,7 @@ from martsync.operators.compare import (
     value_ranges,
 )
 from martsync.operators.conform import Conformer, stamp
+from martsync.operators.skew import lookup_join
 from martsync.schema import KEY, SALES
 from martsync.workspace import materialize
 
@@ -74,8 +75,7 @@ def rows_outside_tolerance(
     cost, (new, stored) = F.col("source_cost"), value_ranges("cost")
     changed = materialize(compare_keys(source, target).where(tolerance.exceeded_by_any(new, stored)), "changed")
     return (
-        source.withColumn("source_cost", line_cost())
-        .join(changed, KEY)
+        lookup_join(source.withColumn("source_cost", line_cost()), changed, KEY)
         .where(tolerance.exceeded_by_any(Range(cost, cost), stored))
         .select(*KEY, cost)
     )
@@ -122,9 +122,10 @@ def largest_changes(source: DataFrame, target: DataFrame, per_account: int = 10)
     )
 
 
-def _saved_outcomes(source: DataFrame, target: DataFrame, *outcomes: str) -> DataFrame:
-    """The keys with one of ``outcomes``, ready to be joined back to their rows."""
-    return materialize(compare_keys(source, target).where(outcome_is(*outcomes)).select(*KEY, OUTCOME), "outcomes")
+def _with_outcomes(source: DataFrame, target: DataFrame, *outcomes: str, how: str = "inner") -> DataFrame:
+    """The stacked rows of both sides, joined to those of their keys that have one of ``outcomes``."""
+    keys = compare_keys(source, target).where(outcome_is(*outcomes)).select(*KEY, OUTCOME)
+    return lookup_join(stack(source, target), materialize(keys, "outcomes"), KEY, how)
 
 
 def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -137,8 +138,7 @@ def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
     )
     is_stored = ~F.col(IN_SOURCE)
     return (
-        stack(source, target)
-        .join(_saved_outcomes(source, target, CHANGED, SOURCE_ONLY), KEY, "left")
+        _with_outcomes(source, target, CHANGED, SOURCE_ONLY, how="left")
         .groupBy(month_of("sold_at").alias("sale_month"))
         .agg(
             F.count_if(is_stored).alias("rows_before"),
@@ -155,8 +155,7 @@ def margin_changes(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per account and month, the margin of the changed keys' rows before and after."""
     margin = F.col("margin")
     return (
-        stack(source, target)
-        .join(_saved_outcomes(source, target, CHANGED), KEY)
+        _with_outcomes(source, target, CHANGED)
         .withColumn("margin", money("price_total") - money("cost_total"))
         .groupBy("account_id", month_of("sold_at").alias("sale_month"))
         .agg(
@@ -211,11 +210,8 @@ def mode_distances(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def change_log(source: DataFrame, target: DataFrame, load_time: datetime) -> DataFrame:
     """The rows that a cost upsert deletes and inserts, each with its ``operation`` and ``cause``."""
-    deletes = target.to(SALES.stored).withColumn("operation", F.lit("delete"))
-    inserts = stamp(source, load_time).withColumn("operation", F.lit("insert"))
-    return (
-        deletes.unionByName(inserts)
-        .join(_saved_outcomes(source, target, CHANGED, SOURCE_ONLY), KEY)
-        .withColumn("cause", F.when(outcome_is(CHANGED), "changed").otherwise("new"))
-        .select("operation", "cause", *SALES.stored.names)
+    return _with_outcomes(stamp(source, load_time), target, CHANGED, SOURCE_ONLY).select(
+        F.when(F.col(IN_SOURCE), "insert").otherwise("delete").alias("operation"),
+        F.when(outcome_is(CHANGED), "changed").otherwise("new").alias("cause"),
+        *SALES.stored.names,
     )

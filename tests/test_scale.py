@@ -14,7 +14,7 @@ from martsync.functions.times import time_literal
 from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
 from martsync.operators.keys import key_set, look_up, without_keys
-from martsync.operators.skew import repeat_rows, with_previous
+from martsync.operators.skew import lookup_join, repeat_rows, with_previous
 from martsync.plans import changes
 from martsync.plans.incremental import run_upsert
 from martsync.plans.repair import remove_copies
@@ -23,6 +23,7 @@ from martsync.queries.catalogue import QUERIES
 from martsync.queries.dataset import Dataset
 from martsync.schema import ID, KEY_LIST, SALES, struct
 from martsync.sources.snapshot import Source
+from martsync.workspace import materialize
 from tests.support import NOW, executed_plan, frame, line, stored, values
 
 ROWS = 60_000
@@ -98,6 +99,13 @@ def test_a_short_key_list_reaches_the_scan(spark, samples, configure):
     assert re.search(r"PushedFilters: .*In\(line_id", executed_plan(look_up(lines, wanted)))
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    for size, broadcast in ((1000, True), (100_000, False)):
+        lookup = materialize(spark.range(size).selectExpr("xxhash64(id) AS id"), "lookup")
+        assert ("Broadcast" in executed_plan(lookup_join(spark.range(ROWS), lookup, ["id"], "left"))) == broadcast
+
+
 def test_reading_some_months_prunes_partitions(spark, target):
     target.write(frame(spark, [stored()]))
     assert re.search(r"PartitionFilters: \[[^\]]*202501", executed_plan(target.read([202501])))
@@ -113,6 +121,16 @@ class TestAHotKey:
         kept = without_keys(with_hot_key(spark), key_set(frame(spark, [line(1), line(1)], KEY_LIST)))
         assert largest_share(kept) < 0.15
 
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    def test_is_salted_even_if_its_rows_are_copies(self, spark, configure, how):
+        configure({"spark.sql.adaptive.enabled": "false"})
+        # Key 0 has a match and key 1 has none, so that every kind of join returns a hot key.
+        rows = spark.range(ROWS, numPartitions=24).selectExpr("nullif(if(id % 4 < 2, id % 4, id), 6) AS key")
+        lookup = spark.range(0, ROWS, 2).selectExpr("int(id) AS key", "explode(array('x', 'y')) AS value")
+        joined = lookup_join(rows, lookup, ["key"], how)
+        assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+        assert largest_share(joined) < 0.15
+
     def test_is_spread_over_files_by_an_upsert(self, spark, target):
         target.write(with_hot_key(spark))
         report = run_upsert(Source(with_hot_key(spark, cost_total="if(id = 300, 95, 90)")), target, NOW)
@@ -141,8 +159,7 @@ class TestAHotKey:
 
 @pytest.mark.usefixtures("large_data")
 def test_many_changed_keys_are_removed_month_by_month(spark, target, monkeypatch):
-    monkeypatch.setattr(changes, "FEW_KEYS", 100)
-    monkeypatch.setattr(changes, "MAX_MONTH_GROUPS", 3)
+    monkeypatch.setattr(changes, "MAX_MONTH_JOINS", 3)
     five_months = "add_months('2024-11-01', int(id % 5))"
     target.write(with_hot_key(spark, sold_at=five_months))
     source = with_hot_key(spark, sold_at=five_months, cost_total="if(id % 7 = 0, 95, 90)")
