@@ -42,7 +42,7 @@ _JOBS = {
     "mirror": ("make the target equal the source, key by key", "--allow-empty"),
     "refresh": ("rebuild the target", "--run-time", "--allow-empty"),
     "scheduled": ("rebuild the target if that is due, otherwise append", "--run-time", "--force-full"),
-    "per-account": ("rebuild the accounts that are due and append to the rest", "--run-time"),
+    "per-account": ("rebuild the accounts that are due and append to the rest", "--run-time", "--allow-empty"),
     "resume": ("load the missing lines of a key file", "--keys"),
     "repair-keys": ("reload the listed keys", "--keys"),
     "delete-keys": ("delete the listed keys", "--keys"),

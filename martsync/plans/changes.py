@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martsync.concurrency import together
 from martsync.functions.keys import line_key
 from martsync.functions.times import month_of
 from martsync.operators.compare import (
@@ -25,16 +20,12 @@ from martsync.operators.compare import (
     in_target,
     outcome_is,
 )
-from martsync.operators.keys import with_keys, without_keys
-from martsync.operators.months import gather_months, months_of
-from martsync.operators.skew import fits_broadcast
+from martsync.operators.keys import with_keys
+from martsync.operators.months import months_of
 from martsync.schema import TableSpec
 from martsync.sources.target import Target
 from martsync.workspace import scan_folders
 
-# Bounds the size of the plan. With more months than this, neighbouring ones share a join.
-MAX_MONTH_JOINS = 16
-
 _COUNTERS = {
     "new_keys": f"count_if({OUTCOME} = '{SOURCE_ONLY}')",
     "changed_keys": f"count_if({OUTCOME} IN ('{CHANGED}', '{SAME}'))",
@@ -126,24 +117,9 @@ class KeyChanges:
         return with_keys(candidates, self.keys.where(~outcome_is(TARGET_ONLY)), self.spec)
 
     def apply(self, target: Target, inserts: DataFrame, **write_options: Any) -> None:
-        """Remove the listed keys' stored rows and add ``inserts``, in one write.
-
-        Only months that lose a row are rewritten; the others just gain their inserts. The staying
-        rows need no shuffle of their own: broadcast keys leave them in their files' tasks, and a
-        join that has to shuffle is done month by month, so that it does not mix the months.
-        """
+        """Remove the listed keys' stored rows and add ``inserts``, in one write."""
         leaving = self.keys.where(~outcome_is(SOURCE_ONLY))
-        months = self._months_holding(target, leaving)
-        joins = 1 if fits_broadcast(leaving.select(*self.spec.key)) else MAX_MONTH_JOINS
-
-        def staying(group: Sequence[int]) -> DataFrame:
-            nearby = leaving.where(f"target_first_month <= {group[-1]} AND target_last_month >= {group[0]}")
-            return without_keys(target.read(group), nearby, self.spec)
-
-        groups = batched(months, math.ceil(len(months) / joins) or 1)
-        parts = together(target.spark, *(partial(staying, group) for group in groups))
-        rows = reduce(DataFrame.unionByName, parts, gather_months(inserts, self.spec))
-        target.write(rows, months, gathered=True, **write_options)
+        target.replace_keys(leaving, self._months_holding(target, leaving), inserts, **write_options)
 
     def _months_holding(self, target: Target, keys: DataFrame) -> list[int]:
         month, cover = F.col(self.spec.month_column), self._target_months

@@ -140,7 +140,7 @@ FROM ({sql.target_of("kept", sql.without("s", "kept"))})"""
 def sync_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync each account in its own mode: rebuild those that are due and append to the rest."""
     with Trial(spark, data_dir) as trial:
-        run_per_account(trial.source, trial.target, trial.control, LOAD_TIME)
+        run_per_account(trial.source, trial.target, trial.control, LOAD_TIME, allow_empty=True)
         return trial.target.pinned()
 
 

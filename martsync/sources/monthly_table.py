@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsync.concurrency import together
+from martsync.operators.keys import without_keys
 from martsync.operators.months import gather_months, with_month
+from martsync.operators.skew import fits_broadcast
 from martsync.schema import SALES, TableSpec
 from martsync.sources.catalog import DATA_PREFIX, CatalogTable
 from martsync.sources.files import no_rows
@@ -23,6 +27,9 @@ from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
 
+# Bounds the size of a plan. With more months than this, neighbouring ones share a join.
+MAX_MONTH_JOINS = 16
+
 _PENDING, _MARKS = "martsync.pending", "martsync.marks"
 
 
@@ -115,6 +122,25 @@ class MonthlyTable(Target):
             if not (publication.added or publication.replaced):
                 folder.remove()
 
+    def replace_keys(
+        self, keys: DataFrame, months: Collection[int], rows: DataFrame, *, marks: Mapping[str, Any] | None = None
+    ) -> None:
+        """Rewrite ``months`` without the rows of ``keys``. Other months just gain their ``rows``.
+
+        The staying rows need no shuffle of their own: broadcast keys leave them in their files'
+        tasks, and a join that has to shuffle is done month by month, so that it does not mix them.
+        """
+
+        def staying(group: Sequence[int]) -> DataFrame:
+            nearby = keys.where(f"target_first_month <= {group[-1]} AND target_last_month >= {group[0]}")
+            return without_keys(self.read(group), nearby, self.spec)
+
+        joins = 1 if fits_broadcast(keys.select(*self.spec.key)) else MAX_MONTH_JOINS
+        groups = batched(sorted(months), math.ceil(len(months) / joins) or 1)
+        parts = together(self.spark, *(partial(staying, group) for group in groups))
+        rewritten = reduce(DataFrame.unionByName, parts, gather_months(rows.to(self.spec.stored), self.spec))
+        self.write(rewritten, months, gathered=True, marks=marks)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Fill a staging table and swap it in, keeping the old table as a backup meanwhile."""
         folder = WorkFolder(self.spark, DATA_PREFIX, self.live.location)

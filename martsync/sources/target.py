@@ -14,7 +14,7 @@ from martsync.sources.lock import LockTiming, WriterLock
 
 
 class Target(ABC):
-    """A table that is changed a month at a time, by one run at a time."""
+    """A table of a ``TableSpec`` that one run at a time changes."""
 
     def __init__(
         self, spark: SparkSession, name: str, spec: TableSpec, lock_view: str, lock_timing: LockTiming
@@ -68,6 +68,14 @@ class Target(ABC):
         task of ``rows`` holds few months already, which saves a shuffle.
         """
 
+    @abstractmethod
+    def replace_keys(self, keys: DataFrame, months: Collection[int], rows: DataFrame) -> None:
+        """Remove the stored rows of the distinct ``keys`` and add ``rows``, all or nothing.
+
+        Those rows lie in ``months``, and between each key's ``target_first_month`` and
+        ``target_last_month``.
+        """
+
     @abstractmethod
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until that has succeeded."""

@@ -203,7 +203,8 @@ def test_accounts_get_a_new_state_only_after_they_have_been_rebuilt(spark, targe
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(target, "write", stop)
         refresh.run_per_account(source, target, control, NOW)
-    assert last_resyncs(control)["a"] is None
+    assert refresh.run_per_account(source_of(spark), target, control, NOW).refused
+    assert (last_resyncs(control)["a"], target.count()) == (None, 3)
 
     refresh.run_per_account(source, target, control, NOW)
     assert values(target.read(), "account_id", "line_id") == [("a", 1), ("b", 1), ("b", 9), ("c", 1), ("c", 9)]

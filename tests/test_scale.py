@@ -15,13 +15,13 @@ from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
 from martsync.operators.keys import key_set, look_up, without_keys
 from martsync.operators.skew import lookup_join, repeat_rows, with_previous
-from martsync.plans import changes
 from martsync.plans.incremental import run_upsert
 from martsync.plans.repair import remove_copies
 from martsync.queries import audits, estimates, keys, previews
 from martsync.queries.catalogue import QUERIES
 from martsync.queries.dataset import Dataset
 from martsync.schema import ID, KEY_LIST, SALES, struct
+from martsync.sources import monthly_table
 from martsync.sources.snapshot import Source
 from martsync.workspace import materialize
 from tests.support import NOW, executed_plan, frame, line, stored, values
@@ -159,7 +159,7 @@ class TestAHotKey:
 
 @pytest.mark.usefixtures("large_data")
 def test_many_changed_keys_are_removed_month_by_month(spark, target, monkeypatch):
-    monkeypatch.setattr(changes, "MAX_MONTH_JOINS", 3)
+    monkeypatch.setattr(monthly_table, "MAX_MONTH_JOINS", 3)
     five_months = "add_months('2024-11-01', int(id % 5))"
     target.write(with_hot_key(spark, sold_at=five_months))
     source = with_hot_key(spark, sold_at=five_months, cost_total="if(id % 7 = 0, 95, 90)")
