@@ -95,6 +95,9 @@ class WriterLock:
         return True
 
     def _state(self) -> dict[str, str]:
+        """Empty if the view is gone, which can happen at any moment."""
+        if not self._spark.catalog.tableExists(self._view):
+            return {}
         try:
             return dict(self._sql("SHOW TBLPROPERTIES {view}").collect())
         except AnalysisException as error:

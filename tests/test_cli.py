@@ -71,8 +71,8 @@ def test_a_refused_refresh_has_its_own_exit_status(run):
 
 @pytest.mark.usefixtures("run")
 def test_source_and_target_may_both_be_databases(spark, database, tmp_path):
-    database.write(frame(spark, [line(1)], SOURCE_LINES), "lines")
-    database.write(frame(spark, [ACCOUNT], ACCOUNTS), "accounts")
+    database.upload(frame(spark, [line(1)], SOURCE_LINES), "lines")
+    database.upload(frame(spark, [ACCOUNT], ACCOUNTS), "accounts")
     config = tmp_path / "jdbc.toml"
     config.write_text(f"""
         source = {{ url = "{database.url}", lines = "lines", accounts = "accounts", connections = 2 }}
