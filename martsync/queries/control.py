@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from martsync.functions.resync_state import last_resync_text
 from martsync.functions.times import time_literal
-from martsync.operators.sync_modes import REFRESH_INTERVAL_DAYS, decide_modes, is_due, record_refreshes
+from martsync.operators.sync_modes import decide_modes, is_due, record_refreshes
 from martsync.operators.volume import count_rows, volume_profile
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import LOAD_TIME, Dataset, Trial
+from martsync.reports.freshness import edits_since_refresh, refresh_ages
 
 
 def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,23 +48,28 @@ SELECT sync_scope, last_resync, state_valid, days_since, sync_mode, reason FROM
 
 
 def parse_resync_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scope's last full refresh as read from its JSON state, or the assumed time."""
-    decisions = decide_modes(Dataset(spark, data_dir)["sync_control"])
-    return decisions.select("sync_scope", "state_json", "last_resync", "state_valid")
+    """Each scope's last full refresh, from its JSON state, and the source lines edited since."""
+    data = Dataset(spark, data_dir)
+    return edits_since_refresh(data["source_lines"], data["sync_control"])
 
 
-PARSE_RESYNC_STATE_SQL = f"SELECT sync_scope, state_json, last_resync, state_valid FROM {sql.SYNC_MODES}"
+_IN_SCOPE = "sync_scope IN ('*', coalesce(account_id, ''))"
+PARSE_RESYNC_STATE_SQL = f"""
+SELECT sync_scope, last_resync, state_valid,
+    (SELECT count(*) FROM source_lines WHERE {_IN_SCOPE} AND updated_at > last_resync) AS edited_rows
+FROM {sql.SYNC_MODES}"""
 
 
 def days_since_resync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole days since each scope's last full refresh, and whether that is too long."""
-    decisions = decide_modes(Dataset(spark, data_dir)["sync_control"])
-    stale = F.col("days_since") >= REFRESH_INTERVAL_DAYS
-    return decisions.select("sync_scope", "run_ts", "days_since", stale.alias("stale"))
+    """The whole days since each scope's last full refresh, and the rows that the next one replaces."""
+    data = Dataset(spark, data_dir)
+    return refresh_ages(data["mart_lines"], data["sync_control"])
 
 
 DAYS_SINCE_RESYNC_SQL = f"""
-SELECT sync_scope, run_ts, days_since, days_since >= 30 AS stale FROM {sql.SYNC_MODES}"""
+SELECT sync_scope, days_since, days_since >= 30 AS stale,
+    (SELECT count(*) FROM mart_lines WHERE {_IN_SCOPE}) AS stored_rows
+FROM {sql.SYNC_MODES}"""
 
 
 def record_resync_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martsync.operators.compare import CHANGED, KEYS_ONLY, SOURCE_ONLY, compare_keys, outcome_is
 from martsync.operators.skew import lookup_join
+from martsync.operators.sync_modes import REFRESH_INTERVAL_DAYS, WHOLE_TABLE, decide_modes
 from martsync.workspace import materialize
 
 
@@ -66,3 +67,31 @@ def missed_by_high_water_mark(source: DataFrame, target: DataFrame) -> DataFrame
         .join(marks, "account_id", "left")
         .select(*marks.columns, *counts)
     )
+
+
+def _by_scope(rows: DataFrame) -> DataFrame:
+    """Each row once under its account's scope and once under the whole table's."""
+    scopes = F.array_distinct(F.array(F.coalesce("account_id", F.lit("")), F.lit(WHOLE_TABLE)))
+    return rows.withColumn("sync_scope", F.explode(scopes))
+
+
+def edits_since_refresh(lines: DataFrame, control: DataFrame) -> DataFrame:
+    """Per scope: its last full refresh, read from its state or assumed, and the lines edited since."""
+    refreshes = decide_modes(control).select("sync_scope", "last_resync", "state_valid")
+    edits = (
+        lookup_join(_by_scope(lines), refreshes, ["sync_scope"])
+        .groupBy("sync_scope")
+        .agg(F.expr("count_if(updated_at > last_resync) AS edited_rows"))
+    )
+    return refreshes.join(edits, "sync_scope", "left").fillna({"edited_rows": 0})
+
+
+def refresh_ages(target: DataFrame, control: DataFrame) -> DataFrame:
+    """Per scope: the days since its last full refresh, whether that is too long, and its stored rows."""
+    sizes = _by_scope(target).groupBy("sync_scope").agg(F.count("*").alias("stored_rows"))
+    return (
+        decide_modes(control)
+        .select("sync_scope", "days_since", (F.col("days_since") >= REFRESH_INTERVAL_DAYS).alias("stale"))
+        .join(sizes, "sync_scope", "left")
+        .fillna({"stored_rows": 0})
+    )

@@ -70,7 +70,13 @@ class CatalogTable:
 
     def drop(self) -> None:
         """Remove the catalog entry. The files stay."""
-        self.sql("DROP TABLE IF EXISTS {table}")
+        self.require_external()
+        self.sql("DROP TABLE {table}")
+
+    def require_external(self) -> None:
+        """Spark deletes a managed table's files along with the table or its partitions."""
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} must be an external table")
 
     def rename_to(self, other: CatalogTable) -> None:
         self.sql("ALTER TABLE {table} RENAME TO IDENTIFIER(:other)", other=other.name)

@@ -57,7 +57,7 @@ class Publication:
 class MonthlyTable(Target):
     """An external table, partitioned by month, that any Spark SQL user can query by ``name``.
 
-    Each month changes in one step, but several months do not change in the same instant. The
+    A run does not change all its months, or add all its files, in the same instant. But the
     steps are noted in a table property beforehand, and whoever takes the lock next finishes
     them, so a run that stops halfway loses and doubles nothing.
 
@@ -173,9 +173,7 @@ class MonthlyTable(Target):
         """
         with self.writing():
             files, location = self.live.files, self.live.location
-            in_use = {
-                tuple(self.live.folder_of(month).split("/")[-2:]) for month in self.live.partitions()
-            }
+            in_use = {tuple(self.live.folder_of(month).split("/")[-2:]) for month in self.live.partitions()}
             return [
                 f"{location}/{run}/{month}"
                 for run in files.names(location)
@@ -190,8 +188,7 @@ class MonthlyTable(Target):
         self.live.ensure()
         if not known:
             return
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} must be an external table")
+        self.live.require_external()
         pending = self.live.properties().get(_PENDING)
         if pending:
             logger.warning("Finishing the changes that a stopped run began on %s", self.name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martsync.filesystem import FileSystem
 from martsync.queries.repairs import sort_within_partitions, write_month_partitioned
+from martsync.queries.syncs import sync_upsert
 from martsync.reports.layout import month_layout
 from martsync.schema import SALES
 from martsync.sources.catalog import CatalogTable
@@ -62,6 +63,11 @@ def test_the_layout_report_agrees_with_the_data(spark, samples):
     assert set(values(sort_within_partitions(spark, data_dir), "unordered_rows")) == {0}
 
 
+def test_files_are_still_sorted_after_an_upsert(spark, samples):
+    layout = month_layout(sync_upsert(spark, str(samples / "sf0.01")))
+    assert set(values(layout, "unordered_rows")) == {0}
+
+
 def test_the_layout_report_notices_disorder(spark, tmp_path):
     path = str(tmp_path / "unsorted")
     frame(spark, map(stored, (2, 1, 3, 0))).withColumn("sale_month", F.lit(202501)).coalesce(1).write.parquet(path)
@@ -171,7 +177,9 @@ def test_data_that_the_catalog_has_forgotten_is_not_taken_for_an_empty_target(sp
         target.ensure()
 
 
-def test_a_managed_table_is_refused_because_spark_would_delete_its_files(spark, target):
-    spark.range(1).write.saveAsTable(target.name)
+@pytest.mark.parametrize("suffix", ["", "__staging"])
+def test_a_managed_table_is_refused_because_spark_would_delete_its_files(spark, target, suffix):
+    spark.range(1).write.saveAsTable(target.name + suffix)
     with pytest.raises(ValueError, match="external"):
         target.ensure()
+    assert spark.table(target.name + suffix).count() == 1
