@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +9,11 @@ class FileSystem:
     """The file system that holds ``path``, configured as the session has it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        context = spark.sparkContext
-        self._path = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)
-        self._files = self._path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute(self, path: str) -> str:
+        return self._files.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The entries of ``folder`` that Spark would read; none if it does not exist."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martsync.functions.times import month_of
 from martsync.operators.compare import CHANGED, COST_RULE, SAME, compare_keys, in_target, outcome_is, value_ranges
 from martsync.operators.conform import conform
-from martsync.operators.skew import splittable
+from martsync.operators.skew import lookup_join
 from martsync.schema import DOCUMENT, KEY
 from martsync.workspace import WorkFolder
 
@@ -34,15 +34,16 @@ def restatement_risk(lines: DataFrame, target: DataFrame, folds: int = FOLDS) ->
     """Per key that both sides hold: whether it ``changed``, and its out-of-fold ``risk``."""
     folder = WorkFolder(lines.sparkSession, "restatement_risk")
     keys = folder.save(_stored_keys(lines, target), "keys")
+    unconfirmed = folder.save(_unconfirmed_costs(keys), "unconfirmed")
     examples = folder.save(
-        _with_standing(keys)
+        _with_standing(keys, unconfirmed)
         .where("labelled")
         .select(*KEY, "changed", "standing", "month", F.pmod(F.hash(*DOCUMENT), folds).alias("fold")),
         "examples",
     )
     rates = folder.save(_rates(examples, folds), "rates")
     risk = F.coalesce("rate", F.lit(UNINFORMED_RATE))
-    return examples.join(rates, _CELL, "left").select(*KEY, "changed", risk.alias("risk"))
+    return lookup_join(examples, rates, _CELL, "left").select(*KEY, "changed", risk.alias("risk"))
 
 
 def _stored_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
@@ -66,11 +67,14 @@ def _stored_keys(lines: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _with_standing(keys: DataFrame) -> DataFrame:
-    """An unconfirmed cost is graded by its item's lines: under 4, under 16, under 64, or more."""
+def _unconfirmed_costs(keys: DataFrame) -> DataFrame:
+    """The costs that only one line has, graded by their item's lines: under 4, 16 or 64, or more."""
     costs = keys.groupBy("item", "rounded_cost").agg(F.count("*").alias("lines"))
     items = costs.groupBy("item").agg(F.expr("least(floor(log(4, sum(lines) + 0.5)), 3) AS grade"))
-    unconfirmed = costs.where("lines = 1").join(splittable(items), "item")
+    return lookup_join(costs.where("lines = 1"), items, ["item"])
+
+
+def _with_standing(keys: DataFrame, unconfirmed: DataFrame) -> DataFrame:
     standing = (
         F.when(F.col("conflicting"), "conflicting")
         .when(F.col("uncosted"), "uncosted")
@@ -78,7 +82,7 @@ def _with_standing(keys: DataFrame) -> DataFrame:
         .when(F.isnull("grade"), "confirmed")
         .otherwise(F.concat(F.lit("unconfirmed "), F.col("grade").cast("string")))
     )
-    return keys.join(unconfirmed, ["item", "rounded_cost"], "left").withColumn("standing", standing)
+    return lookup_join(keys, unconfirmed, ["item", "rounded_cost"], "left").withColumn("standing", standing)
 
 
 def _rates(examples: DataFrame, folds: int) -> DataFrame:

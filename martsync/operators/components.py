@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsync.operators.skew import splittable
+from martsync.operators.skew import lookup_join
 from martsync.workspace import WorkFolder
 
 
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if lowest.where("degree > 1").isEmpty():
             return edges.withColumnRenamed("parent", "root")
         finished, folder = folder, WorkFolder(spark, "components")
-        edges = folder.save(_small_star(_large_star(edges, lowest)), "edges")
+        moved = folder.save(_large_star(edges, lowest), "moved")
+        edges = folder.save(_small_star(moved), "edges")
         finished.remove()
 
 
@@ -47,16 +48,16 @@ def _smaller_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move each edge from its parent on to that parent's lowest neighbour."""
-    return edges.join(lowest.withColumnRenamed("node", "parent"), "parent", "left").selectExpr(
+    return lookup_join(edges, lowest.withColumnRenamed("node", "parent"), ["parent"], "left").selectExpr(
         "node", "coalesce(lowest, parent) AS parent"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its other parents, to its lowest parent."""
-    lowest = splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
     return (
-        edges.join(lowest, "node")
+        lookup_join(edges, lowest, ["node"])
         .selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
         .distinct()
     )

@@ -59,15 +59,6 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own grouping key, to rows that are distinct.
-
-    Spark would run that join in the aggregate's stage, where adaptive execution cannot split
-    the other side's hot keys. Giving up the aggregate's partitioning lets it do so.
-    """
-    return lookup.hint("rebalance")
-
-
 def with_previous(
     rows: DataFrame,
     name: str,

@@ -15,7 +15,7 @@ from martsync.queries.dataset import Dataset
 from martsync.reports import estimates
 from martsync.schema import KEY
 
-# The models learn from the sales between these two days and are judged on the later ones.
+# The models learn from the sales between these two days and are evaluated on the later ones.
 HISTORY_START = date(2024, 1, 1)
 HOLDOUT_START = datetime(2025, 3, 1)
 
@@ -44,7 +44,7 @@ def sampled_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted unit cost for each line that lacks one and, to judge it by, each held-out line."""
+    """A predicted unit cost for each line that lacks one and, to measure the error, each held-out line."""
     lines = Dataset(spark, data_dir)["source_lines"]
     wanted = lines.where(F.isnull("unit_cost") | (F.col("sold_at") >= time_literal(HOLDOUT_START)))
     predicted = CostModel.fit(lines, HOLDOUT_START).predict(wanted)

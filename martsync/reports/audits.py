@@ -12,7 +12,7 @@ from martsync.functions.keys import FINGERPRINT, fingerprint
 from martsync.functions.times import month_of
 from martsync.operators.components import connected_components
 from martsync.operators.conform import conform
-from martsync.operators.skew import lookup_join, splittable
+from martsync.operators.skew import lookup_join
 from martsync.schema import KEY, SALES
 from martsync.workspace import materialize
 
@@ -101,14 +101,11 @@ def item_groups(lines: DataFrame, target: DataFrame) -> DataFrame:
         .agg(F.min("item_code").alias("first_code"), F.count("*").alias("codes"))
         .where("codes > 1")
     )
-    links = pairs.join(splittable(shared_titles), "item_title").select("item_code", "first_code")
+    links = lookup_join(pairs, shared_titles, ["item_title"]).select("item_code", "first_code")
     members = connected_components(links).toDF("item_code", "group_code")
     sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        pairs.select("item_code")
-        .distinct()
-        .join(members, "item_code", "left")
-        .withColumn("group_code", F.coalesce("group_code", "item_code"))
-        .join(splittable(sizes), "group_code", "left")
-        .selectExpr("item_code", "group_code", "coalesce(group_size, 1) AS group_size")
+    codes = pairs.select("item_code").distinct().join(members, "item_code", "left")
+    grouped = codes.withColumn("group_code", F.coalesce("group_code", "item_code"))
+    return lookup_join(grouped, sizes, ["group_code"], "left").selectExpr(
+        "item_code", "group_code", "coalesce(group_size, 1) AS group_size"
     )

@@ -24,7 +24,7 @@ from martsync.operators.compare import (
 )
 from martsync.operators.conform import conform
 from martsync.operators.keys import with_keys
-from martsync.operators.skew import splittable
+from martsync.operators.skew import lookup_join
 from martsync.schema import DOCUMENT, KEY, SALES
 from martsync.workspace import materialize
 
@@ -118,8 +118,7 @@ def deleted_at_source(lines: DataFrame, target: DataFrame) -> DataFrame:
     gone = materialize(counts.where("source_rows = 0").select(*KEY), "gone")
     gone_documents = gone.where(F.isnull("line_id")).select(*DOCUMENT, F.lit(True).alias("document_gone"))
     return (
-        with_keys(target, gone)
-        .join(gone_documents, DOCUMENT, "left")
+        lookup_join(with_keys(target, gone), gone_documents, DOCUMENT, "left")
         .fillna(False)
         .select(*SALES.stored.names, "document_gone")
     )
@@ -134,28 +133,25 @@ def reissues(lines: DataFrame, target: DataFrame) -> DataFrame:
         .agg(*side_counts(), money_total(in_target(money("price_total"))).alias("stale_revenue")),
         "numbered",
     )
-    one_sided = splittable(
+    one_sided = materialize(
         numbered.groupBy(*DOCUMENT)
         .agg(F.expr("sum(source_rows) = 0 AS gone"), F.expr("sum(target_rows) = 0 AS unloaded"))
-        .where("gone OR unloaded")
+        .where("gone OR unloaded"),
+        "one_sided",
     )
-    successors = splittable(
+    successors = (
         numbered.where("source_rows > 0 AND doc_number != ''")
         .groupBy(*number)
         .agg(F.max("document_id").alias("new_document_id"))
     )
     unloaded = one_sided.where("unloaded").withColumnRenamed("document_id", "new_document_id")
-    return (
-        numbered.where("source_rows = 0")
-        .join(one_sided.where("gone"), DOCUMENT, "left_semi")
-        .join(successors, number)
-        .join(unloaded, ["account_id", "new_document_id"], "left")
-        .selectExpr(
-            *DOCUMENT,
-            "doc_number",
-            "new_document_id",
-            "unloaded IS NULL AS new_loaded",
-            "target_rows AS stale_rows",
-            "stale_revenue",
-        )
+    gone = lookup_join(numbered.where("source_rows = 0"), one_sided.where("gone"), DOCUMENT, "left_semi")
+    reissued = lookup_join(gone, successors, number)
+    return lookup_join(reissued, unloaded, ["account_id", "new_document_id"], "left").selectExpr(
+        *DOCUMENT,
+        "doc_number",
+        "new_document_id",
+        "unloaded IS NULL AS new_loaded",
+        "target_rows AS stale_rows",
+        "stale_revenue",
     )

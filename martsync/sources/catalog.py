@@ -34,10 +34,11 @@ class CatalogTable:
     ) -> None:
         self.spark = spark
         self.name = name
-        self.location = location.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
         self.files = FileSystem(spark, location)
+        # The catalog and the file writers would resolve a relative path differently.
+        self.location = self.files.absolute(location)
 
     def sql(self, statement: str, **values: str) -> DataFrame:
         """Run a statement in which ``{table}`` stands for this table and ``:name`` for a value."""

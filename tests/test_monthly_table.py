@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -23,7 +24,7 @@ QUARTER = [stored(1, sold_at=JANUARY), stored(2, sold_at=FEBRUARY), stored(3, so
 
 
 def files_on_disk(target: MonthlyTable) -> set[Path]:
-    return set(Path(target.live.location).rglob("*.parquet"))
+    return set(Path(target.live.location.removeprefix("file:")).rglob("*.parquet"))
 
 
 def tables_of(target: MonthlyTable) -> list[str]:
@@ -88,8 +89,8 @@ def test_a_write_adds_extends_replaces_and_drops_months(spark, target):
     assert [Path(path).name for path in target.superseded_folders()] == ["sale_month=202502", "sale_month=202503"]
 
 
-def test_a_location_may_hold_any_characters(spark, tmp_path, table_name):
-    target = MonthlyTable(spark, table_name, str(tmp_path / "it's 100% {a} [b] ё"))
+def test_a_location_may_be_relative_and_hold_any_characters(spark, tmp_path, table_name):
+    target = MonthlyTable(spark, table_name, os.path.relpath(tmp_path / "it's 100% {a} [b] ё"))
     target.write(frame(spark, QUARTER))
     target.write(frame(spark, QUARTER), replacing=[202501])
     assert values(target.read(), "line_id") == values(target.pinned(), "line_id") == [1, 2, 2, 3, 3]
