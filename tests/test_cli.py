@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from martsync import cli
+from martsync.config import Config, ConfigError
 from martsync.schema import ACCOUNTS, SOURCE_LINES
 from martsync.sources.database_table import DatabaseTable
 from tests.support import ACCOUNT, NOW, frame, line, values, write_tables
@@ -38,7 +41,7 @@ def run(spark, tmp_path, table_name, monkeypatch, capsys):
     return run_job
 
 
-def test_every_job_can_be_started(spark, run, table_name):
+def test_every_job_can_be_started(spark, run, table_name, tmp_path, capsys):
     edited = [line(1, quantity=1), line(2, quantity=8.5), line(3)]
     steps = [
         # job, source, options, rows deleted, rows inserted
@@ -63,6 +66,11 @@ def test_every_job_can_be_started(spark, run, table_name):
         assert [job, status, report["deleted_rows"], report["inserted_rows"]] == [job, 0, *changes]
     assert values(spark.table(table_name), "line_id", "created_at") == [(4, NOW)]
 
+    cli.main(["superseded", str(tmp_path / "sync.toml")])
+    superseded = {Path(urlparse(folder).path) for folder in capsys.readouterr().out.splitlines()}
+    in_use = {Path(urlparse(path).path).parent for path in spark.table(table_name).inputFiles()}
+    assert superseded == {path.parent for path in (tmp_path / "target").rglob("*.parquet")} - in_use
+
 
 def test_a_refused_refresh_has_its_own_exit_status(run):
     status, report = run("refresh", [])
@@ -90,6 +98,16 @@ def test_a_missing_setting_is_named(tmp_path, capsys):
     assert "'location' in its [target] section" in capsys.readouterr().err
 
 
+def test_a_password_comes_from_the_environment(spark, tmp_path, monkeypatch):
+    # The address, the variable and the password are made up for the test.
+    path = tmp_path / "jdbc.toml"
+    path.write_text('target = { url = "jdbc:example://host", table = "mart", password_variable = "MADE_UP_SECRET" }')
+    with pytest.raises(ConfigError, match="MADE_UP_SECRET"):
+        Config(spark, path).target()
+    monkeypatch.setenv("MADE_UP_SECRET", "made-up")
+    assert Config(spark, path).target().database.properties == {"password": "made-up"}
+
+
 @pytest.mark.usefixtures("run")
 def test_a_query_is_shown_or_written(spark, samples, tmp_path, capsys):
     command = ["query", "profile_volume", str(samples / "sf0.001")]

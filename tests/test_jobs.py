@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -75,6 +76,14 @@ def test_an_upsert_leaves_its_report_rejects_and_manifests_but_nothing_staged(sp
     assert "a_7_2" in caplog.text
 
 
+@pytest.mark.parametrize("live", [False, True])
+def test_only_a_source_that_cannot_change_may_skip_the_snapshot(spark, target, caplog, live):
+    source = replace(source_of(spark, line(1)), live=live)
+    with caplog.at_level(logging.INFO, "martsync"):
+        incremental.run_append(source, target, NOW, options=RunOptions(stage_files=False))
+    assert ("Staged the source" in caplog.text, target.count()) == (live, 1)
+
+
 JOBS = {
     "append": incremental.run_append,
     "upsert": incremental.run_upsert,
