@@ -32,7 +32,10 @@ ACCOUNTS = [
         ("bad", "Fine", 0, 1),
     ]
 ]
-TITLES = ["Tea", "tea", " Tea ", "", None, 'say "hi", \\', "two\nlines", "cr\r\nlf", "\\N", "NULL", "ё", "ё", "🙂"]
+TITLES = [
+    *("Tea", "tea", " Tea ", "", None, 'say "hi", \\', "two\nlines", "cr\r\nlf", "\\N", "NULL"),
+    *("\N{LATIN SMALL LETTER E WITH DIAERESIS}", "e\N{COMBINING DIAERESIS}", "🙂"),
+]
 TIMES = [
     datetime(2024, 3, 31, 2, 30),
     datetime(2024, 12, 31, 23, 59, 59, 999_999),
