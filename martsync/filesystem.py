@@ -32,10 +32,13 @@ class FileSystem:
             raise OSError(f"Could not move {source} to {destination}")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new small file; fails if ``path`` exists."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
