@@ -17,8 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 256
-SMALL_SHARE = 1 / 16
+GROUPS = 512
+# Pieces above a share of the capacity are large. Rounding costs room, so a lower share is tried only
+# while the best plan is more than ``SLACK`` above what the total length needs.
+SMALL_SHARES = (1 / 3, 1 / 4, 1 / 8)
+SLACK = 1e-3
 # The linear program ends when it is provably this close to its optimum, or after so many pricing steps.
 GAP = 1e-4
 MAX_PRICINGS = 400
@@ -58,9 +61,19 @@ class Plan:
         return self._sequence[run] + sequence, self._offset[run] + slot * self._length[run]
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = GROUPS, small_share: float = SMALL_SHARE) -> Plan:
-    """Pack ``counts[length]`` pieces of each length. Those up to ``small_share`` of the capacity are small."""
-    large = {length: count for length, count in counts.items() if small_share * capacity < length < capacity}
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> Plan:
+    """Pack ``counts[length]`` pieces of each length."""
+    least = math.ceil(sum(length * count for length, count in counts.items()) / capacity)
+    plans = []
+    for share in SMALL_SHARES:
+        plans.append(_plan(counts, capacity, groups, share * capacity))
+        if plans[-1].sequences <= (1 + SLACK) * least:
+            break
+    return min(plans, key=attrgetter("sequences"))
+
+
+def _plan(counts: dict[int, int], capacity: int, groups: int, longest_small: float) -> Plan:
+    large = {length: count for length, count in counts.items() if longest_small < length < capacity}
     members = linear_groups(large, groups)
     sizes = np.array(list(members), np.int64)
     demand = np.array([sum(group.values()) for group in members.values()], np.float64)
