@@ -52,19 +52,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams in the ``text`` of all rows of both tables, repeated rows included.
 
-    The corpus gets one more count per bucket. The trusted side gets as many, but shared out as in
-    the corpus, so little trusted text gives ratios near 1, and none gives a model that keeps all.
+    The corpus counts are scaled to the size of the trusted side, and both get one more per bucket.
+    So little trusted text gives ratios near 1, and none gives a model that rejects nothing.
     """
     sides = corpus.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
     ngrams = sides.select("trusted", F.explode(ngram_buckets("text", buckets)).alias("bucket"))
-    raw, target = [1] * buckets, [0] * buckets
-    counts = ngrams.groupBy("bucket").agg(F.count_if(~F.col("trusted")), F.count_if("trusted"))
-    for bucket, in_corpus, in_trusted in counts.collect():
-        raw[bucket] += in_corpus
-        target[bucket] += in_trusted
-    raw_total, target_total = sum(raw), sum(target) + buckets
-    ratios = ((hits * raw_total / seen + buckets) / target_total for hits, seen in zip(target, raw))
-    return QualityModel(tuple(map(math.log, ratios)), threshold)
+    counts = ngrams.groupBy("bucket").agg(F.count_if(~F.col("trusted")), F.count_if("trusted")).collect()
+    scale = sum(target for _, _, target in counts) / max(sum(raw for _, raw, _ in counts), 1)
+    log_ratios = [0.0] * buckets
+    for bucket, raw, target in counts:
+        log_ratios[bucket] = math.log((target + 1) / (raw * scale + 1))
+    return QualityModel(tuple(log_ratios), threshold)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
