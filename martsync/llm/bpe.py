@@ -5,7 +5,8 @@ index maps each mergeable pair, known by its rank, to all its positions. The ran
 applied in ascending order, each to all its positions at once, and only the pairs beside a merge are
 indexed anew. So the work follows the number of merges made, not words times ranks.
 
-The ``tokenizers`` library only normalises and splits the text, so that its Unicode tables apply.
+The ``tokenizers`` library makes no merges here. It only normalises and splits uncommon characters,
+so that its Unicode tables apply.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
-from martsync.llm.tokenization import TEXTS_PER_CALL, Encoder
+from martsync.llm.tokenization import Encoder, chunks
 from martsync.llm.workers import arrow_function, lists_of, offsets_of
 
 NO_SYMBOL = -1
@@ -134,7 +135,7 @@ class BytePairCodec(Encoder):
         definition = json.loads(self.definition)
         _check_supported(definition)
         model = definition["model"]
-        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        added = self.added_tokens
         self._merges = Merges(model)
         self._placeholders = {content: chr(FIRST_PLACEHOLDER + n) for n, content in enumerate(added)}
         self._inner_ids = _symbol_table(model["vocab"], "", added)
@@ -142,11 +143,17 @@ class BytePairCodec(Encoder):
         spelling = {token_id: token for token, token_id in (model["vocab"] | added).items()}
         self._tokens = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.string())
 
-    def encode_each(self, texts: pa.Array) -> pa.ListArray:
-        words = self._split(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = PairIndex(self._merges, *self._spell(coded.dictionary)).merge_all().take(coded.indices)
-        return pa.ListArray.from_arrays(offsets_of(ids)[offsets_of(words)], ids.flatten())
+    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        pieces = ([list(self._split(text)) for text in some] for some in chunks(texts))
+        return self.encode_split(pa.chunked_array(pieces, pa.list_(pa.string())).combine_chunks())
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        joined = pc.binary_join(lists_of(pieces, [len(pieces)]), "")[0].as_py()
+        letters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        offsets = np.cumulative_sum(pc.utf8_length(pieces).to_numpy(), include_initial=True)
+        symbols, last = self._inner_ids[letters], offsets[offsets > 0] - 1
+        symbols[last] = self._final_ids[letters[last]]
+        return PairIndex(self._merges, symbols, offsets).merge_all()
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         lists = lists.fill_null([]) if lists.null_count else lists
@@ -161,36 +168,18 @@ class BytePairCodec(Encoder):
         return pa.array(map(self.tokenizer.decoder.decode, known.to_pylist()), pa.string())
 
     @cached_property
-    def _added_tokens(self) -> re.Pattern:
-        longest_first = sorted(self._placeholders, key=len, reverse=True)
+    def _added_token(self) -> re.Pattern:
+        longest_first = sorted(self.added_tokens, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def _split(self, texts: pa.Array) -> pa.ListArray:
-        """The byte-level words of each text."""
-        split_words = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        normalize = str if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str
-
-        def words(text: str) -> Iterator[str]:
-            for part in self._added_tokens.split(text):
-                if part in self._placeholders:
-                    yield self._placeholders[part]
-                elif part:
-                    for word, _ in split_words(normalize(part)):
-                        yield word
-
-        chunks = (texts[first : first + TEXTS_PER_CALL] for first in range(0, len(texts) + 1, TEXTS_PER_CALL))
-        return pa.concat_arrays(
-            [pa.array([list(words(text)) for text in some.to_pylist()], pa.list_(pa.string())) for some in chunks]
-        )
-
-    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unmerged symbols of all words, and the offset of each word among them."""
-        joined = pc.binary_join(lists_of(words, [len(words)]), "")[0].as_py()
-        letters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        offsets = np.cumulative_sum(pc.utf8_length(words).to_numpy(), include_initial=True)
-        symbols, last = self._inner_ids[letters], offsets[1:] - 1
-        symbols[last] = self._final_ids[letters[last]]
-        return symbols, offsets
+    def _split(self, text: str) -> Iterator[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for part in self._added_token.split(text):
+            if part in self._placeholders:
+                yield self._placeholders[part]
+            elif part:
+                normalized = part if normalizer is None else normalizer.normalize_str(part)
+                yield from (piece for piece, _ in splitter.pre_tokenize_str(normalized))
 
 
 def _symbol_table(vocabulary: dict[str, int], suffix: str, added: dict[str, int]) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,27 +13,35 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from martsync.llm.expressions import text_of
 from martsync.llm.workers import arrow_function, lists_of, offsets_of
 
-REMEMBERED_BYTES = 32 * 2**20
-TEXTS_PER_CALL = 256
+REMEMBERED_BYTES = 16 * 2**20
+CHUNK_BYTES = 2**14
+IDS = pa.list_(pa.int32())
 
-# Steps that neither join nor look across white space, and the split pattern that discards it.
+# The steps of a tokenizer that lower-cases and discards white space. None of them looks across it.
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+WORDWISE_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Visible Latin and basic Cyrillic characters. NFC leaves them alone, and all Unicode versions agree on them.
+PLAIN_WORD = r"^[!-~\x{A1}-\x{17F}\x{400}-\x{45F}]*$"
+
+# Byte-level models spell a visible byte as itself and number the others from U+0100 on.
+INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(chr(0x100 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b) for b in range(256))
 
 
 def token_ids(text: Column | str, tokenizer_file: str | Path, end_id: int | None = None) -> Column:
@@ -47,14 +57,17 @@ class Encoder:
 
     If the tokenizer discards white space, a text's ids are those of its words one after another.
     The encoder then remembers the ids of the first words it meets, up to ``REMEMBERED_BYTES``, and
-    encodes any other word once per block. Other tokenizers are given whole texts.
+    encodes any other word once per block. Most of the library's time goes into tracking offsets
+    while it splits, so plain words are split in bulk here and only their pieces go to its model.
+    Any other word, and any text for another kind of tokenizer, passes through all its steps.
     """
 
     def __init__(self, tokenizer_file: str | Path) -> None:
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._wordwise = _is_wordwise(json.loads(self.definition))
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        definition = json.loads(self.definition)
+        self.added_tokens = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._wordwise = _is_wordwise(definition)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -77,38 +90,77 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._wordwise:
-            return self.encode_each(texts)
+            return self.encode_whole(texts)
         words = pc.ascii_split_whitespace(texts)
-        ids = self._look_up(words.flatten())
-        return pa.ListArray.from_arrays(offsets_of(ids)[offsets_of(words)], ids.flatten())
-
-    def encode_each(self, texts: pa.Array) -> pa.ListArray:
-        """Encode ``texts`` without regard to what is remembered."""
-        parts = [self._word_ids[:0]]
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL].to_pylist()
-            ids = [each.ids for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(lists_of(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids))))
-        return pa.concat_arrays(parts)
+        return _joined(self._look_up(words.flatten()), words)
+
+    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of any texts, by all steps of the tokenizer."""
+        encode = self.tokenizer.encode_batch_fast
+        return _id_lists(texts, lambda some: [each.ids for each in encode(some, add_special_tokens=False)])
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of normalised byte-level pieces, by the model alone."""
+        tokenize = self.tokenizer.model.tokenize
+        return _id_lists(pieces, lambda some: [[token.id for token in tokenize(piece)] for piece in some])
+
+    def encode_split(self, pieces: pa.ListArray) -> pa.ListArray:
+        """The ids of each list of pieces."""
+        coded = pieces.flatten().dictionary_encode()
+        return _joined(self.encode_pieces(coded.dictionary).take(coded.indices), pieces)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._word_ids, self.encode_each(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
         if coded.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._words, self._word_ids = coded.dictionary, ids
         return ids.take(coded.indices[known:])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        for token in self.added_tokens:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        other = pc.invert(plain)
+        ids = [self.encode_split(_split_plain(words.filter(plain))), self.encode_whole(words.filter(other))]
+        return pa.concat_arrays(ids).take(pc.rank(other, tiebreaker="first").to_numpy() - 1)
 
-def _is_wordwise(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
-    return (
-        all(step in WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and splitter.get("pretokenizers", [splitter])[:1] == [WORDWISE_SPLIT]
-        and not any(character.isspace() for token in definition["added_tokens"] for character in token["content"])
+
+def chunks(texts: pa.Array) -> Iterator[list[str]]:
+    """A few kilobytes of ``texts`` at a time, so that few Python objects are alive."""
+    step = 1 + CHUNK_BYTES * len(texts) // (texts.nbytes + 1)
+    return (texts[first : first + step].to_numpy(False).tolist() for first in range(0, len(texts), step))
+
+
+def _id_lists(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    parts = (
+        lists_of(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
+        for ids in map(encode, chunks(texts))
     )
+    return pa.chunked_array(parts, IDS).combine_chunks()
+
+
+def _split_plain(words: pa.Array) -> pa.ListArray:
+    """The byte-level pieces of each plain word. Meanwhile spaces part the pieces, and line breaks the words."""
+    letters = "".join(chr(byte) if byte in b" \n" else letter for byte, letter in enumerate(BYTE_LETTERS))
+    pieces = (" ".join(regex.findall(rf"{PIECE}|\n", "\n".join(some).lower())) for some in chunks(words))
+    spelt = pa.array((codecs.charmap_decode(some.encode(), "strict", letters)[0] for some in pieces), pa.string())
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.split_pattern(spelt, "\n").flatten()))
+
+
+def _joined(ids: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:
+    """Join the ``ids`` of single parts into one list for each list of ``parts``."""
+    return pa.ListArray.from_arrays(offsets_of(ids)[offsets_of(parts)], ids.flatten())
 
 
 def _append(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     offsets = offsets_of(ids)
     return lists_of(np.insert(ids.flatten().to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1)
+
+
+def _is_wordwise(definition: dict) -> bool:
+    return (
+        (definition["normalizer"] or {}).get("normalizers") == WORDWISE_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORDWISE_SPLITTERS
+        and not any(token["normalized"] or regex.search(r"\s", token["content"]) for token in definition["added_tokens"])
+    )
