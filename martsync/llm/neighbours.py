@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsync.llm.workers import ship_package
+from martsync.llm.workers import prepare_workers
 
 HASH_BITS = 32
 TREES = 96
@@ -52,7 +52,7 @@ def nearest_neighbours(
     or non-finite number. Of rows that share an id, the least vector counts. A task holds about
     ``block_values`` numbers of each side.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = (_parts(side, block_values) for side in (vectors, queries))
 

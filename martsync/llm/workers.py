@@ -19,18 +19,24 @@ from pyspark.sql import functions as F
 from martsync.filesystem import FileSystem
 from martsync.workspace import WorkFolder
 
-BLOCK_BYTES = 10 * 2**20
+BLOCK_BYTES = 8 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make martsync importable on executors that do not have it installed."""
-    _ship_once(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Make martsync importable on the executors, and ask for small batches unless the session names a size.
+
+    A batch is held several times over, outside the JVM's heap and in the worker.
+    """
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 @functools.cache
-def _ship_once(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
@@ -60,13 +66,13 @@ def arrow_function(transform: Callable[[pa.Array], pa.Array], returns: str) -> C
         return map(transform, chain.from_iterable(map(blocks, batches)))
 
     over_blocks.__name__ = transform.__name__
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_blocks, returns)
 
 
 def map_blocks(rows: DataFrame, transform: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Pass each partition of ``rows`` through ``transform`` as a stream of blocks."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: iter(transform(chain.from_iterable(map(blocks, batches)))), schema)
 
 
