@@ -3,7 +3,7 @@
 The events of the standard library's parser cut a page into lines, one per block of text. A line's
 ratio is its characters per tag, where the text of links and of page furniture counts as markup. The
 ratios are smoothed with a Gaussian and split into a low and a high cluster at the best threshold.
-The high lines mark the content, and each region is widened to the element that holds it, so that an
+The high lines select the content region, which is widened to the element that holds them, so that an
 article keeps its headings and its short paragraphs.
 """
 
@@ -13,6 +13,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from martsync.llm.workers import arrow_function
 
 SIGMA = 1.5
 KERNEL = np.exp(-0.5 * (np.arange(-4, 5) / SIGMA) ** 2)
-# A region counts beside the strongest one if it has this share of that one's text.
-MIN_REGION_SHARE = 0.25
+# A region with the page's title counts so many times over when the main one is chosen.
+TITLE_WEIGHT = 4
+# Its like siblings belong to it if they have this share of its text.
+MIN_SIBLING_SHARE = 0.25
 
 # HTML elements by the part that they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,6 +57,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A class such as has-sidebar or tag-cookies describes its element without making it furniture.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Layouts also put these marks on elements around the article. One with the title in it is such a wrapper.
+WRAPPER_MARKS = frozenset("form sidebar widget".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]\w*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -94,11 +100,20 @@ class Element:
     parent: Element | None
     first: int
     end: int | None = None
+    classes: str | None = None
+    marks: frozenset[str] = frozenset()
     furniture: bool = False
     story_header: bool = False
     container: Element | None = None
     story: Element | None = None
 
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("", "body")
+
+    def is_like(self, other: Element) -> bool:
+        return (self.parent, self.tag, self.classes) == (other.parent, other.tag, other.classes)
+
 
 @dataclass(slots=True)
 class Line:
@@ -161,21 +176,30 @@ class LineReader(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent = self._open[-1]
-        element = Element(tag, parent, len(self.lines), story=parent.story)
+        element = Element(tag, parent, len(self.lines), classes=attrs.get("class"), story=parent.story)
         element.container = element if tag in CONTAINERS else parent.container
         is_main = tag == "main" or attrs.get("role") == "main"
         if is_main or tag == "article" and (parent.story is None or parent.story.tag != "article"):
             element.story = element
 
-        marks = _furniture_marks(tag, attrs)
-        if marks == {"header"} and parent.story and not parent.furniture:
+        # Inside code, a class such as "comment" is only highlighting.
+        element.marks = frozenset(_furniture_marks(tag, {} if self._open_tags["pre"] else attrs))
+        if element.marks == {"header"} and parent.story and not parent.furniture:
             element.story_header = True
-        elif not marks:
+        elif not element.marks:
             element.story_header = parent.story_header
+        if tag == "h1":
+            self._clear_wrappers()
         is_title = tag in HEADINGS and element.story_header
-        element.furniture = not is_title and bool(marks or parent.furniture and not is_main)
+        element.furniture = not is_title and bool(element.marks or parent.furniture and not is_main)
         return element
 
+    def _clear_wrappers(self) -> None:
+        around = list(takewhile(attrgetter("furniture"), reversed(self._open)))
+        if all(element.marks <= WRAPPER_MARKS for element in around):
+            for element in around:
+                element.furniture = False
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and whatever is still open inside it."""
         while True:
@@ -199,7 +223,7 @@ class LineReader(HTMLParser):
 def _furniture_marks(tag: str, attrs: dict[str, str | None]) -> set[str]:
     """Every reason to take an element for furniture."""
     marks = {tag} if tag in FURNITURE or tag in UNSEEN else set()
-    if not attrs or tag in ("html", "body", "main"):
+    if not attrs or tag in ("html", "body", "main", "h1"):
         return marks
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or HIDING_STYLE.search(attrs.get("style") or ""):
         marks.add("hidden")
@@ -234,28 +258,35 @@ def _content(lines: list[Line]) -> list[Line]:
     strength: Counter[Element] = Counter()
     for number in np.flatnonzero(dense_lines(ratios) | (ratios == ratios.max())).tolist():
         strength[_region(lines[number])] += lines[number].chars
+    return [line for line in lines[_main_span(lines, strength)] if line.text and not _is_link_list(line)]
+
 
+def _main_span(lines: list[Line], strength: Counter[Element]) -> slice:
+    """The lines of the region with the most dense text, of its like siblings, and the headings before them."""
     regions = [region for region in strength if region.story] or list(strength)
-    best = max(regions, key=strength.__getitem__)
-    chosen = np.zeros(len(lines), bool)
-    for region in regions:
-        if strength[region] >= MIN_REGION_SHARE * strength[best]:
-            chosen[region.first : region.end] = True
-    if not best.story:
-        first, last = np.flatnonzero(chosen)[[0, -1]]
-        while first and lines[first - 1].block.tag in HEADINGS:
-            first -= 1
-        chosen[first:last] = True
-    return [line for line, wanted in zip(lines, chosen) if wanted and line.text and not _is_link_list(line)]
+    titled = {_region(line) for line in lines if line.block.tag == "h1" and line.chars}
+    best = max(regions, key=lambda region: strength[region] * (TITLE_WEIGHT if region in titled else 1))
+    if best.is_page:
+        own = [number for number, line in enumerate(lines) if line.block.container is best]
+        return slice(own[0], own[-1] + 1)
+
+    outer = best.parent.container
+    if best.tag != "article" and best not in titled and outer in titled and not outer.is_page:
+        return slice(outer.first, outer.end)
+    parts = [each for each in regions if each.is_like(best) and strength[each] >= MIN_SIBLING_SHARE * strength[best]]
+    first = parts[0].first
+    while best not in titled and first and lines[first - 1].block.tag in HEADINGS and lines[first - 1].chars:
+        first -= 1
+    return slice(first, parts[-1].end)
 
 
 def _region(line: Line) -> Element:
     """The element to which a dense line widens. A container with just that line is only a paragraph."""
-    container = line.block.container
-    if container is line.block and container.end == container.first + 1:
-        outer = container.parent.container
-        container = container if outer.tag in ("body", "") else outer
-    return line.block.story or container
+    container, story = line.block.container, line.block.story
+    if story and story.tag == "article":
+        return story
+    is_paragraph = container is line.block and container.tag == "div" and container.end == container.first + 1
+    return container.parent.container if is_paragraph and not container.parent.container.is_page else container
 
 
 def _is_link_list(line: Line) -> bool:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martsync.llm.html_extraction import dense_lines, extract_main_text, page_text
@@ -13,6 +13,7 @@ from tests.support import executed_plan, values
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 50)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><h2>More</h2><p>{SECOND}</p><p>End.</p>"
+SCRAPS = "<p> </p> <div> </div> <li> <td> <a> </b> <![x <!-- &# < > word <main> <h1> <form> <article> <body>".split()
 STORY_TEXT = f"Title {FIRST} Yes. More {SECOND} End."
 
 
@@ -29,7 +30,12 @@ STORY_TEXT = f"Title {FIRST} Yes. More {SECOND} End."
         f"<form id='page'>{LINKS}<main>{STORY}</main></form>",
         f"<article>{STORY}<div class='comment-list'><article><p>{OTHER}</p></article></div></article>",
         f"<article>{STORY}</article><article><h3><a href='/t'>Teaser</a></h3><p>Read on.</p></article>",
-        f"{LINKS}{STORY}{LINKS}",
+        f"<div>Welcome to the site</div>{LINKS}{STORY}{LINKS}<div>All rights reserved</div>",
+        f"<form><div class='sidebar-right'><div>{STORY}</div><div class='sidebar'><p>{OTHER}</p></div></div></form>",
+        f"<div class='k1'>{STORY}</div><div class='k2'>{f'<div><b>Reader</b><p>{OTHER} {OTHER}</p></div>' * 5}</div>",
+        f"<main><article>{STORY}</article><div><h3>Said by readers</h3><p>{OTHER}</p><p>{OTHER}</p></div></main>",
+        f"<main><h1>Title</h1><section class='a'><p>{FIRST}<p>Yes.</section><section><h2>More</h2><p>{SECOND}</section>"
+        "End.</main>",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -53,8 +59,8 @@ def test_furniture_inside_the_article_goes(furniture):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> Fish &amp;\n\tch<b>ip</b>s&#33;<br>See <a href='/'>this</a>.<p>Caf&eacute; &lt;b&gt; </article>"
-    assert page_text(page) == "Fish & chips! See this. Café <b>"
+    page = "<article><p> Fish &amp;\n\tch<b>ip</b>s&#33;<br>See <a href='/'>this</a>.<p>Caf&eacute; &lt;b&gt; "
+    assert page_text(page + "<pre><i class='comment'># code</i></pre>") == "Fish & chips! See this. Café <b> # code"
 
 
 def test_an_articles_own_header_keeps_only_its_title():
@@ -72,7 +78,8 @@ def test_smoothing_bridges_a_short_line_and_leaves_out_a_distant_one():
     assert np.flatnonzero(dense_lines(ratios)).tolist() == [8, 9, 10]
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> </b> <![x <!-- &# < > word <main/>".split())))
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(parts):
     assert "  " not in page_text(" ".join(parts))
 
@@ -83,7 +90,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "plain  text"), (4, "u", LINKS), (5, "u", STORY), (5, "u", STORY)]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "plain  text"), (4, "u", LINKS), *[(5, "u", STORY)] * 2]
     result = extract_main_text(with_clashes(table(spark, rows, SCHEMAS["pages"]), "text"))
     expected = [(None, "plain text"), (1, ""), (2, ""), (4, ""), (5, STORY_TEXT), (5, STORY_TEXT)]
     assert values(result, "page_id", "text") == expected
@@ -92,4 +99,5 @@ def test_odd_rows(spark):
 
 def test_the_query_counts_code_points(spark, tmp_path):
     folder = write_corpus(tmp_path, pages=[(1, "u", "<p>é🙂</p>"), (2, None, None)])
-    assert values(page_texts(spark, folder), "page_id", "url", "text", "n_chars") == [(1, "u", "é🙂", 2), (2, None, "", 0)]
+    result = page_texts(spark, folder)
+    assert values(result, "page_id", "url", "text", "n_chars") == [(1, "u", "é🙂", 2), (2, None, "", 0)]
