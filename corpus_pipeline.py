@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsync.llm.corpus import quality_model, read_table, toxicity_model
+from martsync.llm.corpus import document_pieces, quality_model, read_table, toxicity_model
+from martsync.llm.digests import ids_crc32
+from martsync.llm.packing import pack_pieces
 from martsync.llm.quality import drop_low_quality
-from martsync.llm.queries import packing_layout
 from martsync.llm.simhash import drop_near_duplicates
 from martsync.llm.toxicity import drop_toxic
 from martsync.workspace import WorkFolder
@@ -34,8 +35,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
-    return packing_layout(docs)
+    """Every piece of every document with its ids, their checksum, and its place; see ``assemble_sequences``."""
+    return pack_pieces(document_pieces(docs).withColumn("ids_crc32", ids_crc32("ids")))
 
 
 STAGES = [

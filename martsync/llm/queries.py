@@ -100,12 +100,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
-    return pack_pieces(document_pieces(docs).withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import corpus_pipeline
 from martsync.llm import queries
 from martsync.llm.corpus import read_table
 from martsync.workspace import materialize
-from tests.llm.support import prose, with_clashes, write_corpus
+from tests.llm.support import library_ids, prose, with_clashes, write_corpus
 from tests.llm.test_toxicity import insulting
 from tests.support import values
 
@@ -32,7 +32,10 @@ def test_each_filter_removes_its_own_cases_and_keeps_the_columns(spark, corpus):
 
 
 def test_the_run_packs_each_clean_document_once(spark, corpus):
-    assert values(corpus_pipeline.run(spark, corpus).where("piece = 0"), "doc_id") == list(CLEAN)
+    pieces = values(corpus_pipeline.run(spark, corpus), "doc_id", "piece", "ids")
+    assert [doc_id for doc_id, piece, _ in pieces if piece == 0] == list(CLEAN)
+    expected = [token for ids in library_ids(CLEAN.values()) for token in (*ids, 0)]
+    assert [token for _, _, ids in pieces for token in ids] == expected
 
 
 @pytest.mark.parametrize(
