@@ -76,6 +76,16 @@ def nearest_neighbours(
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 10) -> float:
+    """The share of the true neighbours of ``queries`` that ``found`` holds; 1 if there are none.
+
+    They come from measuring every vector against every query, block by block.
+    """
+    exact = nearest_neighbours(vectors, queries, k, recall=1, trees=1).drop("rank")
+    hits = exact.join(found, ["query_id", "vec_id"], "left")
+    return hits.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
+
+
 class Forest:
     """The trees over one shard. Their hyperplanes pass through its mean, so that they split it evenly."""
 

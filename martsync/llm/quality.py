@@ -10,7 +10,6 @@ Everything here is a built-in expression, and judging shuffles nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame

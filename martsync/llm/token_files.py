@@ -71,6 +71,7 @@ def write_token_files(encoded: DataFrame, folder: str, ids_per_file: int = 2**27
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` (the number of ids before it) and ``ids``."""
     files = FileSet.at(spark, folder, MANIFEST_SCHEMA)
+    # The window sees one row per file.
     start = F.sum("tokens").over(Window.orderBy("position")) - F.col("tokens")
     entries = files.manifest(spark).withColumn("start", start)
     return read_files(entries, lambda entry: _read_file(files, entry), "doc_id long, start long, ids array<int>")

@@ -162,5 +162,5 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORDWISE_SPLITTERS
-        and not any(token["normalized"] or regex.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        and not any(each["normalized"] or regex.search(r"\s", each["content"]) for each in definition["added_tokens"])
     )

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from martsync.llm.neighbours import Forest, nearest_neighbours
+from martsync.llm.corpus import read_table
+from martsync.llm.neighbours import Forest, measured_recall, nearest_neighbours
 from martsync.llm.queries import similar_vectors
 from tests.llm.support import SCHEMAS, sample_rows, table, with_clashes
 from tests.support import values
@@ -41,9 +42,11 @@ def test_recall_on_the_sample(spark, samples):
     rows = sample_rows(samples / "sf0.1", "embeddings")
     ids, vectors = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])
     exact = [row for at in np.flatnonzero(ids % 100 == 0) for row in brute_force(ids, vectors, at)]
-    found = values(similar_vectors(spark, str(samples / "sf0.1")), "query_id", "vec_id", "score")
-    assert len(found) == len(exact)
-    assert len(set(found) & {(query, other, score) for query, _, other, score in exact}) >= 0.9 * len(exact)
+    result, indexed = similar_vectors(spark, str(samples / "sf0.1")), read_table(spark, samples / "sf0.1", "embeddings")
+    found = values(result, "query_id", "vec_id", "score")
+    recall = len(set(found) & {(query, other, score) for query, _, other, score in exact}) / len(exact)
+    assert len(found) == len(exact) and recall >= 0.9
+    assert measured_recall(result, indexed, indexed.where("vec_id % 100 = 0")) == recall
 
 
 def test_full_recall_is_exact_over_shards_and_a_hot_vector(spark):

@@ -40,8 +40,8 @@ def test_every_four_bits_lie_outside_some_mask():
 
 
 def test_texts_match_brute_force(spark, tmp_path, samples):
-    long = prose(1, 70_000)
-    texts = [*AWKWARD_TEXTS, long, long + " more", *(row["text"] for row in sample_rows(samples / "sf0.001", "documents"))]
+    long, sample = prose(1, 70_000), sample_rows(samples / "sf0.001", "documents")
+    texts = [*AWKWARD_TEXTS, long, long + " more", *(row["text"] for row in sample)]
     prints = [plain_fingerprint(text) for text in texts]
     result = near_duplicates(spark, write_corpus(tmp_path, documents=enumerate(texts)))
     expected = list(zip(range(len(texts)), (f"{each:016x}" for each in prints), plain_components(prints)))

@@ -107,7 +107,8 @@ def test_the_sample_of_examples_is_bounded(spark):
 def test_held_out_accuracy_without_held_out_labels(spark, tmp_path, samples):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(samples / "sf0.1", "labels")}
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
-    texts = [(row["doc_id"], row["text"]) for row in sample_rows(samples / "sf0.1", "documents") if row["doc_id"] in truth]
+    sample = sample_rows(samples / "sf0.1", "documents")
+    texts = [(row["doc_id"], row["text"]) for row in sample if row["doc_id"] in truth]
     # The held-out labels are inverted on purpose; a model that read them would be misled.
     labels = [(doc_id, 1, toxic ^ (doc_id in held_out)) for doc_id, toxic in truth.items()]
     rows = toxicity_scores(spark, write_corpus(tmp_path, documents=texts, labels=labels)).where("held_out").collect()

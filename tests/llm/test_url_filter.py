@@ -32,7 +32,9 @@ CASES = [
 
 def fits(pattern: str, host: str, path: str) -> bool:
     rule_host, slash, rule_path = pattern.partition("/")
-    in_host, in_path = (re.escape(p).replace(r"\*", ".*").replace(r"\^", r"(?!(?<=\w)\w)") for p in (rule_host, rule_path))
+    in_host, in_path = (
+        re.escape(part).replace(r"\*", ".*").replace(r"\^", r"(?!(?<=\w)\w)") for part in (rule_host, rule_path)
+    )
     return bool(re.fullmatch(rf"(.*\.)?{in_host}", host) and re.match(slash + in_path, path))
 
 

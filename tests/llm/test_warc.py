@@ -48,7 +48,8 @@ def test_each_record_is_a_frame_after_a_skippable_dictionary(spark, tmp_path):
 
     magic, size = struct.unpack_from("<II", content)
     assert magic == 0x184D2A5D
-    dictionary, rest, records = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size])), content[8 + size :], []
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
+    rest, records = content[8 + size :], []
     while rest:
         assert zstandard.get_frame_parameters(rest).dict_id == dictionary.dict_id() != 0
         frame = zstandard.ZstdDecompressor(dictionary).decompressobj()
