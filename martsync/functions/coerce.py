@@ -71,8 +71,9 @@ def _to_time(column: T.StructField) -> Conversion:
 def _to_whole_number(column: T.StructField, target_type: T.DataType) -> Conversion:
     """0 for null and anything that is not a number; fractions and values out of range are invalid."""
     sql_type, largest = target_type.simpleString(), LARGEST[target_type]
-    if isinstance(column.dataType, (T.IntegralType, T.BooleanType)):
-        number = f"coalesce(cast(`{column.name}` AS bigint), 0)"
+    is_wide = isinstance(column.dataType, T.DecimalType) and column.dataType.scale == 0
+    if is_wide or isinstance(column.dataType, (T.IntegralType, T.BooleanType)):
+        number = f"coalesce(`{column.name}`, 0)" if is_wide else f"coalesce(cast(`{column.name}` AS bigint), 0)"
         return Conversion(
             F.expr(f"try_cast({number} AS {sql_type})"),
             F.expr(f"{number} NOT BETWEEN 0 AND {largest}"),

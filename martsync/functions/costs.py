@@ -25,14 +25,27 @@ def line_cost() -> Column:
     return measure_sum(COST_COLUMNS)
 
 
+def is_infinite(name: str) -> Column:
+    return F.expr(f"abs(cast(`{name}` AS double)) = double('Infinity')")
+
+
 def money(name: str) -> Column:
-    """An amount rounded to four decimals, so that sums are exact; null and non-finite are 0."""
-    return F.expr(f"coalesce(cast(`{name}` AS {MONEY}), 0)")
+    """An amount rounded to four decimals, so that sums are exact.
+
+    Null and non-finite amounts are 0. The result is null only if the amount is too large, from 1e34 on.
+    """
+    is_nothing = F.isnull(name) | F.isnan(name) | is_infinite(name)
+    return F.when(is_nothing, F.lit(0).cast(MONEY)).otherwise(F.col(name).try_cast(MONEY))
+
 
+def money_total(amount: Column, among: Column | None = None) -> Column:
+    """Aggregate: the exact sum of ``money`` over all rows or those ``among``.
 
-def money_total(amount: Column) -> Column:
-    """Aggregate: the exact sum of ``amount``; 0 without rows."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    It is 0 without rows, and null if an amount or the sum is too large.
+    """
+    counted = amount if among is None else F.when(among, amount).otherwise(F.lit(0).cast(MONEY))
+    total = F.when(F.count("*") == 0, F.lit(0).cast(MONEY)).when(F.count(counted) == F.count("*"), F.try_sum(counted))
+    return total.cast(MONEY)
 
 
 class Range(NamedTuple):

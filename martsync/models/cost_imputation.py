@@ -20,16 +20,12 @@ ITEM_COLUMNS = ("item_code", "item_title")
 # An item's last known cost is taken to hold for sales this many days from it.
 COST_HOLDS_DAYS = 60
 
-# The trend is not followed further than this from the end of training, whatever a date claims.
-MAX_DAYS_BACK, MAX_DAYS_AHEAD = 3650, 365
-
 # Ridge penalty on the trend, in squared days; it keeps a few close dates from setting a steep one.
 TREND_PENALTY = 365.0**2
 
 
 def _days_after(cutoff: datetime) -> Column:
-    days = F.coalesce(F.datediff(F.col("sold_at").cast("date"), F.lit(cutoff.date())), F.lit(0))
-    return F.least(F.greatest(days, F.lit(-MAX_DAYS_BACK)), F.lit(MAX_DAYS_AHEAD))
+    return F.coalesce(F.datediff(F.col("sold_at").cast("date"), F.lit(cutoff.date())), F.lit(0))
 
 
 def _log(name: str) -> Column:
@@ -86,8 +82,12 @@ class CostModel:
         (trend,) = by_code.agg(F.sum("covariation") / (F.sum("variation") + TREND_PENALTY)).first()
         return cls(cutoff, saved, trend or 0.0, *typical)
 
-    def predict(self, lines: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, which is never null and never looks at a line's own costs."""
+    def predict(self, lines: DataFrame, trend_days: int = 3650) -> DataFrame:
+        """Add ``predicted_cost``, which is never null and never looks at a line's own costs.
+
+        The trend is followed for at most ``trend_days`` either way from an item's mean date, so that
+        a mistyped year does not give an absurd cost.
+        """
         day = _days_after(self.cutoff)
         estimates, rows = [], lines
         for name in ITEM_COLUMNS:
@@ -95,7 +95,8 @@ class CostModel:
             known = self.items.where(F.col("known_by") == name).select(F.col("item").alias(name), facts)
             rows, item = lookup_join(rows, known, [name], "left"), F.col(f"by_{name}")
             estimates.append(F.when(F.abs(day - item.last_day) <= COST_HOLDS_DAYS, item.last_cost))
-            estimates.append(item.mean_cost + (day - item.mean_day) * self.trend)
+            distance = F.least(F.greatest(day - item.mean_day, F.lit(-trend_days)), F.lit(trend_days))
+            estimates.append(item.mean_cost + distance * self.trend)
         estimates += [_log("unit_price") + self.typical_log_ratio, F.lit(self.typical_log_cost)]
         cost = F.coalesce(F.exp(F.coalesce(*estimates)), F.lit(0.0))
         return rows.select(*lines.columns, cost.alias("predicted_cost"))

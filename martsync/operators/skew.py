@@ -6,34 +6,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MAX_BROADCAST_ROWS = 2_000_000
-TINY_BYTES = 256 * 1024
 REPEAT_CHUNK = 100_000
+FIELD_BYTES = 8
+VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
-# Hot keys are looked for in a sample. The largest ones with at least HOT_ROWS rows are salted.
+# Hot keys are looked for in a sample. A key is hot if it fills half a task, and has at least HOT_ROWS rows.
 HOT_ROWS = 5_000
 HOT_SAMPLE = 0.01
-MAX_HOT_KEYS = 200
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold, and has not too many rows.
+    """Whether the values of ``table`` are within the session's broadcast threshold.
 
     The optimizer takes a saved table's size from its files, and assumes a huge one if it cannot
-    tell. Files can be very well compressed, so unless they are tiny the rows are counted too.
+    tell. Files can be very well compressed, so a table that passes is measured too.
     """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold and (size <= TINY_BYTES or table.count() <= MAX_BROADCAST_ROWS)
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > threshold:
+        return False
+    variable = (field.name for field in table.schema if isinstance(field.dataType, VARIABLE_WIDTH))
+    lengths = "".join(f" + coalesce(octet_length(cast(`{name}` AS string)), 0)" for name in variable)
+    ((size,),) = table.coalesce(1).selectExpr(f"sum({FIELD_BYTES * len(table.columns)}L{lengths})").collect()
+    return (size or 0) <= threshold
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of all hot keys. There cannot be more than two for each shuffle partition."""
+    sizes = rows.select(_key_hash(rows, on).alias("key")).sample(HOT_SAMPLE, seed=0).groupBy("key").count()
+    half_a_task = sizes.agg(F.sum("count") / (2 * shuffle_tasks(rows))).scalar()
+    hot = sizes.where(F.col("count") >= F.greatest(half_a_task, F.lit(HOT_ROWS * HOT_SAMPLE)))
+    return [each.key for each in hot.collect()]
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: list[int] | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    A small lookup is broadcast. Otherwise the key columns of ``rows`` are scanned once for hot
-    keys. Their rows are salted with the task that reads them, and their lookup rows are repeated
-    for every salt. The result does not depend on which keys are found.
+    A small lookup is broadcast. Otherwise the key columns of ``rows`` are scanned once for
+    ``hot_keys``, unless ``hot`` has them. Their rows are salted with the task that reads them, and
+    their lookup rows are repeated for every salt. The result does not depend on which keys are found.
 
     Adaptive execution alone would miss some: it measures compressed bytes, and copies of one row
     compress very well.
@@ -43,22 +57,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    sizes = rows.select(key.alias("key")).sample(HOT_SAMPLE, seed=0).groupBy("key").count()
-    hot = sizes.where(F.col("count") >= HOT_ROWS * HOT_SAMPLE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(lookup.hint("merge"), list(on), how)
 
-    salts = F.when(key.isin([each.key for each in hot]), _shuffle_tasks(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salts = F.when(_key_hash(rows, on).isin(hot), shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("__lookup_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("__lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*on, "__lookup_salt"], how).drop("__lookup_salt")
+
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def range_bucket(rows: DataFrame, name: str, buckets: int) -> Column:
+    """Which of at least ``buckets`` ascending ranges a number is in. They hold about equally many of ``rows``."""
+    steps = [2**power for power in reversed(range(max(buckets - 1, 1).bit_length()))]
+    count, value = 2 * steps[0], f"cast(`{name}` AS double)"
+    shares = ", ".join(f"{n / count}d" for n in range(1, count))
+    ((cuts,),) = rows.selectExpr(f"percentile_approx({value}, array({shares}), {100 * count})").collect()
+    bounds = ", ".join(f"{cut}d" for cut in cuts or [0] * count)
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda at, step: F.when(F.expr(value) > F.expr(f"array({bounds})")[at + step - 1], at + step).otherwise(at),
+    )
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
@@ -94,7 +124,7 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataF
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_start", starts)
-        .repartition(_shuffle_tasks(rows))
+        .repartition(shuffle_tasks(rows))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(times, "_start", "_copy")
     )

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsync.functions.costs import Range, Tolerance, line_cost, money_total
+from martsync.functions.costs import Range, Tolerance, line_cost, money, money_total
 from martsync.functions.keys import FINGERPRINT, fingerprint
 from martsync.functions.times import month_of
 from martsync.operators.components import connected_components
@@ -76,7 +76,7 @@ def unlisted_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(
             F.sum("row_count").alias("row_count"),
-            money_total(F.col("revenue")).alias("revenue"),
+            money_total(money("revenue")).alias("revenue"),
             F.max("last_sold_at").alias("last_sold_at"),
         )
         .withColumn("loose_id", _loosely("account_id"))

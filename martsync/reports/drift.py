@@ -9,14 +9,13 @@ from martsync.functions.costs import money, money_total
 from martsync.functions.keys import FINGERPRINT
 from martsync.functions.times import month_of
 from martsync.operators.compare import (
+    IN_SOURCE,
     KEYS_ONLY,
     SAME,
     SOURCE_ONLY,
     TARGET_ONLY,
     compare_keys,
     content_balances,
-    in_source,
-    in_target,
     outcome_is,
     side_counts,
     stack,
@@ -30,7 +29,10 @@ from martsync.workspace import materialize
 
 
 def control_totals(lines: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows, revenue and cost of both sides per account and month, and whether they agree."""
+    """Rows, revenue and cost of both sides per account and month, and whether they agree.
+
+    A total that is too large to hold is null, and its row does not count as balanced.
+    """
 
     def amounts(rows: DataFrame) -> DataFrame:
         return conform(rows, ["account_id"]).where(F.col("sold_at").isNotNull()).select(
@@ -41,16 +43,16 @@ def control_totals(lines: DataFrame, target: DataFrame) -> DataFrame:
         )
 
     totals = [
-        money_total(on_side(F.col(name))).alias(f"{side}_{name}")
+        money_total(F.col(name), on_side).alias(f"{side}_{name}")
         for name in ("revenue", "cost")
-        for side, on_side in (("source", in_source), ("target", in_target))
+        for side, on_side in (("source", F.col(IN_SOURCE)), ("target", ~F.col(IN_SOURCE)))
     ]
     balanced = " AND ".join(f"source_{name} = target_{name}" for name in ("rows", "revenue", "cost"))
     return (
         stack(amounts(lines), amounts(target))
         .groupBy("account_id", "sale_month")
         .agg(*side_counts(), *totals)
-        .withColumn("balanced", F.expr(balanced))
+        .withColumn("balanced", F.expr(f"({balanced}) IS TRUE"))
     )
 
 
@@ -130,7 +132,7 @@ def reissues(lines: DataFrame, target: DataFrame) -> DataFrame:
     numbered = materialize(
         stack(conform(lines, [*DOCUMENT, "doc_number"]).select(*DOCUMENT, "doc_number"), target)
         .groupBy(*DOCUMENT, "doc_number")
-        .agg(*side_counts(), money_total(in_target(money("price_total"))).alias("stale_revenue")),
+        .agg(*side_counts(), money_total(money("price_total"), ~F.col(IN_SOURCE)).alias("stale_revenue")),
         "numbered",
     )
     one_sided = materialize(

@@ -156,13 +156,13 @@ def margin_changes(source: DataFrame, target: DataFrame) -> DataFrame:
     margin = F.col("margin")
     return (
         _with_outcomes(source, target, CHANGED)
-        .withColumn("margin", money("price_total") - money("cost_total"))
+        .withColumn("margin", F.try_subtract(money("price_total"), money("cost_total")))
         .groupBy("account_id", month_of("sold_at").alias("sale_month"))
         .agg(
-            money_total(in_target(margin)).alias("margin_before"),
-            money_total(in_source(margin)).alias("margin_after"),
+            money_total(margin, ~F.col(IN_SOURCE)).alias("margin_before"),
+            money_total(margin, F.col(IN_SOURCE)).alias("margin_after"),
         )
-        .withColumn("margin_change", F.expr("margin_after - margin_before").cast(MONEY))
+        .withColumn("margin_change", F.try_subtract("margin_after", "margin_before").cast(MONEY))
     )
 
 

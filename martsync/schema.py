@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ UNSIGNED_ID = T.DecimalType(20, 0)
 FLAG = T.ShortType()
 MEASURE = T.DoubleType()
 AMOUNT = T.DecimalType(18, 4)
+TOTAL = T.DecimalType(38, 4)
 
 
 def struct(**types: T.DataType) -> T.StructType:
@@ -20,6 +21,11 @@ def struct(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+def with_unsigned_ids(layout: T.StructType) -> T.StructType:
+    """The same columns, with ids that cover the whole unsigned 64-bit range."""
+    return struct(**{field.name: UNSIGNED_ID if field.dataType == ID else field.dataType for field in layout})
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a target table holds, how its rows are identified and how they are laid out.
@@ -54,6 +60,15 @@ class TableSpec:
         """The columns of a stored row: the content and the load time."""
         return T.StructType([*self.content, T.StructField(self.stamp_column, TIME)])
 
+    @property
+    def ids(self) -> list[str]:
+        return self.columns_of(ID) + self.columns_of(UNSIGNED_ID)
+
+    @property
+    def key_ids(self) -> list[str]:
+        """The fields of the key that are ids."""
+        return [name for name in self.key if name in self.ids]
+
     def columns_of(self, data_type: T.DataType) -> list[str]:
         """Names of the content columns of one type."""
         return [field.name for field in self.content if field.dataType == data_type]
@@ -84,6 +99,7 @@ SALES = TableSpec(
     time_column="sold_at",
     sort_order=("sold_at", "doc_number", "line_id"),
 )
+UNSIGNED_SALES = replace(SALES, content=with_unsigned_ids(SALES.content))
 
 KEY = list(SALES.key)
 DOCUMENT = ["account_id", "document_id"]

@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 PARQUET, CSV = "parquet", "csv"
 
+# Spark's error conditions for a write that failed although its rows could be computed.
+WRITE_FAILURES = ("PATH_ALREADY_EXISTS", "TASK_WRITE_FAILED", "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE")
+
 # RFC 4180 with a header. Null is an empty field and the empty text is "", so that no text in the
 # data can be mistaken for a null marker.
 _CSV_DIALECT = {
@@ -107,12 +110,15 @@ class Staged:
 
 
 def stage(rows: DataFrame, stem: str, file_format: str = PARQUET) -> Staged:
-    """Write ``<stem>.<file_format>``. If writing Parquet fails, ``<stem>.csv`` is written instead."""
+    """Write ``<stem>.<file_format>``. If writing Parquet fails, ``<stem>.csv`` is written instead.
+
+    Any other failure, such as a source that cannot be read or a cancelled job, is raised at once.
+    """
     path = f"{stem}.{file_format}"
     try:
         return Staged(path, write_dataset(rows, path))
     except (PySparkException, Py4JJavaError) as error:
-        if file_format == CSV:
+        if file_format == CSV or not any(f"[{condition}]" in str(error) for condition in WRITE_FAILURES):
             raise
         logger.warning("Could not write %s; writing CSV instead: %s", path, error)
         return stage(rows, stem, CSV)

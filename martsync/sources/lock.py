@@ -60,8 +60,7 @@ class WriterLock:
             if seen != last_seen:
                 last_seen, last_change = seen, now
             elif now - last_change > self._timing.abandon_after:
-                logger.warning("Taking over the abandoned lock %s", self._view)
-                self._sql("DROP VIEW IF EXISTS {view}")
+                self._drop_abandoned(seen)
                 last_seen = None
                 continue
             if now - started > self._timing.wait:
@@ -81,6 +80,13 @@ class WriterLock:
         if not self._is_held():
             raise LockLostError(f"Another run has taken over {self._view}")
 
+    def _drop_abandoned(self, seen: dict[str, str]) -> None:
+        """Contenders take turns at this too, or a slow one could drop the lock that a fast one has just made."""
+        with WriterLock(self._spark, f"{self._view}_takeover", self._timing):
+            if seen and self._state() == seen:
+                logger.warning("Taking over the abandoned lock %s", self._view)
+                self._sql("DROP VIEW IF EXISTS {view}")
+
     def _is_held(self) -> bool:
         return self._state().get(_HOLDER) == self._holder
 
@@ -108,6 +114,8 @@ class WriterLock:
     def _beat(self) -> None:
         while not self._released.wait(self._timing.abandon_after / 10):
             try:
+                if not self._is_held():
+                    return
                 self._sql(f"ALTER VIEW {{view}} SET TBLPROPERTIES ('{_HEARTBEAT}' = '{time.time()}')")
             except Exception:
                 logger.exception("Could not renew %s; trying again shortly", self._view)

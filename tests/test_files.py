@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from martsync.schema import KEY_FILE, SOURCE_LINES, TEXT, struct
-from martsync.sources.files import read_dataset, read_datasets, write_dataset
+from martsync.sources.files import read_dataset, read_datasets, stage, write_dataset
 from martsync.sources.snapshot import take_snapshot
 from martsync.workspace import SHARED_FOLDER_SETTING, WorkFolder, materialize, shared_folder
 from tests.support import bag, frame, line, source_of, values
@@ -85,3 +85,9 @@ def test_a_cluster_names_its_shared_folder_and_never_gets_a_local_one():
     assert shared_folder(SimpleNamespace(conf=settings, sparkContext=cluster)) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_a_source_that_cannot_be_read_is_not_tried_again_as_csv(spark, tmp_path, caplog):
+    with pytest.raises(Exception, match="source is down"):
+        stage(spark.range(3).selectExpr("if(id = 2, raise_error('source is down'), id) AS id"), str(tmp_path / "rows"))
+    assert "CSV" not in caplog.text and not (tmp_path / "rows.csv").exists()

@@ -86,3 +86,29 @@ def test_a_refresh_and_an_upsert_started_together_run_in_one_order_or_the_other(
     refresh_last = [(1, 95), (2, 90)]
     upsert_last = [*refresh_last, (3, 90)]
     assert values(syncs.overlapping_sync_runs(spark, data_dir), "line_id", "cost_total") in (refresh_last, upsert_last)
+
+
+def test_two_waiters_take_an_abandoned_lock_in_turn(spark, table_name):
+    class Slow(WriterLock):
+        """Hesitates before it drops anything, for long enough that the other could have taken over."""
+
+        def _sql(self, statement):
+            time.sleep(0.5 * statement.startswith("DROP"))
+            return super()._sql(statement)
+
+    def hold(kind):
+        with kind(spark, table_name, LockTiming(wait=30, abandon_after=2, poll=0.02)) as lock:
+            time.sleep(1)
+            lock.confirm()
+
+    silent = WriterLock(spark, table_name, LockTiming(abandon_after=3600)).__enter__()
+    together(spark, lambda: hold(Slow), lambda: hold(WriterLock))
+    silent.__exit__()
+
+
+def test_an_ousted_holder_does_not_keep_its_successor_alive(spark, table_name):
+    with WriterLock(spark, table_name, IMPATIENT):
+        spark.sql(f"DROP VIEW {table_name}")
+        with WriterLock(spark, table_name, LockTiming(abandon_after=3600)):
+            with WriterLock(spark, table_name, LockTiming(wait=10, abandon_after=1, poll=0.02)) as third:
+                third.confirm()
