@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsync.functions.costs import COST_COLUMNS, Range, Tolerance, largest_gap, measure_sum
+from martsync.functions.costs import COST_COLUMNS, Range, Tolerance, is_infinite, largest_gap, measure_sum
 from martsync.functions.keys import FINGERPRINT, fingerprint
 from martsync.schema import SALES, TableSpec
 
@@ -58,6 +58,11 @@ class ChangeRule:
             for extreme in ("min", "max")
         ]
 
+    def has_infinity(self) -> Column:
+        """Whether any watched column of a row is infinite."""
+        checks = (is_infinite(name) for parts in self.watched.values() for name in parts)
+        return reduce(operator.or_, checks, F.lit(False))
+
     def violated(self) -> Column:
         checks = (self.tolerance.exceeded_by_any(*value_ranges(name)) for name in self.watched)
         return reduce(operator.or_, checks, F.lit(False))

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsync.functions.keys import line_key
-from martsync.operators.conform import Conformer, conform
+from martsync.operators.conform import conform
+from martsync.operators.key_filter import near_keys, stored_key
 from martsync.operators.skew import lookup_join
 from martsync.schema import SALES, TableSpec
 
-# Up to this many keys are also sent to the source as IN filters, so that it can use its indexes.
-PUSHED_KEYS = 100
-
 
 def keys_of(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """The key of every row as the target stores it, with null as ``''`` or 0. Repeats are kept."""
@@ -23,8 +21,7 @@ def keys_of(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
 
 def with_line_key(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Add the text form of each row's stored key, leaving the row itself as it is."""
-    conversions = Conformer(rows, spec, spec.key).conversions
-    return rows.select("*", line_key([conversions[name].value for name in spec.key]))
+    return rows.select("*", line_key(list(stored_key(rows, spec).values())))
 
 
 def key_set(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
@@ -42,18 +39,17 @@ def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> D
     return lookup_join(rows, keys.select(*spec.key), spec.key, "left_anti").to(rows.schema)
 
 
-def look_up(rows: DataFrame, requests: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """The unconverted source rows of the requested keys. A key with a null field matches nothing.
+def rows_of_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """The rows, unconverted, whose stored key is among the distinct ``keys``. Few others are read or shuffled."""
+    stored = {f"_stored_{name}": value for name, value in stored_key(rows, spec).items()}
+    candidates = near_keys(rows, keys, spec).withColumns(stored)
+    return lookup_join(candidates, keys.select(*spec.key).toDF(*stored), list(stored), "left_semi").drop(*stored)
 
-    Neither Parquet nor JDBC takes a join as a filter. For a short list, each key column's values
-    are therefore pushed to the scan too; the join alone decides the result.
-    """
+
+def look_up(rows: DataFrame, requests: DataFrame, spec: TableSpec = SALES) -> DataFrame:
+    """The unconverted source rows of the requested keys. A key with a null field matches nothing."""
     wanted = requests.select(*spec.key).dropna()
-    listed = wanted.take(PUSHED_KEYS + 1)
-    if len(listed) <= PUSHED_KEYS:
-        for name in spec.key:
-            rows = rows.where(F.col(name).isin(sorted({key[name] for key in listed})))
-    return with_keys(rows, wanted.distinct(), spec)
+    return with_keys(near_keys(rows, wanted, spec), wanted.distinct(), spec)
 
 
 def merge_key_batches(

@@ -7,11 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsync.functions.costs import Range, Tolerance, line_cost
-from martsync.functions.times import month_of
+from martsync.functions.times import month_of, time_literal, whole_seconds
+from martsync.operators.key_filter import near_keys
 from martsync.operators.keys import keys_of
-from martsync.schema import KEY
+from martsync.operators.skew import lookup_join
+from martsync.schema import KEY, SALES, TEXT, TIME, struct
+
+JOURNAL = StructType([*struct(run_time=TIME, operation=TEXT), *SALES.stored])
+INSERT, DELETE = "insert", "delete"
 
 _STEPS = (
     "array<struct<polled_at: timestamp_ntz, feed_id: bigint, month: int, "
@@ -19,15 +25,18 @@ _STEPS = (
 )
 
 
+class LateVersionsError(ValueError):
+    """Versions arrived after others that should have followed them had been applied."""
+
+
 def poll_times(feed: DataFrame) -> list[datetime]:
     """The times of the feed's polls, ascending. There are a few a day, whatever their size."""
     return sorted(poll for (poll,) in feed.select("polled_at").distinct().collect())
 
 
 def of_polls(feed: DataFrame, polls: Sequence[datetime]) -> DataFrame:
-    """The rows that ``polls`` delivered."""
-    literals = ", ".join(f"TIMESTAMP_NTZ '{poll.isoformat()}'" for poll in polls)
-    return feed.where(f"polled_at IN ({literals})" if polls else "false")
+    """The rows that some consecutive ``polls`` delivered."""
+    return feed.where(F.col("polled_at").between(time_literal(polls[0]), time_literal(polls[-1])))
 
 
 def _versions(rows: DataFrame) -> DataFrame:
@@ -40,11 +49,12 @@ def _versions(rows: DataFrame) -> DataFrame:
 def stored_keys(target: DataFrame, feed: DataFrame) -> DataFrame:
     """A summary of the stored rows of each key that the unjoined ``feed`` rows mention.
 
-    If the feed is small enough to broadcast, Spark filters the target while scanning it.
+    The target is filtered while it is scanned, so the shuffle follows the size of the feed.
     """
     cost, month = line_cost(), month_of("sold_at")
     return (
-        target.groupBy(*KEY)
+        near_keys(target, feed)
+        .groupBy(*KEY)
         .agg(
             F.count("*").alias("target_rows"),
             F.min(cost).alias("low"),
@@ -100,6 +110,18 @@ def upsert_steps(rows: DataFrame, known: DataFrame, tolerance: Tolerance = Toler
     )
 
 
+def journal_entries(rows: DataFrame, played: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows that each poll deletes and inserts, by the ``upsert_steps`` that are about to change ``target``."""
+    steps = played.select("steps", F.posexplode("steps").alias("number", "step")).select(
+        "step.feed_id", F.get("steps", F.col("number") + 1)["polled_at"].alias("replaced_at")
+    )
+    events = F.stack(F.lit(2), "polled_at", F.lit(INSERT), "replaced_at", F.lit(DELETE)).alias("run_time", "operation")
+    versions = rows.join(steps, "feed_id").withColumn(SALES.stamp_column, whole_seconds(F.col("polled_at")))
+    replaced = played.where("target_rows > 0").selectExpr(*KEY, "steps[0].polled_at AS run_time")
+    originals = lookup_join(near_keys(target, replaced), replaced, KEY).withColumn("operation", F.lit(DELETE))
+    return versions.select("*", events).dropna(subset="run_time").to(JOURNAL).unionByName(originals.to(JOURNAL))
+
+
 def first_versions(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of the first delivered version of each key that is not among the ``known`` stored keys."""
     first = F.min(F.struct("polled_at", "updated_at", "feed_id"))["feed_id"]

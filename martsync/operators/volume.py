@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 NORMAL, WARNING, CRITICAL = "NORMAL", "WARNING", "CRITICAL"
@@ -17,6 +17,22 @@ class VolumeLevels:
     warning: int = 5_000_000
     critical: int = 10_000_000
 
+    def label(self, row_count: int) -> str:
+        return CRITICAL if row_count > self.critical else WARNING if row_count > self.warning else NORMAL
+
+
+class RowCounter:
+    """Counts ``rows`` in passing, during an action that reads all of ``counted`` anyway."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows, self._observation = rows, Observation()
+        self.counted = rows.observe(self._observation, F.count("*").alias("row_count"))
+
+    def total(self) -> int:
+        """Call this after the action. If the optimizer has spared it these rows, they are counted now."""
+        observed = self._observation._jo.getRow()
+        return observed.length() and observed.getLong(0) or self._rows.count()
+
 
 def count_rows(rows: DataFrame) -> DataFrame:
     """One row with ``total_count``."""

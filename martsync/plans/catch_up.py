@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import datetime
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsync.functions.costs import Tolerance
 from martsync.functions.times import time_literal
 from martsync.operators.compare import OUTCOME, classify
 from martsync.operators.conform import stamp
-from martsync.operators.polls import of_polls, poll_times, stored_keys, upsert_steps
+from martsync.operators.polls import (
+    LateVersionsError,
+    journal_entries,
+    of_polls,
+    poll_times,
+    stored_keys,
+    upsert_steps,
+)
+from martsync.operators.skew import lookup_join
 from martsync.plans.changes import KeyChanges
 from martsync.plans.run import RunOptions, SyncReport, SyncRun, sync_run
 from martsync.schema import ID, TIME, struct
 from martsync.sources.catalog import BatchTable
 from martsync.sources.monthly_table import MonthlyTable
+from martsync.sources.quarantine import quarantine
 from martsync.sources.snapshot import Source
 
+CATCH_UP = "catch_up"
+APPLIED_VERSIONS = struct(feed_id=ID, polled_at=TIME)
 POLL_REPORT = struct(polled_at=TIME, new_keys=ID, changed_keys=ID, deleted_rows=ID, rows_after=ID)
 
 # Bounds the list that each key folds over. More polls simply take more passes.
@@ -40,13 +51,43 @@ class Progress:
         series: What the polls belong to, such as one micro-batch of a stream.
         last_poll: The ISO time of the last poll that was applied.
         passes: The number of passes so far.
-        report_folder: The report rows of the last pass.
+        folders: What the last pass wrote for each table that records the passes, by the table's name.
     """
 
     series: str = ""
     last_poll: str | None = None
     passes: int = 0
-    report_folder: str | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, target: MonthlyTable, mark: str) -> Progress:
+        stored = target.marks().get(mark, {})
+        return cls(**{each.name: stored[each.name] for each in fields(cls) if each.name in stored})
+
+    def publish(self, table: BatchTable) -> None:
+        """The records of a pass become visible only once it has been applied, at worst on restart."""
+        table.ensure()
+        if table.name in self.folders:
+            table.add_partitions({self.passes: self.folders[table.name]})
+        if max(table.partitions(), default=0) > self.passes:
+            raise ValueError(f"{table.name} records the polls of another target")
+
+
+@dataclass(frozen=True)
+class Records:
+    """The tables in which a catch-up records its polls, the versions in them, and their changes."""
+
+    reports: BatchTable
+    journal: BatchTable | None = None
+
+    @property
+    def versions(self) -> BatchTable:
+        reports = self.reports
+        return BatchTable(reports.spark, f"{reports.name}_versions", f"{reports.location}_versions", APPLIED_VERSIONS)
+
+    @property
+    def tables(self) -> list[BatchTable]:
+        return [table for table in (self.reports, self.versions, self.journal) if table is not None]
 
 
 def run_catch_up(
@@ -54,6 +95,8 @@ def run_catch_up(
     target: MonthlyTable,
     reports: BatchTable,
     *,
+    journal: BatchTable | None = None,
+    set_aside_late: bool = False,
     tolerance: Tolerance = Tolerance(),
     polls_per_pass: int = POLLS_PER_PASS,
     options: RunOptions = RunOptions(),
@@ -62,10 +105,27 @@ def run_catch_up(
 
     The outcome and the reports are those of one upsert per poll, but the target is scanned and
     rewritten once per pass.
+
+    Args:
+        journal: A table of ``JOURNAL`` columns for the rows that each poll deletes and inserts.
+        set_aside_late: Go on in spite of late versions, leaving them in the report's ``late_path``.
+
+    Raises:
+        LateVersionsError: Before anything changes, if the feed has versions of the last applied
+            poll, or of an earlier one, that no run has seen. They cannot be applied in their turn.
     """
-    with sync_run("catch_up", target, options) as run:
-        applier = PollApplier(run, "catch_up", reports=reports, tolerance=tolerance)
-        missed = run.staging.save(applier.unapplied(feed.lines).distinct(), "missed")
+    records = Records(reports, journal)
+    with sync_run(CATCH_UP, target, options) as run:
+        applier = PollApplier(run, CATCH_UP, records=records, tolerance=tolerance)
+        passed = feed.lines.where(~applier.is_unapplied())
+        unseen = lookup_join(passed, records.versions.read().select("feed_id"), ["feed_id"], "left_anti")
+        run.count(late_rows=quarantine(unseen.distinct(), run.report.late_path))
+        if run.report.late_rows and not set_aside_late:
+            raise LateVersionsError(
+                f"{run.report.late_rows} versions came after their poll, or a later one, had been applied. "
+                f"They are in {run.report.late_path}; use set_aside_late to go on without them."
+            )
+        missed = run.staging.save(feed.lines.where(applier.is_unapplied()).distinct(), "missed")
         applier.apply(replace(feed, lines=missed), polls_per_pass)
     return run.report
 
@@ -78,36 +138,33 @@ class PollApplier:
         run: SyncRun,
         mark: str,
         series: str = "",
-        reports: BatchTable | None = None,
+        records: Records | None = None,
         tolerance: Tolerance = Tolerance(),
     ) -> None:
         self._run = run
         self._mark = mark
-        self._reports = reports
+        self._records = records
         self._tolerance = tolerance
-        self._progress = Progress(**run.target.marks().get(mark, {}))
+        self._progress = Progress.of(run.target, mark)
         if self._progress.series != series:
             self._progress = replace(self._progress, series=series, last_poll=None)
-        if reports is not None:
-            reports.ensure()
-        self._publish_report()
+        self._publish_records()
 
-    def unapplied(self, lines: DataFrame) -> DataFrame:
+    def is_unapplied(self) -> Column:
         if self._progress.last_poll is None:
-            return lines
-        last_poll = datetime.fromisoformat(self._progress.last_poll)
-        return lines.where(F.col("polled_at") > time_literal(last_poll))
+            return F.lit(True)
+        return F.col("polled_at") > time_literal(datetime.fromisoformat(self._progress.last_poll))
 
     def apply(self, feed: Source, polls_per_pass: int = POLLS_PER_PASS) -> None:
         """Apply the polls of ``feed``, which holds each ``feed_id`` once, in ascending order."""
-        lines = self.unapplied(feed.lines)
+        lines = feed.lines.where(self.is_unapplied())
         rows = self._run.extract(replace(feed, lines=lines), "left")
         for polls in batched(poll_times(lines), polls_per_pass):
-            known = stored_keys(self._run.target.read(), of_polls(lines, polls))
-            self._apply_pass(of_polls(rows, polls), known, polls)
+            self._apply_pass(of_polls(lines, polls), of_polls(rows, polls), polls)
 
-    def _apply_pass(self, rows: DataFrame, known: DataFrame, polls: Sequence[datetime]) -> None:
+    def _apply_pass(self, lines: DataFrame, rows: DataFrame, polls: Sequence[datetime]) -> None:
         run, target, number = self._run, self._run.target, self._progress.passes + 1
+        known = stored_keys(target.read(), lines)
         final = F.element_at("steps", -1)
         keys = upsert_steps(rows, known, self._tolerance).withColumns(
             {
@@ -121,17 +178,20 @@ class PollApplier:
         changes = KeyChanges(keys, f"{run.report.keys_path}/pass={number}", target.spec)
         run.await_checks()
 
-        report_folder = None
-        if self._reports is not None:
-            report_folder = self._reports.write_folder(self._report(changes, polls), number)
-        progress = Progress(self._progress.series, polls[-1].isoformat(), number, report_folder)
+        recorded = {}
+        if records := self._records:
+            recorded = {records.reports: self._report(changes, polls), records.versions: lines}
+            if records.journal is not None:
+                recorded[records.journal] = journal_entries(rows, changes.keys, target.read())
+        folders = {table.name: table.write_folder(entries, number) for table, entries in recorded.items()}
+        progress = Progress(self._progress.series, polls[-1].isoformat(), number, folders)
 
         final_rows = rows.join(changes.keys.select("feed_id"), "feed_id", "left_semi")
         inserts = stamp(final_rows, F.col("polled_at"))
         changes.apply(target, inserts, marks={self._mark: asdict(progress)})
         run.count(**changes.counters)
         self._progress = progress
-        self._publish_report()
+        self._publish_records()
 
     def _report(self, changes: KeyChanges, polls: Sequence[datetime]) -> DataFrame:
         """One row per poll of a pass, also for polls that changed nothing."""
@@ -155,7 +215,6 @@ class PollApplier:
             lines.append(dict(zip(POLL_REPORT.names, (poll, new, changed, deleted, size))))
         return totals.sparkSession.createDataFrame(pa.Table.from_pylist(lines), POLL_REPORT).coalesce(1)
 
-    def _publish_report(self) -> None:
-        """Report rows become visible only once their pass has been applied, at worst on restart."""
-        if self._reports is not None and self._progress.report_folder:
-            self._reports.add_partitions({self._progress.passes: self._progress.report_folder})
+    def _publish_records(self) -> None:
+        for table in self._records.tables if self._records else ():
+            self._progress.publish(table)

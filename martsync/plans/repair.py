@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsync.functions.times import month_of
-from martsync.operators.compare import KEYS_ONLY, SAME, compare_contents, compare_keys, outcome_is
+from martsync.operators.compare import KEYS_ONLY, SAME, SOURCE_ONLY, compare_contents, compare_keys, outcome_is
 from martsync.operators.conform import stamp
 from martsync.operators.copies import surplus_copies, trim_copies
 from martsync.operators.enrich import JoinType, settled_accounts
-from martsync.operators.keys import key_set
+from martsync.operators.key_filter import near_keys
+from martsync.operators.keys import key_set, rows_of_keys
 from martsync.operators.months import months_of
 from martsync.operators.skew import fits_broadcast, lookup_join
 from martsync.plans.changes import KeyChanges, month_spans
-from martsync.plans.run import RunOptions, SyncReport, sync_run
+from martsync.plans.run import RunOptions, SyncReport, SyncRun, sync_run
 from martsync.schema import ACCOUNT_DETAILS
 from martsync.sources.files import no_rows
 from martsync.sources.snapshot import Source
@@ -28,7 +30,8 @@ def delete_keys(target: Target, requests: DataFrame, *, options: RunOptions = Ru
     """Remove every stored row of the requested keys. Repeated and unknown keys are harmless."""
     with sync_run("delete_keys", target, options) as run:
         nothing = no_rows(target.spark, target.spec.stored)
-        changes = KeyChanges(_requested_keys(nothing, target, requests), run.report.keys_path, target.spec)
+        keys = run.staging.save(key_set(requests, target.spec), "requests")
+        changes = KeyChanges(_compare_requested(nothing, target, keys), run.report.keys_path, target.spec)
         if changes:
             changes.apply(target, nothing)
         run.count(**changes.counters)
@@ -44,18 +47,47 @@ def repair_keys(
     join: JoinType = "left",
     options: RunOptions = RunOptions(),
 ) -> SyncReport:
-    """Replace the stored rows of the requested keys with whatever the source has for them now."""
+    """Replace the stored rows of the requested keys with whatever the source has for them now.
+
+    Only the rows of these keys are extracted, so the report and the quarantine cover only them.
+    """
     with sync_run("repair_keys", target, options) as run:
-        rows = run.extract(source, join)
-        run.apply(_requested_keys(rows, target, requests), rows, load_time)
+        keys, rows = _extract_requested(run, source, requests, join)
+        run.apply(keys, rows, load_time)
     return run.report
 
 
-def _requested_keys(source_rows: DataFrame, target: Target, requests: DataFrame) -> DataFrame:
-    """Spark moves the join below the comparison if the list is small enough to broadcast."""
+def load_keys(
+    source: Source,
+    target: Target,
+    requests: DataFrame,
+    load_time: datetime,
+    *,
+    join: JoinType = "left",
+    options: RunOptions = RunOptions(),
+) -> SyncReport:
+    """As ``repair_keys``, but only for the requested keys that the target lacks. No stored row changes."""
+    with sync_run("load_keys", target, options) as run:
+        keys, rows = _extract_requested(run, source, requests, join)
+        run.apply(keys.where(outcome_is(SOURCE_ONLY)), rows, load_time)
+    return run.report
+
+
+def _extract_requested(
+    run: SyncRun, source: Source, requests: DataFrame, join: JoinType
+) -> tuple[DataFrame, DataFrame]:
+    """The comparison of the requested keys, and their storable source rows."""
+    keys = run.staging.save(key_set(requests, run.target.spec), "requests")
+    requested = replace(source, lines=rows_of_keys(source.lines, keys, run.target.spec), count_lines=None)
+    rows = run.extract(requested, join, stage=True)
+    return _compare_requested(rows, run.target, keys), rows
+
+
+def _compare_requested(source_rows: DataFrame, target: Target, keys: DataFrame) -> DataFrame:
     spec = target.spec
-    keys = compare_keys(source_rows, target.read(), *month_spans(spec), rule=KEYS_ONLY, spec=spec)
-    return keys.join(key_set(requests, spec), list(spec.key), "left_semi")
+    stored = near_keys(target.read(), keys, spec)
+    compared = compare_keys(source_rows, stored, *month_spans(spec), rule=KEYS_ONLY, spec=spec)
+    return compared.join(keys, list(spec.key), "left_semi")
 
 
 def repair_months(
@@ -135,3 +167,14 @@ def compact_months(
         chosen = months_of(target.read(), target.spec) if months is None else months
         target.write(target.read(chosen), replacing=chosen)
     return run.report
+
+
+def widen_ids(target: Target, *, options: RunOptions = RunOptions()) -> SyncReport:
+    """Rewrite a table of signed ids for a ``target`` whose spec has unsigned ones. No value changes.
+
+    The new table is swapped in, so a failure leaves the old one live. A wide table is left alone.
+    """
+    with sync_run("widen_ids", target, options) as run:
+        if not target.has_declared_ids():
+            target.replace_all(target.read())
+    return run.report

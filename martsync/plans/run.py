@@ -17,10 +17,11 @@ from martsync.concurrency import ActionPool
 from martsync.filesystem import FileSystem
 from martsync.operators.conform import Conformer, stamp
 from martsync.operators.enrich import JoinType
-from martsync.operators.volume import CRITICAL, VolumeLevels, volume_profile
+from martsync.operators.volume import CRITICAL, RowCounter, VolumeLevels
 from martsync.plans.changes import KeyChanges
+from martsync.sources.files import PARQUET, format_of
 from martsync.sources.quarantine import quarantine
-from martsync.sources.snapshot import Source, take_snapshot
+from martsync.sources.snapshot import Snapshot, Source, take_snapshot
 from martsync.sources.target import Target
 from martsync.workspace import WorkFolder
 
@@ -64,6 +65,8 @@ class SyncReport:
     new_keys: int | None = None
     changed_keys: int | None = None
     removed_keys: int | None = None
+    skipped_keys: int | None = None
+    late_rows: int | None = None
     deleted_rows: int = 0
     inserted_rows: int = 0
     refused: bool = False
@@ -82,6 +85,16 @@ class SyncReport:
         """The manifest of the keys that the run worked on, with one folder per ``outcome``."""
         return f"{self.folder}/keys.parquet"
 
+    @property
+    def late_path(self) -> str:
+        """The ``late_rows`` of a catch-up: versions that came after their poll, or a later one, was applied."""
+        return f"{self.folder}/late.parquet"
+
+    @property
+    def skipped_path(self) -> str:
+        """The ``skipped_keys`` of a revert: those that it left alone because they were written again."""
+        return f"{self.folder}/skipped.parquet"
+
 
 class SyncRun:
     """The steps of one run. Get one from ``sync_run``."""
@@ -99,32 +112,43 @@ class SyncRun:
         """The source's storable rows, in the target's types.
 
         With ``stage``, and for any live source, the joined rows and their keys are written once
-        and all later steps read that snapshot. The source is counted and its rejects are
-        quarantined in the background; call ``await_checks`` before changing the target.
+        and all later steps read that snapshot. The rejects are quarantined in the background, and
+        the rows are counted on the way; call ``await_checks`` before changing the target.
         """
-        spec = self.target.spec
-        self._check(self._measure, source)
+        spec, lines = self.target.spec, RowCounter(source.lines)
+        counted, count_lines = replace(source, lines=lines.counted), lines.total
+        self._checks.append(self.background.submit(lambda: {"existing_rows": self.target.count()}))
         if stage or source.live:
-            snapshot = take_snapshot(source, join, self.staging)
-            self._check(lambda: {"extracted_rows": snapshot.save_keys(spec).rows.count()})
-            rows = snapshot.rows
+            snapshot = take_snapshot(counted, join, self.staging)
+            self._checks.append(self.background.submit(self._save_keys, snapshot))
+            rows = validated = snapshot.rows
+            if format_of(snapshot.path) != PARQUET:
+                # The counter has seen only the write that failed.
+                count_lines = source.lines.count
         else:
-            rows = source.joined(join)
-            self._check(lambda: {"extracted_rows": rows.count()})
+            rows, validated = source.joined(join), counted.joined(join)
         conformer = Conformer(rows, spec)
-        rejects = (conformer.rejected(rows), self.report.rejects_path, self.options.strict)
-        self._check(lambda: {"rejected_rows": quarantine(*rejects)})
+        count_lines = source.count_lines or count_lines
+        self._checks.append(self.background.submit(self._validate, validated, conformer, count_lines))
         return conformer.accepted(rows)
 
-    def _check(self, action: Callable[..., dict[str, Any]], *arguments: Any) -> None:
-        """Start an action that returns fields of the report."""
-        self._checks.append(self.background.submit(action, *arguments))
+    def _save_keys(self, snapshot: Snapshot) -> dict[str, Any]:
+        snapshot.save_keys(self.target.spec)
+        return {}
 
-    def _measure(self, source: Source) -> dict[str, Any]:
-        row_count, level = volume_profile(source.lines, self.options.volume_levels).first()
+    def _validate(self, rows: DataFrame, conformer: Conformer, count_lines: Callable[[], int]) -> dict[str, Any]:
+        extracted = RowCounter(rows)
+        rejected = quarantine(conformer.rejected(extracted.counted), self.report.rejects_path, self.options.strict)
+        row_count = count_lines()
+        level = self.options.volume_levels.label(row_count)
         if level == CRITICAL:
             logger.warning("The source has grown to %d rows", row_count)
-        return {"source_rows": row_count, "volume_level": level, "existing_rows": self.target.count()}
+        return {
+            "source_rows": row_count,
+            "volume_level": level,
+            "extracted_rows": extracted.total(),
+            "rejected_rows": rejected,
+        }
 
     def await_checks(self) -> None:
         """Wait until the rejects are set aside and the counts are in the report; fail if that did."""

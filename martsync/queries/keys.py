@@ -19,7 +19,7 @@ from martsync.operators.compare import (
 from martsync.operators.enrich import enrich
 from martsync.operators.keys import key_set, keys_of, look_up, merge_key_batches, with_keys, with_line_key
 from martsync.queries import definitions as sql
-from martsync.queries.dataset import Dataset
+from martsync.queries.dataset import Dataset, Trial
 from martsync.schema import KEY, SALES
 from martsync.workspace import materialize
 
@@ -110,8 +110,9 @@ SELECT_ROWS_BY_KEYS_SQL = f"SELECT {sql.CONTENT} FROM {sql.among(sql.loadable(),
 
 
 def scan_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The only columns of the target that the cost comparison reads."""
-    return Dataset(spark, data_dir)["mart_lines"].select(*KEY, *COST_COLUMNS)
+    """The only columns of the stored target that the cost comparison reads."""
+    with Trial(spark, data_dir) as trial:
+        return trial.target.pinned().select(*KEY, *COST_COLUMNS)
 
 
 SCAN_TARGET_COLUMNS_SQL = f"SELECT {sql.KEY}, unit_cost, cost_total FROM mart_lines"

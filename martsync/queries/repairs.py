@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsync.operators.conform import accepted_rows, stamp
-from martsync.operators.keys import key_set, with_keys
-from martsync.plans.repair import delete_keys, refresh_accounts, remove_copies, repair_keys, repair_months
+from martsync.plans.repair import delete_keys, load_keys, refresh_accounts, remove_copies, repair_keys, repair_months
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import LOAD_TIME, Trial
 from martsync.reports.layout import file_layout, month_layout
@@ -132,7 +131,7 @@ def load_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the source rows of a given key set into a target that has to be created first."""
     with Trial(spark, data_dir) as trial:
         target = trial.missing_target()
-        target.write(stamp(with_keys(trial.loadable(), key_set(trial["key_requests"])), LOAD_TIME))
+        load_keys(trial.source, target, trial["key_requests"], LOAD_TIME)
         return target.pinned()
 
 

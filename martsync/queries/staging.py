@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from martsync.concurrency import together
 from martsync.filesystem import FileSystem
+from martsync.functions.times import time_literal
 from martsync.operators.conform import rejected_rows
 from martsync.operators.keys import with_line_key
-from martsync.operators.polls import of_polls, poll_times
+from martsync.operators.polls import poll_times
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import Dataset
 from martsync.schema import ACCOUNTS, SALES, SOURCE_LINES
@@ -100,10 +101,11 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Dataset(spark, data_dir)["line_feed"]
     polls, folder = poll_times(feed), WorkFolder(spark, "extracts")
     name = F.translate(F.col("polled_at").cast("string"), " :", "T")
+    odd_turn = F.col("polled_at").isin([time_literal(poll) for poll in polls[0::2]])
     as_parquet, as_csv = together(
         spark,
-        lambda: write_datasets(of_polls(feed, polls[0::2]), name, folder / PARQUET, PARQUET),
-        lambda: write_datasets(of_polls(feed, polls[1::2]), name, folder / CSV, CSV),
+        lambda: write_datasets(feed.where(odd_turn), name, folder / PARQUET, PARQUET),
+        lambda: write_datasets(feed.where(~odd_turn), name, folder / CSV, CSV),
     )
     return read_datasets(spark, as_parquet + as_csv, feed.schema)
 

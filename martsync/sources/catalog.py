@@ -7,14 +7,16 @@ deleted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martsync.concurrency import together
 from martsync.filesystem import FileSystem
 from martsync.workspace import WorkFolder, scan_folders
 
@@ -135,10 +137,21 @@ class CatalogTable:
             rows.to(self.schema).write.parquet(folder.path)
         return folder.path
 
+    def folders(self) -> dict[int | None, str]:
+        """The folder of each partition, or under ``None`` that of a table without partitions."""
+        partitions = self.partitions() if self.partition_column else [None]
+        return dict(zip(partitions, together(self.spark, *(partial(self.folder_of, each) for each in partitions))))
+
     def pinned(self) -> DataFrame:
         """The rows in the folders that the table points at now, read without the catalog."""
-        folders = sorted({unquote(path).rpartition("/")[0] for path in self.read().inputFiles()})
-        return scan_folders(self.spark, self.schema, *folders)
+        return scan_folders(self.spark, self.schema, *self.folders().values())
+
+    def superseded_folders(self) -> list[str]:
+        """The numbered folders that the table has moved past. One that is still being written is not among them."""
+        in_use = {folder.rpartition("/")[2] for folder in self.folders().values()}
+        newest = max((_folder_number(name) or 0 for name in in_use), default=0)
+        older = (name for name in self.files.names(self.location) if _folder_number(name) in range(newest))
+        return [f"{self.location}/{name}" for name in older if name not in in_use]
 
 
 class WholeTable(CatalogTable):
@@ -156,8 +169,7 @@ class WholeTable(CatalogTable):
 
     def version(self) -> int | None:
         """The ``version`` that the current contents were stored with; ``None`` at first."""
-        prefix, _, rest = self.folder_of().rpartition("/")[2].partition("-")
-        return int(rest.partition("-")[0]) if prefix == DATA_PREFIX else None
+        return _folder_number(self.folder_of().rpartition("/")[2])
 
 
 class BatchTable(CatalogTable):
@@ -181,3 +193,8 @@ class BatchTable(CatalogTable):
     def batches(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, inclusive."""
         return self.read().where(F.col(self.BATCH).between(first, last)).drop(self.BATCH)
+
+
+def _folder_number(name: str) -> int | None:
+    match = re.fullmatch(rf"{DATA_PREFIX}-(\d+)-\w+", name)
+    return int(match[1]) if match else None

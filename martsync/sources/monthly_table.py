@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import math
@@ -13,11 +14,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsync.concurrency import together
-from martsync.operators.keys import without_keys
+from martsync.operators.key_filter import BloomFilter
 from martsync.operators.months import gather_months, with_month
-from martsync.operators.skew import fits_broadcast
+from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join
 from martsync.schema import SALES, TableSpec
 from martsync.sources.catalog import DATA_PREFIX, CatalogTable
 from martsync.sources.files import no_rows
@@ -88,6 +90,14 @@ class MonthlyTable(Target):
         """The stored rows, read from their current folders without the catalog."""
         return with_month(self.live.pinned(), self.spec)
 
+    def layout(self) -> StructType:
+        return self.live.read().schema
+
+    def month_versions(self) -> dict[int, str]:
+        """For each month a digest of its file names, which changes whenever its rows do."""
+        names = {month: "/".join(self.live.files.names(folder)) for month, folder in self.live.folders().items()}
+        return {month: hashlib.sha256(files.encode()).hexdigest()[:16] for month, files in names.items()}
+
     def marks(self) -> dict[str, Any]:
         """The progress marks that jobs have stored together with their rows."""
         return json.loads(self.live.properties().get(_MARKS, "{}"))
@@ -105,6 +115,7 @@ class MonthlyTable(Target):
         No file of any other month is rewritten.
         """
         with self.writing() as lock:
+            self.require_declared_ids()
             with self.live.new_folder() as folder:
                 written = self._write_months(rows, folder.path, gathered)
                 lock.confirm()
@@ -117,6 +128,7 @@ class MonthlyTable(Target):
                 dropped=sorted((stored & emptied) - written),
                 marks={**self.marks(), **marks} if marks else {},
             )
+            lock.confirm()
             self.live.set_property(_PENDING, json.dumps(asdict(publication)))
             self._publish(publication)
             if not (publication.added or publication.replaced):
@@ -127,20 +139,26 @@ class MonthlyTable(Target):
     ) -> None:
         """Rewrite ``months`` without the rows of ``keys``. Other months just gain their ``rows``.
 
-        The staying rows need no shuffle of their own: broadcast keys leave them in their files'
-        tasks, and a join that has to shuffle is done month by month, so that it does not mix them.
+        Broadcast keys leave all staying rows in their files' tasks. With more keys than that, a Bloom
+        filter per month does the same for nearly all of them, and only the rest meet the keys in a shuffle.
         """
-
-        def staying(group: Sequence[int]) -> DataFrame:
-            nearby = keys.where(f"target_first_month <= {group[-1]} AND target_last_month >= {group[0]}")
-            return without_keys(self.read(group), nearby, self.spec)
-
-        joins = 1 if fits_broadcast(keys.select(*self.spec.key)) else MAX_MONTH_JOINS
-        groups = batched(sorted(months), math.ceil(len(months) / joins) or 1)
-        parts = together(self.spark, *(partial(staying, group) for group in groups))
-        rewritten = reduce(DataFrame.unionByName, parts, gather_months(rows.to(self.spec.stored), self.spec))
+        spec = self.spec
+        if not months or fits_broadcast(keys.select(*spec.key)):
+            parts = [self.read(months).join(F.broadcast(keys), list(spec.key), "left_anti")]
+        else:
+            staying = partial(self._staying, keys, hot_keys(self.read(months), spec.key))
+            groups = batched(sorted(months), math.ceil(len(months) / MAX_MONTH_JOINS))
+            parts = together(self.spark, *(partial(staying, group) for group in groups))
+        rewritten = reduce(DataFrame.unionByName, parts, gather_months(rows.to(spec.stored), spec))
         self.write(rewritten, months, gathered=True, marks=marks)
 
+    def _staying(self, keys: DataFrame, hot: list[int], months: Sequence[int]) -> DataFrame:
+        nearby = keys.where(f"target_first_month <= {months[-1]} AND target_last_month >= {months[0]}")
+        stored, leaving = self.read(months), nearby.select(*self.spec.key)
+        bloom = BloomFilter(leaving, self.spec)
+        cleared = lookup_join(bloom.maybe_listed(stored), leaving, self.spec.key, "left_anti", hot)
+        return bloom.surely_unlisted(stored).unionByName(cleared)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Fill a staging table and swap it in, keeping the old table as a backup meanwhile."""
         folder = WorkFolder(self.spark, DATA_PREFIX, self.live.location)
@@ -151,6 +169,7 @@ class MonthlyTable(Target):
                 lock.confirm()
                 self.staging.add_partitions(self._month_folders(folder.path, written))
                 self.staging.set_property(_MARKS, json.dumps(self.marks()))
+                lock.confirm()
                 self.live.rename_to(self.backup)
                 self.staging.rename_to(self.live)
             except LockLostError:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -26,11 +27,13 @@ class Source:
         accounts: The account directory; ``None`` if ``lines`` already has every target column.
         live: Whether the tables can change while a job runs, as in an operational database. A
             live source is always staged, so that every step of a run sees the same rows.
+        count_lines: Asks the source for the size of its fact table, if it can tell without sending it.
     """
 
     lines: DataFrame
     accounts: DataFrame | None = None
     live: bool = False
+    count_lines: Callable[[], int] | None = None
 
     def joined(self, join: JoinType) -> DataFrame:
         return self.lines if self.accounts is None else enrich(self.lines, self.accounts, join)

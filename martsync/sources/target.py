@@ -8,6 +8,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martsync.schema import TableSpec
 from martsync.sources.lock import LockTiming, WriterLock
@@ -52,6 +53,19 @@ class Target(ABC):
     def count(self) -> int:
         return self.read().count()
 
+    def has_declared_ids(self) -> bool:
+        """Whether the stored ids have the range, signed or unsigned, that ``spec`` declares."""
+        layout = self.layout()
+        return all(layout[name].dataType == self.spec.content[name].dataType for name in self.spec.ids)
+
+    def require_declared_ids(self) -> None:
+        if not self.has_declared_ids():
+            raise ValueError(f"The ids of {self.name} have another range; widen them, or declare the stored range")
+
+    @abstractmethod
+    def layout(self) -> StructType:
+        """The columns of the existing table, in the types that they are stored in."""
+
     @abstractmethod
     def _prepare(self) -> None:
         """Create or recover the table. Runs whenever the lock has just been taken."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that follow an inbox of feed polls or CSV extracts.
 
-No job uses a watermark, so no row is ever dropped for being late. Every write is keyed by the
-micro-batch id, so a batch that Spark replays after a stop changes nothing.
+No job uses a watermark, and none drops a row silently; see ``state.VersionLog``. Every write is keyed
+by the micro-batch id, so a batch that Spark replays after a stop changes nothing.
 """

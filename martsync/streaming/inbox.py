@@ -12,20 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martsync.filesystem import FileSystem
-from martsync.sources.catalog import BatchTable, WholeTable
+from martsync.sources.catalog import BatchTable, CatalogTable, WholeTable
 from martsync.sources.files import PARQUET, READ_OPTIONS, write_dataset
 from martsync.workspace import WorkFolder
 
 # Spark's file source ignores files that are a week older than the newest one unless told not to.
 ANY_FILE_AGE = "36500d"
 
+_OWNER = "martsync.query"
+
+
+class ForeignTableError(ValueError):
+    """A stream's tables were filled under another checkpoint, whose batch numbers mean something else."""
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder of Parquet or CSV files with a declared schema.
 
-    A feed's polls are to be delivered in order, and each poll whole. One delivery may hold
-    several polls.
+    A feed's polls should be delivered in order, and each poll whole; ``VersionLog`` says what
+    happens if they are not. One delivery may hold several polls.
     """
 
     spark: SparkSession
@@ -62,34 +68,73 @@ class Stream:
         folder: Shared storage for the checkpoint and those tables.
         trigger: Arguments for ``DataStreamWriter.trigger``. By default the job processes what has
             landed and stops; ``{"processingTime": "1 minute"}`` keeps it running.
+        set_aside_late: Put versions that come too late to be applied in their turn into the table
+            ``<name>_late``, and go on. By default they stop the job.
     """
 
     inbox: Inbox
     name: str
     folder: str
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
+    set_aside_late: bool = False
+    _tables: dict[str, CatalogTable] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
         return self.inbox.spark
 
     def batch_table(self, role: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.spark, f"{self.name}_{role}", f"{self.folder}/{role}", schema)
+        return self._table(BatchTable, role, schema)
 
     def whole_table(self, role: str, schema: StructType) -> WholeTable:
-        return WholeTable(self.spark, f"{self.name}_{role}", f"{self.folder}/{role}", schema)
+        return self._table(WholeTable, role, schema)
 
     def batch_token(self, batch_id: int) -> str:
         """Names the micro-batch being handled. Unlike its id, this is not reused under a new checkpoint."""
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        return f"{query_id or self.folder}#{batch_id}"
+        return f"{self._query_id()}#{batch_id}"
 
     def start(self, handle_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start or resume the query. It fails, before it writes, if its tables belong to another checkpoint."""
+
+        def handle_own_batch(batch: DataFrame, batch_id: int) -> None:
+            self._claim_tables(batch_id)
+            handle_batch(batch, batch_id)
+
         return (
             self.inbox.read_stream()
             .writeStream.queryName(self.name)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**self.trigger)
-            .foreachBatch(handle_batch)
+            .foreachBatch(handle_own_batch)
             .start()
         )
+
+    def _table[Table: (BatchTable, WholeTable)](self, kind: type[Table], role: str, schema: StructType) -> Table:
+        self._tables[role] = table = kind(self.spark, f"{self.name}_{role}", f"{self.folder}/{role}", schema)
+        return table
+
+    def _query_id(self) -> str:
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.folder
+
+    def _claim_tables(self, batch_id: int) -> None:
+        owners = {table: table.properties().get(_OWNER) for table in list(self._tables.values()) if table.exists()}
+        unclaimed = [table for table, owner in owners.items() if owner != self._query_id()]
+        for table in unclaimed:
+            if owners[table] or batch_id == 0 and not table.read().isEmpty():
+                raise ForeignTableError(
+                    f"{table.name} was filled under another checkpoint than {self.folder}/checkpoint. "
+                    "Resume from that one, or give the stream a new name."
+                )
+        for table in unclaimed:
+            table.set_property(_OWNER, self._query_id())
+
+
+def superseded_state(spark: SparkSession, name: str, folder: str) -> list[str]:
+    """The folders of a stream's tables that neither the stream nor a replay of its last batch needs."""
+    found = []
+    for role in FileSystem(spark, folder).names(folder):
+        if spark.catalog.tableExists(table := f"{name}_{role}"):
+            rows = spark.table(table)
+            kind = BatchTable if BatchTable.BATCH in rows.columns else WholeTable
+            found += kind(spark, table, f"{folder}/{role}", rows.drop(BatchTable.BATCH).schema).superseded_folders()
+    return found

@@ -14,24 +14,24 @@ from martsync.concurrency import together
 from martsync.functions.costs import Tolerance, line_cost
 from martsync.functions.times import month_of
 from martsync.operators.conform import conform
-from martsync.operators.skew import with_previous
-from martsync.schema import AMOUNT, ID, KEY, KEY_LIST, MEASURE, TEXT, TIME, struct
+from martsync.operators.key_filter import near_keys
+from martsync.operators.skew import lookup_join, range_bucket, shuffle_tasks, with_previous
+from martsync.schema import AMOUNT, ID, KEY, KEY_LIST, MEASURE, TEXT, TIME, TOTAL, struct
 from martsync.sources.catalog import BatchTable, WholeTable
 from martsync.streaming.inbox import Stream
 from martsync.streaming.state import KeyedState, VersionLog, add_to_totals
 from martsync.workspace import WorkFolder
 
-_TOTAL = T.DecimalType(38, 4)
 POLL_COUNTERS = struct(
     polled_at=TIME, delivered_rows=ID, versions=ID, new_keys=ID, outdated_versions=ID, backdated_versions=ID
 )
 COST_ALERTS = T.StructType(
     [*struct(feed_id=ID, polled_at=TIME), *KEY_LIST, *struct(old_cost=MEASURE, new_cost=MEASURE)]
 )
-DAILY_TOTALS = struct(account_id=TEXT, sale_date=T.DateType(), line_count=ID, revenue=_TOTAL, cost=_TOTAL)
+DAILY_TOTALS = struct(account_id=TEXT, sale_date=T.DateType(), line_count=ID, revenue=TOTAL, cost=TOTAL)
 
-# A hot key's versions are sorted in stretches of 2 ** 16 consecutive feed ids.
-FEED_ID_BUCKET_BITS = 16
+# A hot key's versions are sorted in stretches, so many for each task that they spread evenly.
+STRETCHES_PER_TASK = 4
 
 
 def counters_table(stream: Stream) -> WholeTable:
@@ -63,32 +63,39 @@ def start_poll_counters(stream: Stream, stored_keys: DataFrame) -> StreamingQuer
     """
     counters = counters_table(stream)
     counters.ensure()
-    log = VersionLog(stream, ["sold_at", "updated_at"])
-    seen = KeyedState(
-        _state_table(stream, polled_at=TIME, updated_at=TIME),
-        lambda rows: rows.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in ("polled_at", "updated_at"))),
-    )
+    log = VersionLog(stream, ["sold_at", "updated_at"], whole_polls=False)
+    seen = KeyedState(_state_table(stream, polled_at=TIME, updated_at=TIME), _latest_updates)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = conform(log.admit(batch, batch_id), KEY)
-        delivered = batch.groupBy("polled_at").agg(F.count("*").alias("delivered_rows"))
-        counts = _count_versions(versions, seen.before(batch_id, versions), stored_keys)
-        changes = counts.unionByName(delivered, allowMissingColumns=True).fillna(0)
-        together(
-            stream.spark,
-            partial(add_to_totals, counters, batch_id, changes, ["polled_at"], "delivered_rows"),
-            partial(seen.update, batch_id, versions),
-        )
+        with log.admit(batch, batch_id) as fresh, WorkFolder(stream.spark, "sightings", stream.folder) as staging:
+            versions = conform(fresh, KEY)
+            sightings = staging.save(_sightings(versions, seen.before(batch_id, versions), stored_keys), "keys")
+            delivered = batch.groupBy("polled_at").agg(F.count("*").alias("delivered_rows"))
+            changes = _count_versions(versions, sightings).unionByName(delivered, allowMissingColumns=True).fillna(0)
+            together(
+                stream.spark,
+                partial(add_to_totals, counters, batch_id, changes, ["polled_at"], "delivered_rows"),
+                partial(seen.update, batch_id, versions),
+            )
 
     return stream.start(count_batch)
 
 
-def _count_versions(versions: DataFrame, seen: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The window runs over one row per key and poll, not over the versions."""
+def _latest_updates(rows: DataFrame) -> DataFrame:
+    """Each key's latest update in its last poll, of which more may come, and in all polls before that."""
+    latest = [F.max(name).alias(name) for name in ("polled_at", "updated_at")]
+    is_last = F.col("polled_at") == F.max("polled_at").over(Window.partitionBy(*KEY))
+    polls = rows.groupBy(*KEY, "polled_at").agg(latest[1]).withColumn("is_last", is_last)
+    return polls.groupBy(*KEY, "is_last").agg(*latest).drop("is_last")
+
+
+def _sightings(versions: DataFrame, seen: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Per key and poll, the latest update before it and, if the key is new, its first version."""
     history = Window.partitionBy(*KEY).orderBy("polled_at")
     earlier_polls = history.rowsBetween(Window.unboundedPreceding, -1)
-    stored = stored_keys.select(*KEY).distinct().join(versions.select(*KEY).distinct(), KEY, "left_semi")
-    sightings = (
+    nearby = near_keys(stored_keys.select(*KEY), versions)
+    stored = nearby.distinct().join(versions.select(*KEY).distinct(), KEY, "left_semi")
+    return (
         versions.unionByName(seen, allowMissingColumns=True)
         .unionByName(stored, allowMissingColumns=True)
         .groupBy(*KEY, "polled_at")
@@ -104,8 +111,11 @@ def _count_versions(versions: DataFrame, seen: DataFrame, stored_keys: DataFrame
             F.when((F.row_number().over(history) == 1) & ~F.col("known"), F.col("first_feed_id")).alias("debut_id"),
         )
     )
+
+
+def _count_versions(versions: DataFrame, sightings: DataFrame) -> DataFrame:
     return (
-        versions.join(sightings, [*KEY, "polled_at"])
+        lookup_join(versions, sightings, [*KEY, "polled_at"])
         .groupBy("polled_at")
         .agg(
             F.count("*").alias("versions"),
@@ -128,26 +138,31 @@ def start_cost_alerts(stream: Stream, tolerance: Tolerance = Tolerance()) -> Str
     )
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = conform(log.admit(batch, batch_id), KEY).withColumn("new_cost", line_cost())
-        remembered = last_costs.before(batch_id, versions).withColumn("remembered", F.lit(True))
-        sequence = with_previous(
-            versions.unionByName(remembered, allowMissingColumns=True),
-            "old_cost",
-            F.col("new_cost"),
-            key=KEY,
-            order=["polled_at", "feed_id"],
-            bucket=F.struct("polled_at", F.shiftright("feed_id", FEED_ID_BUCKET_BITS)),
-        )
-        moved = F.isnull("remembered") & tolerance.exceeded(F.col("new_cost"), F.col("old_cost"))
-        together(
-            stream.spark,
-            partial(alerts.add, batch_id, sequence.where(moved)),
-            partial(last_costs.update, batch_id, versions),
-        )
+        with log.admit(batch, batch_id) as fresh:
+            versions = conform(fresh, KEY).withColumn("new_cost", line_cost())
+            together(
+                stream.spark,
+                partial(alerts.add, batch_id, cost_moves(versions, last_costs.before(batch_id, versions), tolerance)),
+                partial(last_costs.update, batch_id, versions),
+            )
 
     return stream.start(check_batch)
 
 
+def cost_moves(versions: DataFrame, remembered: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The ``versions`` whose ``new_cost`` differs from the ``old_cost`` of the one delivered before."""
+    stretch = range_bucket(versions, "feed_id", STRETCHES_PER_TASK * shuffle_tasks(versions))
+    sequence = with_previous(
+        versions.unionByName(remembered.withColumn("remembered", F.lit(True)), allowMissingColumns=True),
+        "old_cost",
+        F.col("new_cost"),
+        key=KEY,
+        order=["polled_at", "feed_id"],
+        bucket=F.struct("polled_at", stretch),
+    )
+    return sequence.where(F.isnull("remembered") & tolerance.exceeded(F.col("new_cost"), F.col("old_cost")))
+
+
 def start_daily_totals(stream: Stream) -> StreamingQuery:
     """Keep each account's lines, revenue and cost per day current in ``totals_table``.
 

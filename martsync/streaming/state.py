@@ -9,38 +9,81 @@ A batch reads only what earlier batches wrote, so replaying it gives the same re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martsync.schema import FEED, KEY
+from martsync.operators.conform import conform
+from martsync.operators.key_filter import near_keys
+from martsync.operators.polls import LateVersionsError
+from martsync.operators.skew import lookup_join
+from martsync.schema import FEED, KEY, SALES
 from martsync.sources.catalog import BatchTable, WholeTable
 from martsync.streaming.inbox import Stream
+from martsync.workspace import WorkFolder
+
+logger = logging.getLogger(__name__)
 
 COMPACT_EVERY = 16
+LOGGED = ["feed_id", "polled_at", *KEY]
+
+
+def late_table(stream: Stream) -> BatchTable:
+    """The versions that a stream with ``set_aside_late`` did not apply."""
+    return stream.batch_table("late", FEED)
 
 
 class VersionLog:
-    """Every version that the feed has delivered, once, in the batch that first brought it."""
+    """The id, poll and key of every version that the feed has delivered, so that each counts once.
 
-    def __init__(self, stream: Stream, columns: Sequence[str] = FEED.names) -> None:
-        kept = [field for field in FEED if field.name in {"feed_id", "polled_at", *KEY, *columns}]
-        self._table = stream.batch_table("versions", StructType(kept))
-        self._table.ensure()
+    Keys are independent of each other. So a poll that comes late or in parts is simply applied,
+    except for the keys of which an earlier batch had a version from a later poll or, if
+    ``whole_polls`` matter to the job, from the same one. Such versions are late: they fail the
+    batch before it changes anything, or go to ``late_table`` if the stream says so.
+    """
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log the versions of ``batch`` that no earlier batch had, and return them."""
-        fresh = batch.select(*self._table.schema.names).distinct()
-        if batch_id > 0:
-            # A redelivery repeats its poll's time, so Parquet statistics skip all older polls.
-            earliest = batch.agg(F.min("polled_at").cast("string")).first()[0]
-            known = self._table.batches(0, batch_id - 1).where(
-                F.col("polled_at") >= F.lit(earliest).cast("timestamp_ntz")
+    def __init__(self, stream: Stream, columns: Sequence[str] = FEED.names, whole_polls: bool = True) -> None:
+        self._stream = stream
+        self._columns = [name for name in FEED.names if name in {*LOGGED, *columns}]
+        self._is_late = f"polled_at {'<=' if whole_polls else '<'} last_poll"
+        self._table = stream.batch_table("versions", StructType([FEED[name] for name in LOGGED]))
+        self._table.ensure()
+        self._late = late_table(stream)
+        self._late.ensure()
+
+    @contextmanager
+    def admit(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Log the versions of ``batch`` that no earlier batch had, and yield those that are not late."""
+        # A redelivery repeats its poll's time, so Parquet statistics skip all older polls.
+        earliest = F.lit(batch.agg(F.min("polled_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        known = self._table.batches(0, batch_id - 1).where(F.col("polled_at") >= earliest)
+        overlaps = batch_id > 0 and not known.isEmpty()
+        with WorkFolder(self._stream.spark, "admitted", self._stream.folder) as staging:
+            fresh = batch.select(self._columns).distinct()
+            fresh = admitted = staging.save(fresh.join(known, "feed_id", "left_anti") if overlaps else fresh, "fresh")
+            if overlaps:
+                last_polls = conform(known, KEY).groupBy(*KEY).agg(F.max("polled_at").alias("last_poll"))
+                overtaken = lookup_join(conform(fresh, KEY), last_polls, KEY).where(self._is_late)
+                late = staging.save(overtaken.select("feed_id"), "late")
+                self._set_aside(batch, batch_id, late)
+                admitted = fresh.join(late, "feed_id", "left_anti")
+            self._table.add(batch_id, fresh)
+            yield admitted
+
+    def _set_aside(self, batch: DataFrame, batch_id: int, late: DataFrame) -> None:
+        count = late.count()
+        if count and not self._stream.set_aside_late:
+            raise LateVersionsError(
+                f"{count} versions came after their key's versions of the same or a later poll had been applied. "
+                f"Resume with set_aside_late to go on and keep them in {self._late.name}."
             )
-            fresh = fresh.join(known, "feed_id", "left_anti")
-        return self._table.add(batch_id, fresh)
+        if count:
+            logger.warning("Setting %d late versions aside in %s", count, self._late.name)
+            self._late.add(batch_id, batch.distinct().join(late, "feed_id", "left_semi"))
 
 
 class KeyedState:
@@ -57,22 +100,30 @@ class KeyedState:
         compact_every: int = COMPACT_EVERY,
     ) -> None:
         table.ensure()
+        table.require_external()
         self._table = table
         self._merge = merge
         self._compact_every = compact_every
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The unmerged state rows, from earlier batches, of the keys in ``keys``."""
-        return self._earlier(batch_id).join(keys.select(*KEY).distinct(), KEY, "left_semi")
+        return near_keys(self._earlier(batch_id), keys).join(keys.select(*KEY).distinct(), KEY, "left_semi")
 
     def update(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the batch's piece, and let go of the pieces that not even a replay of it would read."""
+        piece = self._merge(rows)
         if batch_id % self._compact_every == 0:
-            rows = rows.to(self._table.schema).unionByName(self._earlier(batch_id))
-        self._table.add(batch_id, self._merge(rows))
+            # In order of the ids, so that a batch's id ranges skip most of it.
+            piece = self._merge(piece.unionByName(self._earlier(batch_id))).orderBy(*SALES.key_ids)
+        self._table.add(batch_id, piece)
+        self._table.drop_partitions([each for each in self._table.partitions() if each < self._base(batch_id)])
 
     def _earlier(self, batch_id: int) -> DataFrame:
-        previous = batch_id - 1
-        return self._table.batches(previous - previous % self._compact_every, previous)
+        return self._table.batches(self._base(batch_id), batch_id - 1)
+
+    def _base(self, batch_id: int) -> int:
+        """The last batch before this one that merged all pieces."""
+        return (batch_id - 1) // self._compact_every * self._compact_every
 
 
 def add_to_totals(

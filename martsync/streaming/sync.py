@@ -34,9 +34,8 @@ def start_upserts(
     versions = VersionLog(stream)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with sync_run("stream_upsert", target, options) as run:
-            directory = run.background.submit(run.staging.save, accounts, "accounts")
-            feed = Source(versions.admit(batch, batch_id), directory.result())
+        with versions.admit(batch, batch_id) as fresh, sync_run("stream_upsert", target, options) as run:
+            feed = Source(fresh, run.staging.save(accounts, "accounts"))
             PollApplier(run, stream.name, stream.batch_token(batch_id), tolerance=tolerance).apply(feed)
 
     return stream.start(apply_batch)
@@ -47,13 +46,13 @@ def start_appends(
 ) -> StreamingQuery:
     """Insert the first delivered version of each key that the target lacks.
 
-    The target is the only state: after a replay or a redelivery the keys are no longer missing.
+    A replay changes nothing, because the keys are no longer missing.
     """
+    versions = VersionLog(stream)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with sync_run("stream_append", target, options) as run:
-            directory = run.background.submit(run.staging.save, accounts, "accounts")
-            feed = Source(run.staging.save(batch.distinct(), f"batch-{batch_id}"), directory.result())
+        with versions.admit(batch, batch_id) as fresh, sync_run("stream_append", target, options) as run:
+            feed = Source(fresh, run.staging.save(accounts, "accounts"))
             new_rows = first_versions(run.extract(feed, "inner"), stored_keys(target.read(), feed.lines))
             run.await_checks()
             target.write(stamp(new_rows, F.col("polled_at")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -52,7 +55,7 @@ def stored(line_id: int = 1, **fields) -> dict:
 
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
-    decimals = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
+    decimals = {each.name for each in schema if isinstance(each.dataType, DecimalType)}
     typed = [
         {**row, **{name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}} for row in rows
     ]
@@ -111,6 +114,38 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Executions:
+    """The physical plans that ran, and the number of rows that they shuffled."""
+
+    each_plan: list[str] = field(default_factory=list)
+    shuffled_rows: int = 0
+
+    @property
+    def plans(self) -> str:
+        return "\n".join(self.each_plan)
+
+
+@contextmanager
+def executions(spark: SparkSession) -> Iterator[Executions]:
+    """What Spark runs inside the block, writes and streams included. It is filled in on exit."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def newest_id() -> int:
+        spark.range(0).collect()
+        events.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, found = newest_id(), Executions()
+    yield found
+    for number in range(first, newest_id()):
+        if (execution := store.execution(number)).isDefined():
+            found.each_plan.append(execution.get().physicalPlanDescription())
+            shuffles = set(re.findall(r"shuffle records written,(\d+)", execution.get().metrics().mkString()))
+            metrics = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(number).mkString(";")))
+            found.shuffled_rows += sum(int(metrics.get(each, "0").replace(",", "")) for each in shuffles)
+
+
 class Stopped(Exception):
     """Stands for a run that dies at a chosen point."""
 

@@ -190,7 +190,8 @@ def test_a_refresh_is_recorded_only_once_it_has_succeeded(spark, target, control
     ("rows", "arguments", "mode"),
     [
         ([], {}, "incremental"),
-        ([], {"run_time": NOW}, "full"),
+        ([], {"run_time": NOW}, "incremental"),
+        ([], {"run_time": NOW, "first_refresh": True}, "full"),
         ([scope("*", "2025-04-30")], {"force_full": True}, "full"),
         ([scope("*", "2025-04-30")], {"run_time": EARLIER_LOAD}, "full"),
         ([scope("*", "2025-04-30", force_full=True)], {}, "full"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -14,17 +15,21 @@ from martsync.functions.times import time_literal
 from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
 from martsync.operators.keys import key_set, look_up, without_keys
-from martsync.operators.skew import lookup_join, repeat_rows, with_previous
+from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join, repeat_rows, with_previous
 from martsync.plans.incremental import run_upsert
-from martsync.plans.repair import remove_copies
+from martsync.plans.refresh import run_full_refresh
+from martsync.plans.repair import remove_copies, repair_keys
 from martsync.queries import audits, estimates, keys, previews
 from martsync.queries.catalogue import QUERIES
 from martsync.queries.dataset import Dataset
-from martsync.schema import ID, KEY_LIST, SALES, struct
+from martsync.schema import ACCOUNTS, FEED, ID, KEY_LIST, SALES, struct
 from martsync.sources import monthly_table
+from martsync.sources.monthly_table import MonthlyTable
 from martsync.sources.snapshot import Source
+from martsync.streaming import monitors, sync
+from martsync.streaming.inbox import Inbox, Stream
 from martsync.workspace import materialize
-from tests.support import NOW, executed_plan, frame, line, stored, values
+from tests.support import ACCOUNT, NOW, executed_plan, executions, frame, line, stored, values
 
 ROWS = 60_000
 REPORTS = [
@@ -69,12 +74,12 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, samples, name):
-    plan = QUERIES[name](spark, str(samples / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|ExistingRDD", plan)
+    with executions(spark) as earlier:
+        plan = QUERIES[name](spark, str(samples / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|ExistingRDD", plan + earlier.plans)
 
 
-def test_a_key_comparison_is_one_shuffle_of_narrow_columns(spark, samples, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_a_key_comparison_is_one_shuffle_of_narrow_columns(spark, samples):
     plan = executed_plan(keys.reconcile_keys(spark, str(samples / "sf0.001")))
     (target_columns,) = re.findall(r"mart_lines.*ReadSchema: struct<(.*)>", plan)
     assert sorted(re.findall(r"(\w+):", target_columns)) == sorted([*SALES.key, "unit_cost", "cost_total"])
@@ -92,11 +97,78 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, samples):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_a_short_key_list_reaches_the_scan(spark, samples, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    lines = Dataset(spark, str(samples / "sf0.001"))["source_lines"]
-    wanted = frame(spark, [row.asDict() for row in lines.dropna().take(3)], KEY_LIST)
-    assert re.search(r"PushedFilters: .*In\(line_id", executed_plan(look_up(lines, wanted)))
+@pytest.mark.usefixtures("large_data")
+@pytest.mark.parametrize("count", [10, 10_000])
+def test_keyed_work_costs_what_the_list_costs(spark, target, count):
+    lines = materialize(with_hot_key(spark, document_id="id", line_id="1"), "lines")
+    requests = materialize(lines.where(f"document_id % {ROWS // count} = 0").select(*SALES.key), "requests")
+    target.write(lines)
+
+    with executions(spark) as lookup:
+        assert look_up(lines, requests).count() == count
+    with executions(spark) as repair:
+        report = repair_keys(Source(lines), target, requests, NOW)
+
+    assert (report.extracted_rows, report.deleted_rows, target.count()) == (count, count, ROWS)
+    for work in (lookup, repair):
+        assert re.search(r"lines.parquet\]\nPushedFilters: .*LessThanOrEqual\(document_id", work.plans)
+    assert lookup.shuffled_rows < 4 * count + 2_000 and repair.shuffled_rows < 20 * count + 3_000
+
+
+@pytest.mark.usefixtures("large_data")
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, target):
+    target.write(with_hot_key(spark))
+    span = dict.fromkeys(["target_first_month", "target_last_month"], F.lit(202501))
+    keys = frame(spark, [line(1), line(2)], KEY_LIST).withColumns(span)
+    with executions(spark) as work:
+        target.replace_keys(keys, [202501], frame(spark, []))
+    assert target.count() == ROWS - 2
+    assert work.shuffled_rows < ROWS / 50
+
+
+@pytest.mark.usefixtures("large_data")
+@pytest.mark.parametrize("job", ["upserts", "appends", "counters"])
+def test_a_micro_batch_shuffles_no_more_when_the_target_grows_tenfold(spark, tmp_path, table_name, job):
+    accounts, shuffled = frame(spark, [ACCOUNT], ACCOUNTS), []
+    poll = frame(spark, [line(n, feed_id=n, polled_at=NOW, cost_total=95) for n in range(1_000)], FEED)
+    for size in (ROWS // 10, ROWS):
+        name, folder = f"{table_name}_{size}", tmp_path / str(size)
+        target = MonthlyTable(spark, name, str(folder / "target"))
+        target.write(with_hot_key(spark, line_id="id + 100").where(f"line_id < {size}"))
+        stream = Stream(Inbox(spark, str(folder / "inbox"), FEED), name, str(folder / "stream"))
+        stream.inbox.deliver(poll)
+        start = {
+            "upserts": partial(sync.start_upserts, stream, accounts, target),
+            "appends": partial(sync.start_appends, stream, accounts, target),
+            "counters": partial(monitors.start_poll_counters, stream, target.read()),
+        }[job]
+        with executions(spark) as work:
+            start().awaitTermination()
+        shuffled.append(work.shuffled_rows)
+    assert 1_000 < shuffled[1] < 1.2 * shuffled[0]
+
+
+def test_a_full_refresh_reads_its_source_twice(spark, target, samples):
+    with executions(spark) as work:
+        report = run_full_refresh(Dataset(spark, str(samples / "sf0.001")).source, target, NOW)
+    assert sum("source_lines.parquet" in plan for plan in work.each_plan) == 2
+    assert report.source_rows == Dataset(spark, str(samples / "sf0.001"))["source_lines"].count()
+
+
+def test_the_stored_target_is_read_by_column(spark, samples):
+    plan = executed_plan(keys.scan_target_columns(spark, str(samples / "sf0.001")))
+    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert sorted(re.findall(r"(\w+):", columns)) == sorted([*SALES.key, "unit_cost", "cost_total"])
+
+
+def test_long_titles_are_not_broadcast_however_well_they_compress(spark):
+    titles = materialize(spark.range(12_000).selectExpr("id", "repeat('tea ', 2500) AS title"), "titles")
+    assert not fits_broadcast(titles) and fits_broadcast(titles.select("id"))
+
+
+def test_every_key_that_fills_half_a_task_is_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    assert len(hot_keys(spark.range(4_500_000).selectExpr("id % 300 AS key"), ["key"])) == 300
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
@@ -150,6 +222,23 @@ class TestAHotKey:
         assert sorted(found.collect()) == sorted(expected.collect())
         assert largest_share(found) < 0.15
 
+    def test_is_checked_for_alerts_in_many_tasks_even_with_sparse_ids(self, spark):
+        feed = with_hot_key(spark, client_id="id").selectExpr(
+            *SALES.key, "client_id << 40 AS feed_id", "created_at AS polled_at", "double(client_id) AS new_cost"
+        )
+        alerts = monitors.cost_moves(feed, feed.limit(0))
+        assert values(alerts.selectExpr("new_cost - old_cost AS step"), "step") == [3] * (ROWS // 3 - 1)
+        assert largest_share(alerts) < 0.15
+
+    def test_is_salted_when_polls_are_counted(self, spark, tmp_path, table_name):
+        extra = {"feed_id": F.expr("client_id << 40"), "polled_at": F.col("sold_at"), "updated_at": F.col("sold_at")}
+        stream = Stream(Inbox(spark, str(tmp_path / "inbox"), FEED), table_name, str(tmp_path / "stream"))
+        stream.inbox.deliver(with_hot_key(spark, client_id="id").withColumns(extra))
+        with executions(spark) as work:
+            monitors.start_poll_counters(stream, frame(spark, [])).awaitTermination()
+        assert values(monitors.counters_table(stream).read(), "versions", "new_keys") == [(ROWS, ROWS * 2 / 3 + 1)]
+        assert re.search(r"hashpartitioning\(.*polled_at.*salt", work.plans)
+
     def test_is_repeated_in_many_tasks(self, spark):
         counts = [{"id": times, "times": times} for times in (0, 1, 100, 101, ROWS)]
         repeated = repeat_rows(frame(spark, counts, struct(id=ID, times=ID)), "times", chunk=100)

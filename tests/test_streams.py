@@ -17,7 +17,7 @@ from martsync.schema import ACCOUNTS, FEED, ID, KEY, TEXT, TEXT_EXTRACT, struct
 from martsync.sources.catalog import BatchTable
 from martsync.sources.snapshot import Source
 from martsync.streaming import ingest, monitors, sync
-from martsync.streaming.inbox import Inbox, Stream
+from martsync.streaming.inbox import Inbox, Stream, superseded_state
 from martsync.streaming.state import KeyedState
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -171,14 +171,18 @@ def test_a_batch_token_survives_a_restart_but_not_a_new_checkpoint(spark, tmp_pa
 
 def test_keyed_state_is_compacted_without_forgetting(spark, tmp_path, table_name):
     schema = struct(account_id=TEXT, document_id=ID, line_id=ID, best=ID)
-    table = BatchTable(spark, table_name, str(tmp_path), schema)
+    table = BatchTable(spark, f"{table_name}_state", str(tmp_path / "state"), schema)
     state = KeyedState(table, lambda rows: rows.groupBy(*KEY).agg(F.max("best").alias("best")), compact_every=2)
+    keys, remembered = frame(spark, [line(1), line(2)], schema), []
     for batch_id, (line_id, best) in enumerate([(1, 5), (2, 1), (1, 3), (2, 9)]):
         state.update(batch_id, frame(spark, [line(line_id, best=best)], schema))
+        remembered.append(values(state.before(batch_id, keys), "line_id", "best"))
 
-    keys = frame(spark, [line(1), line(2)], schema)
-    remembered = [values(state.before(batch_id, keys), "line_id", "best") for batch_id in range(5)]
-    assert remembered == [[], [(1, 5)], [(1, 5), (2, 1)], [(1, 5), (2, 1)], [(1, 5), (2, 1), (2, 9)]]
+    assert remembered == [[], [(1, 5)], [(1, 5), (2, 1)], [(1, 5), (2, 1)]]
+    assert values(state.before(4, keys), "line_id", "best") == [(1, 5), (2, 1), (2, 9)]
+    assert table.partitions() == [2, 3]
+    superseded = superseded_state(spark, table_name, str(tmp_path))
+    assert [Path(folder).name[:6] for folder in superseded] == ["data-0", "data-1"]
 
 
 def test_a_catch_up_continues_after_the_last_finished_pass(spark, data_dir, monkeypatch):
