@@ -3,18 +3,23 @@
 from martsync.functions.costs import Tolerance
 from martsync.operators.compare import ChangeRule
 from martsync.plans.catch_up import run_catch_up
+from martsync.plans.fetch import run_upsert_from_database
 from martsync.plans.incremental import resume_load, run_append, run_mirror, run_upsert, run_upsert_latest
 from martsync.plans.refresh import run_full_refresh, run_per_account, run_scheduled
 from martsync.plans.repair import (
     compact_months,
     delete_keys,
+    load_keys,
     refresh_accounts,
     remove_copies,
     repair_keys,
     repair_months,
+    widen_ids,
 )
+from martsync.plans.revert import revert_run
 from martsync.plans.run import RunOptions, SyncReport
-from martsync.schema import SALES, TableSpec
+from martsync.plans.summary import summary_table, update_summary
+from martsync.schema import SALES, UNSIGNED_SALES, TableSpec
 from martsync.session import build_session
 from martsync.sources.database import Database
 from martsync.sources.database_table import DatabaseTable
@@ -23,6 +28,7 @@ from martsync.sources.snapshot import Source
 
 __all__ = [
     "SALES",
+    "UNSIGNED_SALES",
     "ChangeRule",
     "Database",
     "DatabaseTable",
@@ -35,11 +41,13 @@ __all__ = [
     "build_session",
     "compact_months",
     "delete_keys",
+    "load_keys",
     "refresh_accounts",
     "remove_copies",
     "repair_keys",
     "repair_months",
     "resume_load",
+    "revert_run",
     "run_append",
     "run_catch_up",
     "run_full_refresh",
@@ -47,5 +55,9 @@ __all__ = [
     "run_per_account",
     "run_scheduled",
     "run_upsert",
+    "run_upsert_from_database",
     "run_upsert_latest",
+    "summary_table",
+    "update_summary",
+    "widen_ids",
 ]

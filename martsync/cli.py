@@ -13,12 +13,14 @@ from pathlib import Path
 from martsync.config import Config, ConfigError
 from martsync.functions.costs import Tolerance
 from martsync.operators.compare import COST_RULE, ChangeRule
-from martsync.plans import incremental, refresh, repair
+from martsync.plans import catch_up, fetch, incremental, refresh, repair, revert
 from martsync.plans.run import SyncReport
+from martsync.plans.summary import update_summary
 from martsync.queries.catalogue import QUERIES
-from martsync.schema import KEY_FILE, KEY_LIST, MEASURE, SALES
+from martsync.schema import FEED, KEY_FILE, KEY_LIST, MEASURE, SALES
 from martsync.session import build_session
 from martsync.sources.files import read_dataset, write_dataset
+from martsync.sources.snapshot import Source
 
 EXIT_REFUSED = 3
 
@@ -31,6 +33,10 @@ _OPTIONS = {
     "--tolerance": {"type": float, "default": Tolerance().absolute, "help": "the absolute tolerance"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the run's logical time (default: the load time)"},
     "--force-full": {"action": "store_true", "help": "rebuild whatever the stored state says"},
+    "--first-refresh": {"action": "store_true", "help": "rebuild if the control table has no row for the table"},
+    "--feed": {"required": True, "help": "a .parquet or .csv dataset of polls"},
+    "--set-aside-late": {"action": "store_true", "help": "go on without versions that came too late for their poll"},
+    "--poll": {"required": True, "type": datetime.fromisoformat, "help": "the time of the poll"},
     "--allow-empty": {"action": "store_true", "help": "let an empty source empty the target"},
     "--keys": {"required": True, "help": "a .parquet or .csv dataset of keys"},
     "--months": {"nargs": "+", "type": int, "metavar": "YYYYMM", "help": "default: all"},
@@ -38,19 +44,25 @@ _OPTIONS = {
 _JOBS = {
     "upsert": ("replace lines whose cost changed and insert new ones", "--watch", "--tolerance"),
     "upsert-latest": ("upsert only the latest row of each key", "--watch", "--tolerance"),
+    "upsert-fetch": ("upsert, fetching only the needed rows from the source database", "--watch", "--tolerance"),
     "append": ("insert lines with unseen keys",),
     "mirror": ("make the target equal the source, key by key", "--allow-empty"),
     "refresh": ("rebuild the target", "--run-time", "--allow-empty"),
-    "scheduled": ("rebuild the target if that is due, otherwise append", "--run-time", "--force-full"),
+    "scheduled": ("rebuild the target if that is due, else append", "--run-time", "--force-full", "--first-refresh"),
     "per-account": ("rebuild the accounts that are due and append to the rest", "--run-time", "--allow-empty"),
     "resume": ("load the missing lines of a key file", "--keys"),
+    "catch-up": ("apply missed polls as successive upserts, keeping a journal", "--feed", "--set-aside-late"),
+    "revert": ("take back one poll of a catch-up", "--poll"),
+    "load-keys": ("load the listed keys that are missing", "--keys"),
     "repair-keys": ("reload the listed keys", "--keys"),
     "delete-keys": ("delete the listed keys", "--keys"),
     "repair-months": ("reload the months that differ from the source", "--allow-empty"),
     "refresh-accounts": ("carry current account details into the stored rows",),
     "remove-copies": ("remove the copies that retried inserts left",),
     "compact": ("rewrite months as few, sorted files", "--months"),
+    "widen-ids": ("rewrite the target for unsigned_ids",),
 }
+_SWITCHES = ("allow_empty", "force_full", "first_refresh", "set_aside_late")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             job.add_argument(option, **_OPTIONS[option])
 
-    superseded = commands.add_parser("superseded", help="list the month folders that the target no longer uses")
+    superseded = commands.add_parser("superseded", help="list the folders that the target and streams no longer use")
     superseded.add_argument("config", type=Path)
 
     query = commands.add_parser(
@@ -83,7 +95,7 @@ def run_job(arguments: argparse.Namespace, config: Config) -> SyncReport:
     target = config.target()
     load_time = arguments.load_time or datetime.now(UTC)
     settings = {"options": config.run_options(arguments.strict)}
-    settings |= {name: getattr(arguments, name) for name in ("allow_empty", "force_full") if name in arguments}
+    settings |= {name: getattr(arguments, name) for name in _SWITCHES if name in arguments}
     if "run_time" in arguments:
         settings["run_time"] = arguments.run_time or load_time
     if "watch" in arguments:
@@ -95,12 +107,14 @@ def run_job(arguments: argparse.Namespace, config: Config) -> SyncReport:
             return incremental.run_upsert(config.source(), target, load_time, **settings)
         case "upsert-latest":
             return incremental.run_upsert_latest(config.source(), target, load_time, **settings)
+        case "upsert-fetch":
+            return fetch.run_upsert_from_database(*config.source_tables(), target, load_time, **settings)
         case "append":
             return incremental.run_append(config.source(), target, load_time, **settings)
         case "mirror":
             return incremental.run_mirror(config.source(), target, load_time, **settings)
         case "refresh":
-            control = config.control() if config.has_control else None
+            control = config.control() if config.has("control") else None
             return refresh.run_full_refresh(config.source(), target, load_time, control=control, **settings)
         case "scheduled":
             _, report = refresh.run_scheduled(config.source(), target, config.control(), load_time, **settings)
@@ -110,11 +124,20 @@ def run_job(arguments: argparse.Namespace, config: Config) -> SyncReport:
         case "resume":
             key_file = read_dataset(config.spark, arguments.keys, KEY_FILE)
             return incremental.resume_load(config.source(), target, key_file, load_time, **settings)
+        case "catch-up":
+            feed = Source(read_dataset(config.spark, arguments.feed, FEED), config.accounts())
+            table, records = config.monthly_table(), config.poll_records()
+            return catch_up.run_catch_up(feed, table, records.reports, journal=records.journal, **settings)
+        case "revert":
+            return revert.revert_run(config.monthly_table(), config.poll_records().journal, arguments.poll, **settings)
+        case "load-keys":
+            requests = config.dataset(arguments.keys, KEY_LIST)
+            return repair.load_keys(config.source(), target, requests, load_time, **settings)
         case "repair-keys":
-            requests = read_dataset(config.spark, arguments.keys, KEY_LIST)
+            requests = config.dataset(arguments.keys, KEY_LIST)
             return repair.repair_keys(config.source(), target, requests, load_time, **settings)
         case "delete-keys":
-            return repair.delete_keys(target, read_dataset(config.spark, arguments.keys, KEY_LIST), **settings)
+            return repair.delete_keys(target, config.dataset(arguments.keys, KEY_LIST), **settings)
         case "repair-months":
             return repair.repair_months(config.source(), target, load_time, **settings)
         case "refresh-accounts":
@@ -123,6 +146,8 @@ def run_job(arguments: argparse.Namespace, config: Config) -> SyncReport:
             return repair.remove_copies(config.source(), target, **settings)
         case "compact":
             return repair.compact_months(target, arguments.months, **settings)
+        case "widen-ids":
+            return repair.widen_ids(target, **settings)
     raise ValueError(f"Unknown job: {arguments.command}")
 
 
@@ -146,10 +171,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         config = Config(spark, arguments.config)
         if arguments.command == "superseded":
-            for folder in config.monthly_table().superseded_folders():
+            for folder in config.superseded_folders():
                 print(folder)
             return 0
         report = run_job(arguments, config)
+        if config.has("summary"):
+            update_summary(config.monthly_table(), config.summary())
     except ConfigError as error:
         parser.error(str(error))
     print(json.dumps(asdict(report)))

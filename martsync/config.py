@@ -9,16 +9,21 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from martsync.operators.polls import JOURNAL
+from martsync.plans.catch_up import POLL_REPORT, Records
 from martsync.plans.run import RunOptions
-from martsync.schema import ACCOUNTS, CONTROL, SOURCE_LINES, TEXT_EXTRACT
-from martsync.sources.catalog import WholeTable
+from martsync.plans.summary import summary_table
+from martsync.schema import ACCOUNTS, CONTROL, SALES, SOURCE_LINES, TEXT_EXTRACT, UNSIGNED_SALES, with_unsigned_ids
+from martsync.sources.catalog import BatchTable, CatalogTable, WholeTable
 from martsync.sources.database import Database
 from martsync.sources.database_table import DatabaseTable
 from martsync.sources.files import read_dataset
 from martsync.sources.monthly_table import MonthlyTable
 from martsync.sources.snapshot import Source
 from martsync.sources.target import Target
+from martsync.streaming.inbox import superseded_state
 
 
 class ConfigError(ValueError):
@@ -26,47 +31,71 @@ class ConfigError(ValueError):
 
 
 class Config:
-    """The sections ``source``, ``target``, ``control`` and ``runs``; the README shows their keys."""
+    """The README shows the sections and their keys."""
 
     def __init__(self, spark: SparkSession, path: Path) -> None:
         self.spark = spark
         self._sections: Mapping[str, Mapping[str, Any]] = tomllib.loads(path.read_text(encoding="utf-8"))
+        self.spec = UNSIGNED_SALES if self._optional("target", "unsigned_ids") else SALES
+
+    def dataset(self, path: str, layout: StructType) -> DataFrame:
+        """A dataset whose ids are read in the target's range."""
+        return read_dataset(self.spark, path, with_unsigned_ids(layout) if self.spec == UNSIGNED_SALES else layout)
+
+    def source_tables(self) -> tuple[Database, str, str]:
+        return self._database("source"), self._required("source", "lines"), self._required("source", "accounts")
 
     def source(self) -> Source:
         """Two database tables, two datasets, or one text extract that has the account details."""
         if self._optional("source", "extract"):
             return Source(read_dataset(self.spark, self._required("source", "extract"), TEXT_EXTRACT))
-        lines = self._required("source", "lines")
         if self._optional("source", "url"):
-            return self._database("source").source(lines, self._required("source", "accounts"))
-        return Source(read_dataset(self.spark, lines, SOURCE_LINES), self.accounts())
+            database, *tables = self.source_tables()
+            return database.source(*tables)
+        return Source(self.dataset(self._required("source", "lines"), SOURCE_LINES), self.accounts())
 
     def accounts(self) -> DataFrame:
         accounts = self._required("source", "accounts")
         if self._optional("source", "url"):
-            return self._database("source").read(accounts, ACCOUNTS)
+            return self._database("source").read(accounts, ACCOUNTS, validated=False)
         return read_dataset(self.spark, accounts, ACCOUNTS)
 
     def target(self) -> Target:
         if self._optional("target", "url"):
-            return DatabaseTable(self._database("target"), self._required("target", "table"))
+            return DatabaseTable(self._database("target"), self._required("target", "table"), self.spec)
         return self.monthly_table()
 
     def monthly_table(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, self._required("target", "table"), self._required("target", "location"))
+        return MonthlyTable(self.spark, *self._place("target"), self.spec)
 
     def control(self) -> WholeTable:
-        table, location = self._required("control", "table"), self._required("control", "location")
-        return WholeTable(self.spark, table, location, CONTROL)
+        return WholeTable(self.spark, *self._place("control"), CONTROL)
+
+    def summary(self) -> CatalogTable:
+        return summary_table(self.spark, *self._place("summary"))
 
-    @property
-    def has_control(self) -> bool:
-        return "control" in self._sections
+    def poll_records(self) -> Records:
+        name, location = self._place("polls")
+        journal = BatchTable(self.spark, f"{name}_journal", f"{location}_journal", JOURNAL)
+        return Records(BatchTable(self.spark, name, location, POLL_REPORT), journal)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the target, and the streams in ``[streams]``, no longer use."""
+        folders = self.monthly_table().superseded_folders()
+        for name, folder in self._sections.get("streams", {}).items():
+            folders += superseded_state(self.spark, name, folder)
+        return folders
+
+    def has(self, section: str) -> bool:
+        return section in self._sections
 
     def run_options(self, strict: bool) -> RunOptions:
         runs = self._sections.get("runs", {})
         return RunOptions(runs.get("folder"), strict, runs.get("stage_files", True))
 
+    def _place(self, section: str) -> tuple[str, str]:
+        return self._required(section, "table"), self._required(section, "location")
+
     def _database(self, section: str) -> Database:
         properties = {name: str(value) for name, value in (self._optional(section, "properties") or {}).items()}
         variable = self._optional(section, "password_variable")
@@ -74,7 +103,7 @@ class Config:
             if variable not in os.environ:
                 raise ConfigError(f"The environment variable {variable} is not set")
             properties["password"] = os.environ[variable]
-        tunable = ("connections", "batch_rows", "finite_doubles")
+        tunable = ("connections", "batch_rows", "finite_doubles", "templates")
         settings = {name: value for name, value in self._sections[section].items() if name in tunable}
         return Database(self.spark, self._required(section, "url"), properties, **settings)
 

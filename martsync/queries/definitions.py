@@ -11,7 +11,7 @@ LOADED_AT = "TIMESTAMP '2025-03-31 05:15:00'"
 MONTH = "(year(sold_at) * 100 + month(sold_at))::INT"
 LINE_KEY = "concat_ws('_', ifnull(account_id, ''), ifnull(document_id, 0), ifnull(line_id, 0))"
 NUMBER = "coalesce(nullif({0}::DOUBLE, 'NaN'::DOUBLE), 0)"
-COST = f"{NUMBER.format('unit_cost')} + {NUMBER.format('cost_total')}"
+COST = NUMBER.format(f"({NUMBER.format('unit_cost')} + {NUMBER.format('cost_total')})")
 MEASURES = ["quantity", "unit_price", "unit_cost", "price_total", "cost_total"]
 TEXTS = ["doc_number", "account_id", "account_name", "item_code", "item_title", "doc_url"]
 IDS = ["line_id", "document_id", "client_id", "employee_id"]
@@ -101,37 +101,47 @@ def text_number(column: str, sql_type: str = "DECIMAL(38,18)") -> str:
     return f"if({is_number(column)}, try_cast(trim({column}, ' ') AS {sql_type}), 0)"
 
 
-def text_fits(column: str) -> str:
+def text_fits(column: str, unsigned: bool = False) -> str:
     """Whether the text of an id or flag can be stored."""
-    number, largest = text_number(column), 255 if column in FLAGS else 2**63 - 1
+    number, largest = text_number(column), 255 if column in FLAGS else 2 ** (64 if unsigned else 63) - 1
     return f"coalesce({number} BETWEEN 0 AND {largest} AND {number} = floor({number}), false)"
 
 
-def text_whole(column: str) -> str:
-    sql_type = "SMALLINT" if column in FLAGS else "BIGINT"
-    return f"if({text_fits(column)}, try_cast({text_number(column)} AS {sql_type}), NULL) AS {column}"
+def text_whole(column: str, unsigned: bool = False) -> str:
+    sql_type = "SMALLINT" if column in FLAGS else "DECIMAL(20,0)" if unsigned else "BIGINT"
+    return f"if({text_fits(column, unsigned)}, try_cast({text_number(column)} AS {sql_type}), NULL) AS {column}"
 
 
 _TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
 _DATE = r"\d{4}-\d\d-\d\d"
 TEXT_TIME = f"""if(regexp_full_match(sold_at, '{_DATE}|{_TIME}') AND sold_at NOT LIKE '0000%',
     try_cast(sold_at[:19] AS TIMESTAMP), NULL)"""
-TEXT_STORABLE = " AND ".join([f"{TEXT_TIME} IS NOT NULL", *map(text_fits, IDS + FLAGS)])
-PARSED_TEXT = f"""(
+
+
+def text_storable(unsigned: bool = False) -> str:
+    return " AND ".join([f"{TEXT_TIME} IS NOT NULL", *(text_fits(name, unsigned) for name in IDS + FLAGS)])
+
+
+def parsed_text(unsigned: bool = False) -> str:
+    """The storable rows of the text extract, in the target's types."""
+    return f"""(
     SELECT * REPLACE (
         {TEXT_TIME} AS sold_at,
         {each("coalesce({0}, '') AS {0}", TEXTS)},
-        {", ".join(map(text_whole, IDS + FLAGS))},
+        {", ".join(text_whole(name, unsigned) for name in IDS + FLAGS)},
         {", ".join(f"{text_number(name, 'DOUBLE')} AS {name}" for name in MEASURES)})
-    FROM (FROM staged_text WHERE {TEXT_STORABLE}))"""
+    FROM (FROM staged_text WHERE {text_storable(unsigned)}))"""
+
+
+TEXT_STORABLE, PARSED_TEXT = text_storable(), parsed_text()
 
 SYNC_MODES = rf"""(
     WITH stated AS (
         SELECT *, if(json_valid(state_json), state_json, '{{}}') ->> '$.last_resync_date' AS stated
         FROM sync_control),
     parsed AS (
-        SELECT *, try_cast(CASE WHEN regexp_full_match(stated, '{_DATE}') THEN stated
-            ELSE regexp_extract(stated, '^({_TIME})(Z|[+-]\d\d(:?\d\d)*)?$', 1) END AS TIMESTAMP) AS parsed
+        SELECT *,
+            try_cast(regexp_extract(stated, '^({_TIME}|{_DATE})(Z|[+-]\d\d(:?\d\d)*)?$', 1) AS TIMESTAMP) AS parsed
         FROM stated)
     SELECT *,
         coalesce(parsed, run_ts - INTERVAL 30 DAY) AS last_resync,

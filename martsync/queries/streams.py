@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martsync.operators.polls import of_polls, poll_times
+from martsync.operators.polls import JOURNAL, of_polls, poll_times
 from martsync.plans.catch_up import POLL_REPORT, run_catch_up
+from martsync.plans.revert import revert_run
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import Trial
 from martsync.schema import ACCOUNTS, FEED, TEXT_EXTRACT
@@ -25,6 +27,7 @@ from martsync.streaming import ingest, monitors, sync
 from martsync.streaming.inbox import Inbox, Stream
 
 DELIVERIES = 2
+REVERTED_RUN = datetime(2025, 4, 1, 5, 15)
 
 
 def _play(stream: Stream, deliveries: Iterable[DataFrame], start: Callable[[Stream], StreamingQuery]) -> Stream:
@@ -127,6 +130,23 @@ FROM (SELECT polled_at, count(*) FILTER (rows_before = 0) AS new_keys,
     GROUP BY ALL)"""
 
 
+def revert_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after all polls have been applied and one of them, ``REVERTED_RUN``, has been taken back."""
+    with Trial(spark, data_dir) as trial:
+        reports, journal = trial.batch_table("reports", POLL_REPORT), trial.batch_table("journal", JOURNAL)
+        run_catch_up(Source(trial["line_feed"], trial["shop_accounts"]), trial.target, reports, journal=journal)
+        revert_run(trial.target, journal, REVERTED_RUN)
+        return trial.target.pinned()
+
+
+REVERT_SYNC_RUN_SQL = f"""{_played_polls(sql.loadable("LEFT", _VERSIONS), "(FROM mart_lines)")},
+standing AS (
+    FROM played WHERE stores
+    QUALIFY polled_at != TIMESTAMP '{REVERTED_RUN}' OR turn < max(turn) OVER (PARTITION BY {sql.KEY})),
+kept AS (FROM s WHERE feed_id IN (SELECT max_by(stored_id, turn) FROM standing GROUP BY {sql.KEY}))
+{sql.target_of(sql.without("t", "kept"), "kept", _POLL_TIME)}"""
+
+
 def stream_poll_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: its volume, redeliveries, new keys, outdated versions and back-dated sales."""
     with Trial(spark, data_dir) as trial:

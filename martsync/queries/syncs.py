@@ -1,4 +1,4 @@
-"""The sync jobs, each run on a scratch copy of the target. They return the target afterwards."""
+"""The sync jobs, each run on a scratch copy of the target. Most return the target afterwards."""
 
 from __future__ import annotations
 
@@ -12,11 +12,15 @@ from martsync.operators.compare import ChangeRule
 from martsync.operators.keys import with_keys
 from martsync.plans.incremental import resume_load, run_append, run_mirror, run_upsert, run_upsert_latest
 from martsync.plans.refresh import run_full_refresh, run_per_account, run_scheduled
+from martsync.plans.repair import widen_ids
+from martsync.plans.summary import MONTH, SUMMARY, summary_table, update_summary
 from martsync.queries import definitions as sql
 from martsync.queries.dataset import LOAD_TIME, Trial
-from martsync.schema import KEY_LIST, MEASURE, SALES, TEXT_EXTRACT
+from martsync.schema import KEY_LIST, MEASURE, SALES, TEXT_EXTRACT, UNSIGNED_SALES
 from martsync.sources.files import read_dataset, write_dataset
+from martsync.sources.monthly_table import MonthlyTable
 from martsync.sources.snapshot import Source
+from martsync.workspace import materialize
 
 RUN_INTERVAL = timedelta(hours=2)
 
@@ -85,6 +89,7 @@ winners AS (
         ORDER BY updated_at DESC NULLS LAST, {sql.each("{0} DESC", SALES.content.names)}) = 1),
 settled AS (
     SELECT {sql.KEY} FROM {sql.cost_pairs("winners")}
+    ANTI JOIN (FROM mart_lines WHERE isinf(unit_cost) OR isinf(cost_total)) USING ({sql.KEY})
     GROUP BY ALL HAVING count(*) = 1 AND NOT bool_or({sql.differs("x", "y")})),
 loaded AS {sql.without("winners", "settled")}
 {sql.target_of(sql.without("mart_lines", "loaded"), "loaded")}"""
@@ -191,3 +196,35 @@ def overlapping_sync_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: run_upsert(source, target, LOAD_TIME),
         )
         return target.pinned()
+
+
+def migrate_unsigned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the target's ids to the unsigned 64-bit range, then append a text extract that needs it."""
+    with Trial(spark, data_dir) as trial:
+        target = MonthlyTable(spark, trial.target.name, trial.target.live.location, UNSIGNED_SALES)
+        widen_ids(target)
+        run_append(Source(trial["staged_text"]), target, LOAD_TIME)
+        return target.pinned()
+
+
+MIGRATE_UNSIGNED_IDS_SQL = f"""
+WITH s AS {sql.parsed_text(unsigned=True)},
+widened AS (SELECT * REPLACE ({sql.each("{0}::DECIMAL(20,0) AS {0}", sql.IDS)}) FROM mart_lines)
+{sql.target_of("widened", sql.without("s", "widened"))}"""
+
+
+def maintain_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales per month and item, of which only the months that a cost upsert changed are redone."""
+    with Trial(spark, data_dir) as trial:
+        summary = summary_table(spark, f"{trial.name}_summary", trial.folder / "summary")
+        update_summary(trial.target, summary)
+        run_upsert(trial.source, trial.target, LOAD_TIME)
+        update_summary(trial.target, summary)
+        return materialize(summary.read().select(MONTH, *SUMMARY.names), "summary")
+
+
+MAINTAIN_SALES_SUMMARY_SQL = f"""
+SELECT sale_month, item_code, count(*) AS line_count, count(DISTINCT (account_id, document_id)) AS document_count,
+    sum({sql.amount("quantity")}) AS units, sum({sql.amount("price_total")}) AS revenue,
+    sum({sql.amount("cost_total")}) AS cost, revenue - cost AS margin
+FROM ({SYNC_UPSERT_SQL}) GROUP BY 1, 2"""

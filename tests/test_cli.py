@@ -27,6 +27,7 @@ def run(spark, tmp_path, table_name, monkeypatch, capsys):
             source_lines=lines,
             shop_accounts=[ACCOUNT],
             key_requests=[line(1)],
+            line_feed=[line(8, feed_id=1, polled_at=NOW)],
             pending_keys=[{"line_key": "a_7_1"}],
         )
         config = tmp_path / "sync.toml"
@@ -34,6 +35,8 @@ def run(spark, tmp_path, table_name, monkeypatch, capsys):
             source = {{ lines = "{data}/source_lines.parquet", accounts = "{data}/shop_accounts.parquet" }}
             target = {{ table = "{table_name}", location = "{tmp_path}/target" }}
             control = {{ table = "{table_name}_control", location = "{tmp_path}/control" }}
+            polls = {{ table = "{table_name}_polls", location = "{tmp_path}/polls" }}
+            summary = {{ table = "{table_name}_summary", location = "{tmp_path}/summary" }}
             runs = {{ folder = "{tmp_path}/runs" }}""")
         status = cli.main([command, str(config), *(option.format(data=data) for option in options)])
         return status, json.loads(capsys.readouterr().out)
@@ -51,6 +54,11 @@ def test_every_job_can_be_started(spark, run, table_name, tmp_path, capsys):
         ("upsert", edited, ["--watch", "quantity", "--tolerance", "1"], 1, 1),
         ("mirror", edited, [], 1, 1),
         ("delete-keys", [], ["--keys", "{data}/key_requests.parquet"], 1, 0),
+        ("load-keys", edited, ["--keys", "{data}/key_requests.parquet"], 0, 1),
+        ("delete-keys", [], ["--keys", "{data}/key_requests.parquet"], 1, 0),
+        ("catch-up", [], ["--feed", "{data}/line_feed.parquet"], 0, 1),
+        ("revert", [], ["--poll", NOW.isoformat()], 1, 0),
+        ("widen-ids", [], [], 0, 0),
         ("resume", edited * 2, ["--keys", "{data}/pending_keys.parquet"], 0, 2),
         ("remove-copies", edited, [], 1, 0),
         ("repair-keys", edited * 2, ["--keys", "{data}/key_requests.parquet"], 1, 2),
@@ -65,6 +73,7 @@ def test_every_job_can_be_started(spark, run, table_name, tmp_path, capsys):
         status, report = run(job, lines, *options)
         assert [job, status, report["deleted_rows"], report["inserted_rows"]] == [job, 0, *changes]
     assert values(spark.table(table_name), "line_id", "created_at") == [(4, NOW)]
+    assert values(spark.table(f"{table_name}_summary"), "sale_month", "line_count") == [(202501, 1)]
 
     cli.main(["superseded", str(tmp_path / "sync.toml")])
     superseded = {Path(urlparse(folder).path) for folder in capsys.readouterr().out.splitlines()}
@@ -72,6 +81,24 @@ def test_every_job_can_be_started(spark, run, table_name, tmp_path, capsys):
     assert superseded == {path.parent for path in (tmp_path / "target").rglob("*.parquet")} - in_use
 
 
+def test_a_table_without_a_control_row_is_rebuilt_only_on_request(run):
+    options = [[], ["--first-refresh"], ["--first-refresh"]]
+    jobs = [run("scheduled", [line(1)], "--run-time", NOW.isoformat(), *more)[1]["job"] for more in options]
+    assert jobs == ["append", "full_refresh", "append"]
+
+
+@pytest.mark.usefixtures("run")
+def test_the_id_range_is_a_setting(spark, tmp_path, table_name):
+    data = write_tables(tmp_path / "source", source_lines=[line(1)], shop_accounts=[ACCOUNT])
+    config = tmp_path / "wide.toml"
+    config.write_text(f"""
+        source = {{ lines = "{data}/source_lines.parquet", accounts = "{data}/shop_accounts.parquet" }}
+        target = {{ table = "{table_name}", location = "{tmp_path}/target", unsigned_ids = true }}""")
+    assert cli.main(["upsert", str(config)]) == 0
+    stored = spark.table(table_name)
+    assert (values(stored, "line_id"), dict(stored.dtypes)["line_id"]) == ([1], "decimal(20,0)")
+
+
 def test_a_refused_refresh_has_its_own_exit_status(run):
     status, report = run("refresh", [])
     assert (status, report["refused"]) == (cli.EXIT_REFUSED, True)
@@ -85,7 +112,7 @@ def test_source_and_target_may_both_be_databases(spark, database, tmp_path):
     config.write_text(f"""
         source = {{ url = "{database.url}", lines = "lines", accounts = "accounts", connections = 2 }}
         target = {{ url = "{database.url}", table = "mart" }}""")
-    assert cli.main(["upsert", str(config)]) == 0
+    assert [cli.main([job, str(config)]) for job in ("upsert-fetch", "upsert")] == [0, 0]
     assert values(DatabaseTable(database, "mart").read(), "line_id", "account_name") == [(1, "Shop A")]
 
 

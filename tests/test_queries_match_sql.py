@@ -13,30 +13,27 @@ from tests.support import assert_same_table, run_sql, write_tables
 DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
 
 
-@pytest.fixture(scope="module")
-def datasets(samples, tmp_path_factory):
-    return {
-        "sample": str(samples / "sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def dataset(request, tmp_path_factory):
+    if request.param == "sample":
+        return str(request.getfixturevalue("samples") / "sf0.001")
+    tables = awkward_tables(seed=0) if request.param == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, datasets):
-    """The selected cases, started side by side because each keeps Spark busy only briefly."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+def results(request, spark, dataset):
+    """The selected queries, started side by side because each keeps Spark busy only briefly."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
-    def run(name: str, dataset: str):
-        return QUERIES[name](spark, datasets[dataset]).toArrow()
+    def run(name: str):
+        return QUERIES[name](spark, dataset).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
+    yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(results, datasets, name, dataset):
-    expected = run_sql(definition_of(QUERIES[name]), datasets[dataset])
-    assert_same_table(results[name, dataset].result(), expected)
+def test_query_matches_its_definition(results, dataset, name):
+    assert_same_table(results[name].result(), run_sql(definition_of(QUERIES[name]), dataset))
