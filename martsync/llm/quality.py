@@ -10,6 +10,7 @@ Everything here is a built-in expression, and judging shuffles nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from martsync.llm.expressions import let, text_of
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+END = ""
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -39,11 +41,16 @@ class QualityModel:
         """The mean log ratio of all n-grams of the text; 0 if it is null or has none."""
         # One string that the optimizer folds into a constant array; a list would be sent number by number.
         ratios = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return let(
-            ngram_buckets(text, len(self.log_ratios)),
-            lambda found: F.aggregate(found, F.lit(0.0), lambda total, bucket: total + ratios[bucket])
-            / F.greatest(F.size(found), F.lit(1)),
-        )
+
+        def both_ratios(token: Column, following: Column) -> Column:
+            unigram, bigram = _ngram_buckets(token, following, len(self.log_ratios))
+            return ratios[unigram] + ratios[bigram]
+
+        def mean(tokens: Column) -> Column:
+            terms = F.zip_with(tokens, F.array_append(_rest(tokens), END), both_ratios)
+            return F.try_divide(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), 2 * F.size(tokens))
+
+        return F.coalesce(let(_tokens(text), mean), F.lit(0.0))
 
 
 def fit_quality_model(
@@ -55,7 +62,10 @@ def fit_quality_model(
     So little trusted text gives ratios near 1, and none gives a model that rejects nothing.
     """
     sides = corpus.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
-    ngrams = sides.select("trusted", F.explode(ngram_buckets("text", buckets)).alias("bucket"))
+    # Exploding keeps the hashing in generated code. An outer explode adds no filter that would tokenise again.
+    tokens = sides.withColumn("tokens", _tokens("text")).select("trusted", "tokens", F.posexplode_outer("tokens"))
+    found = _ngram_buckets(F.col("col"), F.coalesce(F.expr("get(tokens, pos + 1)"), F.lit(END)), buckets)
+    ngrams = tokens.where("col IS NOT NULL").select("trusted", F.explode(F.array(*found)).alias("bucket"))
     counts = ngrams.groupBy("bucket").agg(F.count_if(~F.col("trusted")), F.count_if("trusted")).collect()
     scale = sum(target for _, _, target in counts) / max(sum(raw for _, raw, _ in counts), 1)
     log_ratios = [0.0] * buckets
@@ -105,16 +115,14 @@ def base_counts(text: Column | str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
 
 
-def ngram_buckets(text: Column | str, buckets: int) -> Column:
-    """The bucket of every lower-cased token and pair of tokens. A run of punctuation is a token too."""
-    tokens = F.regexp_extract_all(F.lower(text_of(text)), F.lit(TOKEN), 0)
+def _tokens(text: Column | str) -> Column:
+    """The lower-cased words and runs of punctuation."""
+    return F.regexp_extract_all(F.lower(text_of(text)), F.lit(TOKEN), 0)
 
-    def ngrams(hashes: Column) -> Column:
-        following = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(hashes, F.transform(following, lambda second, at: F.hash(hashes[at], second)))
 
-    hashed = let(F.transform(tokens, lambda token: F.hash(token)), ngrams)
-    return F.transform(hashed, lambda ngram: F.pmod(ngram, F.lit(buckets)))
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of the unigram and the bigram that begin at a token. ``END`` follows the last one."""
+    return F.pmod(F.hash(token), F.lit(buckets)), F.pmod(F.hash(token, following), F.lit(buckets))
 
 
 def _fails_base_rules(counts: Column | DataFrame) -> Column:
@@ -123,18 +131,33 @@ def _fails_base_rules(counts: Column | DataFrame) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so even a long, repetitive text takes n log n steps."""
-    windows = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda last, at: F.struct(F.concat_ws(" ", words[at], words[at + 1], last).alias("words"), at.alias("at")),
-    )
-
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda window, n: (window.words == F.get(ordered, n - 1).words)
-            | (window.words == F.get(ordered, n + 1).words),
-        )
-
-    covered = F.transform(let(F.sort_array(windows), repeated), lambda each: F.array(each.at, each.at + 1, each.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    """Sorting puts equal windows side by side, so even a long, repetitive text takes n log n steps.
+
+    A first sort, of numbers with a window's hash in the high half and its position in the low one,
+    leaves few suspects. Only these are sorted and compared by their words.
+    """
+
+    def numbered(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], last), 32).bitwiseOR(at.cast("long"))
+
+    def spelt(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("words"), at.alias("at"))
+
+    numbers = F.transform(F.slice(words, 3, F.size(words)), numbered)
+    suspects = F.array_distinct(_twins(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    repeated = _twins(F.transform(suspects, spelt), lambda a, b: a.words == b.words)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values that are like a neighbour in sorted order, once for each such neighbour."""
+
+    def pairs(ordered: Column) -> Column:
+        return F.zip_with(ordered, _rest(ordered), lambda a, b: F.when(alike(a, b), F.array(a, b)))
+
+    return F.flatten(F.array_compact(let(F.sort_array(values), pairs)))
+
+
+def _rest(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
