@@ -31,7 +31,7 @@ COST_ALERTS = T.StructType(
 DAILY_TOTALS = struct(account_id=TEXT, sale_date=T.DateType(), line_count=ID, revenue=TOTAL, cost=TOTAL)
 
 # A hot key's versions are sorted in stretches, so many for each task that they spread evenly.
-STRETCHES_PER_TASK = 4
+STRETCHES_PER_TASK, ENOUGH_STRETCHES = 4, 4096
 
 
 def counters_table(stream: Stream) -> WholeTable:
@@ -151,7 +151,7 @@ def start_cost_alerts(stream: Stream, tolerance: Tolerance = Tolerance()) -> Str
 
 def cost_moves(versions: DataFrame, remembered: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The ``versions`` whose ``new_cost`` differs from the ``old_cost`` of the one delivered before."""
-    stretch = range_bucket(versions, "feed_id", STRETCHES_PER_TASK * shuffle_tasks(versions))
+    stretch = range_bucket(versions, "feed_id", min(STRETCHES_PER_TASK * shuffle_tasks(versions), ENOUGH_STRETCHES))
     sequence = with_previous(
         versions.unionByName(remembered.withColumn("remembered", F.lit(True)), allowMissingColumns=True),
         "old_cost",
