@@ -29,7 +29,7 @@ from martsync.sources.snapshot import Source
 from martsync.streaming import monitors, sync
 from martsync.streaming.inbox import Inbox, Stream
 from martsync.workspace import materialize
-from tests.support import ACCOUNT, NOW, executed_plan, executions, frame, line, stored, values
+from tests.support import ACCOUNT, NOW, executed_plan, executions, frame, line, source_of, stored, values
 
 ROWS = 60_000
 REPORTS = [
@@ -155,6 +155,14 @@ def test_a_full_refresh_reads_its_source_twice(spark, target, samples):
     assert report.source_rows == Dataset(spark, str(samples / "sf0.001"))["source_lines"].count()
 
 
+@pytest.mark.usefixtures("large_data")
+@pytest.mark.parametrize("job", [run_upsert, run_full_refresh])
+@pytest.mark.parametrize("accounts", [[ACCOUNT] * 2, []], ids=["listed twice", "no directory"])
+def test_rows_are_counted_once_even_if_the_account_join_shuffles(spark, target, job, accounts):
+    report = job(source_of(spark, line(1), line(2), line(-3), accounts=accounts), target, NOW, join="inner")
+    assert (report.source_rows, report.extracted_rows, report.rejected_rows) == (3, 3 * len(accounts), len(accounts))
+
+
 def test_the_stored_target_is_read_by_column(spark, samples):
     plan = executed_plan(keys.scan_target_columns(spark, str(samples / "sf0.001")))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
