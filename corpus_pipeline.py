@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that
 the stage before it kept. The three filters fit their models on their own input and return its rows
 with all their columns. Null and empty texts go in the first stage, repeated rows in the third, and an
-empty table passes through every stage.
+empty table passes through every stage. Texts of any length are read whole, and a row without ``doc_id`` is
+filtered like any other but never counts as a duplicate.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ from martsync.workspace import WorkFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or unlike trusted text."""
+    """Drop the documents that are null, short, repetitive or unlike trusted text. A tie with the threshold stays."""
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are at least as likely toxic as not. A null or empty text shows no evidence."""
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row, with the smallest id, of each group of near duplicates. Null and blank texts form one group."""
     return drop_near_duplicates(docs)
 
 

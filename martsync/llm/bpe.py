@@ -35,7 +35,8 @@ FIRST_PLACEHOLDER = 0x200
 def bpe_encode(text: Column | str, tokenizer_file: str | Path) -> Column:
     """The ids of the whole text, as ``tokenizers`` gives them without special tokens, truncation or padding.
 
-    Null and empty texts give no ids. Rows are independent, so repeated rows get equal ids. The file
+    Null and empty texts give no ids. Rows are independent, so repeated rows get equal ids and an
+    empty table stays empty. Of overlapping pairs with one rank, the leftmost is merged. The file
     must define a byte-level BPE model; any other raises ``ValueError``.
     """
     return BytePairCodec(tokenizer_file).column(text)

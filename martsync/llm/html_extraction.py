@@ -64,7 +64,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add each page's main ``text``, replacing a column of that name. Rows are independent; none is shuffled."""
+    """Add each page's ``main_text`` as ``text``, replacing a column of that name and keeping all others.
+
+    Rows are independent and none is shuffled, so repeated rows stay repeated and an empty table empty.
+    """
     return pages.withColumn("text", main_text("html"))
 
 
@@ -72,7 +75,8 @@ def main_text(html: Column | str) -> Column:
     """The article in a whole page, its blocks trimmed and joined in page order by single spaces.
 
     Character references are decoded. The result is empty if the page is null or has no content.
-    Broken markup is read as far as it goes, and text without any markup is its own content.
+    Broken markup is read as far as it goes, and text without any markup is its own content. Of two
+    regions that tie, the earlier is the article. No page is too long to be read whole.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -49,8 +49,8 @@ def nearest_neighbours(
     with probability ``recall`` or more; 1 makes the search exact.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
-    or non-finite number. Of rows that share an id, the least vector counts. A task holds about
-    ``block_values`` numbers of each side.
+    or non-finite number. Of rows that share an id, the least vector counts. If either table is
+    empty, so is the result. A task holds about ``block_values`` numbers of each side.
     """
     prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)

@@ -55,6 +55,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     Fingerprints are linked if at most ``radius`` bits differ, and ``component_id`` is the smallest
     ``doc_id`` that links reach. Null and blank texts are linked like any others. Repeated rows are
     repeated in the result, a null ``doc_id`` names no component, and other columns are ignored.
+    An empty table gives an empty result.
     """
     prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints, "fingerprints"), radius)

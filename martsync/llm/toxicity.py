@@ -130,7 +130,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of ``docs``, repeats included: ``doc_id``, ``score`` and ``passages``.
 
-    See ``ToxicityModel.judge``. Other columns are ignored, and nothing is shuffled.
+    See ``ToxicityModel.judge``. A null ``doc_id`` is carried along, other columns are ignored, an
+    empty table gives an empty result, and nothing is shuffled.
     """
     return docs.select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
 

@@ -88,9 +88,10 @@ def judge_urls(
     """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and its ``priority``, and the ``verdict``.
 
     Where no rule fits, rule and priority are null and the verdict is ``default``. A null or
-    malformed URL is judged as an empty host and path. Every row is judged on its own, and columns
-    that already have one of these names are replaced. No page is shuffled: the rules are broadcast,
-    in as many indexes of ``index_bytes`` of patterns as they need.
+    malformed URL is judged as an empty host and path. Every row is judged on its own and whole, so
+    repeated rows stay repeated and an empty table empty. Columns that already have one of these
+    names are replaced. No page is shuffled: the rules are broadcast, in as many indexes of
+    ``index_bytes`` of patterns as they need.
     """
     address = F.concat(url_host("url"), url_path("url"))
     parts = _split(sorted(set(rules), key=Rule.precedence), index_bytes)
