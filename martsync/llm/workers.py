@@ -7,7 +7,6 @@ import io
 import typing
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -59,11 +58,20 @@ def blocks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
         yield rows
 
 
+def _stream_blocks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
+    """Workers outlive their tasks, so what a block needed goes back to the system and not just to Arrow's pool."""
+    for batch in batches:
+        for block in blocks(batch):
+            yield block
+            pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_function(transform: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``transform`` to the values block by block."""
 
     def over_blocks(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
-        return map(transform, chain.from_iterable(map(blocks, batches)))
+        return map(transform, _stream_blocks(batches))
 
     over_blocks.__name__ = transform.__name__
     prepare_workers(SparkSession.active())
@@ -73,7 +81,7 @@ def arrow_function(transform: Callable[[pa.Array], pa.Array], returns: str) -> C
 def map_blocks(rows: DataFrame, transform: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Pass each partition of ``rows`` through ``transform`` as a stream of blocks."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(transform(chain.from_iterable(map(blocks, batches)))), schema)
+    return rows.mapInArrow(lambda batches: iter(transform(_stream_blocks(batches))), schema)
 
 
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
