@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from martsync.llm.file_sets import FileSet, new_file_name, read_files
 from martsync.llm.workers import Batches, arrow_function, lists_of, map_blocks, offsets_of
+from martsync.operators.skew import shuffle_tasks
 from martsync.workspace import WorkFolder, scan_folders
 
 MAGIC = b"TOKRANK1"
@@ -48,7 +49,10 @@ def write_token_files(encoded: DataFrame, folder: str, ids_per_file: int = 2**27
     ``encoded`` is evaluated once, and its other columns are ignored. A null list is stored as an
     empty one. Rows without ``doc_id`` come first; rows that share one are all stored, side by side.
     An empty table gives a folder without token files. An id that is null, negative or not below
-    ``ID_LIMIT`` fails the job, as does a folder that already holds files. Returns the manifest.
+    ``ID_LIMIT`` fails the job, as does a folder that already holds files.
+
+    There is a file per shuffle partition, or more if each would hold over ``ids_per_file``.
+    Returns the manifest.
     """
     spark = encoded.sparkSession
     files = FileSet.at(spark, folder, MANIFEST_SCHEMA)
@@ -62,7 +66,7 @@ def write_token_files(encoded: DataFrame, folder: str, ids_per_file: int = 2**27
         with files.create(RANKS_FILE) as stream:
             stream.write(id_of_rank.astype("<u4").tobytes())
 
-        count = max(math.ceil(total / ids_per_file), spark.sparkContext.defaultParallelism)
+        count = max(math.ceil(total / ids_per_file), shuffle_tasks(staged))
         numbered = staged.withColumn("row", F.monotonically_increasing_id())
         ordered = numbered.repartitionByRange(count, "doc_id", "row").sortWithinPartitions("doc_id", "row")
         return files.write(ordered, lambda batches: _write_file(files, batches))
