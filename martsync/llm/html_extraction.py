@@ -51,9 +51,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe topbar widget widgets".split()
 )
 # A class such as has-sidebar or tag-cookies describes its element without making it furniture.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
