@@ -6,7 +6,7 @@ import hashlib
 import json
 import logging
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -143,7 +143,9 @@ class MonthlyTable(Target):
         filter per month does the same for nearly all of them, and only the rest meet the keys in a shuffle.
         """
         spec = self.spec
-        if not months or fits_broadcast(keys.select(*spec.key)):
+        if not months:
+            parts = []
+        elif fits_broadcast(keys.select(*spec.key)):
             parts = [self.read(months).join(F.broadcast(keys), list(spec.key), "left_anti")]
         else:
             staying = partial(self._staying, keys, hot_keys(self.read(months), spec.key))
@@ -159,13 +161,14 @@ class MonthlyTable(Target):
         cleared = lookup_join(bloom.maybe_listed(stored), leaving, self.spec.key, "left_anti", hot)
         return bloom.surely_unlisted(stored).unionByName(cleared)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, before_swap: Callable[[], None] = lambda: None) -> None:
         """Fill a staging table and swap it in, keeping the old table as a backup meanwhile."""
         folder = WorkFolder(self.spark, DATA_PREFIX, self.live.location)
         with self.writing() as lock:
             try:
                 self.staging.create()
                 written = self._write_months(rows, folder.path)
+                before_swap()
                 lock.confirm()
                 self.staging.add_partitions(self._month_folders(folder.path, written))
                 self.staging.set_property(_MARKS, json.dumps(self.marks()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,5 +91,8 @@ class Target(ABC):
         """
 
     @abstractmethod
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows stay readable until that has succeeded."""
+    def replace_all(self, rows: DataFrame, before_swap: Callable[[], None] = lambda: None) -> None:
+        """Make ``rows`` the whole table. The old rows stay readable until that has succeeded.
+
+        ``before_swap`` is called once the rows are written, and can call the change off by raising.
+        """
