@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsync.llm.corpus import document_pieces, quality_model, read_table, toxicity_model
-from martsync.llm.digests import ids_crc32
 from martsync.llm.packing import pack_pieces
 from martsync.llm.quality import drop_low_quality
 from martsync.llm.simhash import drop_near_duplicates
@@ -36,8 +35,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its ids, their checksum, and its place; see ``assemble_sequences``."""
-    return pack_pieces(document_pieces(docs).withColumn("ids_crc32", ids_crc32("ids")))
+    """Every piece of every document with its ids and its place, ready for ``assemble_sequences``.
+
+    A null or empty text is just the end id, and each repeated row gets places of its own.
+    """
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
