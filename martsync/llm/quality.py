@@ -10,6 +10,8 @@ Everything here is a built-in expression, and judging shuffles nothing.
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from martsync.llm.expressions import let, text_of
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java looks up listed characters in one bitmap, but tries ranges and named classes one after another.
+SPACE, PUNCTUATION = r" \t\n\x0B\f\r", re.escape(string.punctuation)
+TOKEN = f"[^{SPACE}{PUNCTUATION}]+|[{PUNCTUATION}]+"
+WORD = f"[^{SPACE}]+"
 SYMBOL = r"[#*$%&|<>]"
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 END = ""
 
 MIN_WORDS = 50
@@ -79,7 +83,8 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     ``base_failed`` says that the text has under ``MIN_WORDS`` words or over ``MAX_REPEATED_PERCENT``
     repeated ones. ``kept`` says that it has not, and that ``log_ratio`` is at least the threshold,
-    so a tie stays. Null and empty texts fail the base rules. Other columns are ignored.
+    so a tie stays. Null and empty texts fail the base rules, a text of any length is read whole,
+    repeated rows get equal verdicts, and an empty table gives none. Other columns are ignored.
     """
     counted = docs.select("doc_id", model.score("text").alias("log_ratio"), F.inline(F.array(base_counts("text"))))
     failed = _fails_base_rules(counted)
