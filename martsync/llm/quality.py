@@ -87,14 +87,15 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     repeated rows get equal verdicts, and an empty table gives none. Other columns are ignored.
     """
     counted = docs.select("doc_id", model.score("text").alias("log_ratio"), F.inline(F.array(base_counts("text"))))
-    failed = _fails_base_rules(counted)
+    failed = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
     kept = ~failed & (F.col("log_ratio") >= model.threshold)
     return counted.select("doc_id", *counted.columns[2:], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns as they are."""
-    return docs.where(~let(base_counts("text"), _fails_base_rules) & (model.score("text") >= model.threshold))
+    failed = let(_words("text"), lambda words: _fails_base_rules(F.size(words), _repeated_words(words)))
+    return docs.where(~failed & (model.score("text") >= model.threshold))
 
 
 def base_counts(text: Column | str) -> Column:
@@ -117,7 +118,11 @@ def base_counts(text: Column | str) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    return let(_words(text), counts)
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text_of(text), F.lit(WORD), 0)
 
 
 def _tokens(text: Column | str) -> Column:
@@ -130,9 +135,8 @@ def _ngram_buckets(token: Column, following: Column, buckets: int) -> tuple[Colu
     return F.pmod(F.hash(token), F.lit(buckets)), F.pmod(F.hash(token, following), F.lit(buckets))
 
 
-def _fails_base_rules(counts: Column | DataFrame) -> Column:
-    words, repeated = counts["n_words"], counts["n_repeat_words"]
-    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+def _fails_base_rules(n_words: Column, n_repeated: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeated.cast("long") > MAX_REPEATED_PERCENT * n_words.cast("long"))
 
 
 def _repeated_words(words: Column) -> Column:
