@@ -38,9 +38,10 @@ def is_held_out() -> Column:
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Compares all of ``docs`` with those among them whose quality label is 1."""
-    trusted = read_table(docs.sparkSession, data_dir, "labels").where("quality = 1")
-    return fit_quality_model(docs, labelled_examples(docs, trusted, "quality"))
+    """Compares all of ``docs`` with those among them whose quality label is 1, and cuts between labels 1 and 0."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    trusted, junk = (labelled_examples(docs, labels.where(F.col("quality") == label), "quality") for label in (1, 0))
+    return fit_quality_model(docs, trusted, junk=junk)
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:

@@ -2,7 +2,8 @@
 
 The unigrams and bigrams of a text are hashed into buckets, as in importance resampling (Xie et al.,
 2023). One multinomial is fitted to trusted documents and one to the whole corpus. A text's score is
-the log-likelihood ratio of the two per n-gram, and a fixed threshold decides; nothing is drawn at random.
+the log-likelihood ratio of the two per n-gram, and the scores of labelled documents set the threshold;
+nothing is drawn at random.
 
 Everything here is a built-in expression, and judging shuffles nothing.
 """
@@ -14,11 +15,14 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsync.llm.expressions import let, text_of
+from martsync.workspace import WorkFolder
 
 # Java looks up listed characters in one bitmap, but tries ranges and named classes one after another.
 SPACE, PUNCTUATION = r" \t\n\x0B\f\r", re.escape(string.punctuation)
@@ -30,8 +34,13 @@ END = ""
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BUCKETS = 2**15
-# A text goes if its average n-gram is less than half as likely in trusted text as in the corpus.
-THRESHOLD = math.log(0.5)
+# Where no junk shows the boundary, a text may score this far below typical trusted text: half as likely per n-gram.
+MARGIN = math.log(2)
+# Labelled texts are scored in so many folds, and their scores counted in steps of this width.
+FOLDS = 5
+SCORE_STEP = 1e-3
+# Repeated texts are marked by their hash among so many slots, which bounds a broadcast and changes no result.
+REPEAT_SLOTS = 2**21
 
 
 @dataclass(frozen=True)
@@ -39,43 +48,56 @@ class QualityModel:
     """For each bucket, the logarithm of its probability in trusted text over that in the corpus."""
 
     log_ratios: tuple[float, ...]
-    threshold: float = THRESHOLD
+    threshold: float = -MARGIN
 
     def score(self, text: Column | str) -> Column:
         """The mean log ratio of all n-grams of the text; 0 if it is null or has none."""
         # One string that the optimizer folds into a constant array; a list would be sent number by number.
         ratios = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-
-        def both_ratios(token: Column, following: Column) -> Column:
-            unigram, bigram = _ngram_buckets(token, following, len(self.log_ratios))
-            return ratios[unigram] + ratios[bigram]
-
-        def mean(tokens: Column) -> Column:
-            terms = F.zip_with(tokens, F.array_append(_rest(tokens), END), both_ratios)
-            return F.try_divide(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), 2 * F.size(tokens))
-
-        return F.coalesce(let(_tokens(text), mean), F.lit(0.0))
+        return _mean_ratio(text, ratios, len(self.log_ratios))
 
 
 def fit_quality_model(
-    corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, threshold: float = THRESHOLD
+    corpus: DataFrame,
+    trusted: DataFrame,
+    buckets: int = BUCKETS,
+    threshold: float | None = None,
+    *,
+    junk: DataFrame | None = None,
 ) -> QualityModel:
-    """Count the n-grams in the ``text`` of all rows of both tables, repeated rows included.
+    """Count the n-grams of each distinct ``text`` in ``corpus`` and in ``trusted``, so that copies shift no score.
 
     The corpus counts are scaled to the size of the trusted side, and both get one more per bucket.
     So little trusted text gives ratios near 1, and none gives a model that rejects nothing.
+    Unless a ``threshold`` is given, it is the ``best_threshold`` between the trusted texts and ``junk``.
     """
-    sides = corpus.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
-    # Exploding keeps the hashing in generated code. An outer explode adds no filter that would tokenise again.
-    tokens = sides.withColumn("tokens", _tokens("text")).select("trusted", "tokens", F.posexplode_outer("tokens"))
-    found = _ngram_buckets(F.col("col"), F.coalesce(F.expr("get(tokens, pos + 1)"), F.lit(END)), buckets)
-    ngrams = tokens.where("col IS NOT NULL").select("trusted", F.explode(F.array(*found)).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count_if(~F.col("trusted")), F.count_if("trusted")).collect()
-    scale = sum(target for _, _, target in counts) / max(sum(raw for _, raw, _ in counts), 1)
-    log_ratios = [0.0] * buckets
-    for bucket, raw, target in counts:
-        log_ratios[bucket] = math.log((target + 1) / (raw * scale + 1))
-    return QualityModel(tuple(log_ratios), threshold)
+    with WorkFolder(corpus.sparkSession, "repeats") as work:
+        trusted = _distinct_texts(trusted, work, "trusted")
+        raw, *folds = _ngram_counts(_distinct_texts(corpus, work, "corpus"), trusted, buckets)
+        if threshold is None:
+            junk = trusted.limit(0) if junk is None else _distinct_texts(junk, work, "junk")
+            threshold = best_threshold(_labelled_scores(trusted, junk, raw, folds))
+    return QualityModel(_log_ratios(raw, folds), threshold)
+
+
+def best_threshold(scores: list[tuple[float, int, int]]) -> float:
+    """The cut that misjudges the fewest texts, given each score with its numbers of trusted and of junk texts.
+
+    It lies midway between two scores, and of equally good gaps in the widest. If no cut beats
+    keeping them all, as without junk, it lies ``MARGIN`` below the median trusted score, or at the
+    lowest score if that is less.
+    """
+    scores = sorted(scores)
+    lost = list(accumulate(trusted for _, trusted, _ in scores))
+    if not any(lost):
+        return -MARGIN
+    levels = [score for score, _, _ in scores]
+    gains = accumulate(junk - trusted for _, trusted, junk in scores)
+    cuts = [(gain, high - low, (low + high) / 2) for gain, (low, high) in zip(gains, pairwise(levels)) if gain > 0]
+    if cuts:
+        return max(cuts)[2]
+    median = next(score for score, count in zip(levels, lost) if 2 * count >= lost[-1])
+    return min(median - MARGIN, levels[0])
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -94,8 +116,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns as they are."""
-    failed = let(_words("text"), lambda words: _fails_base_rules(F.size(words), _repeated_words(words)))
-    return docs.where(~failed & (model.score("text") >= model.threshold))
+    return docs.where(_passes_base_rules("text") & (model.score("text") >= model.threshold))
 
 
 def base_counts(text: Column | str) -> Column:
@@ -121,6 +142,71 @@ def base_counts(text: Column | str) -> Column:
     return let(_words(text), counts)
 
 
+def _distinct_texts(rows: DataFrame, work: WorkFolder, name: str) -> DataFrame:
+    """Each ``text`` once. Only those that share a slot with a repeated hash are shuffled and compared."""
+    texts = rows.select("text")
+    repeated = texts.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1")
+    slots = F.broadcast(work.save(repeated.select(F.pmod("hash", F.lit(REPEAT_SLOTS)).alias("slot")).distinct(), name))
+    marked = F.pmod(F.xxhash64("text"), F.lit(REPEAT_SLOTS)) == F.col("slot")
+    return texts.join(slots, marked, "left_anti").union(texts.join(slots, marked, "left_semi").distinct())
+
+
+def _ngram_counts(corpus: DataFrame, trusted: DataFrame, buckets: int) -> list[list[int]]:
+    """The n-grams per bucket in the corpus, and then in each fold of the trusted texts."""
+    sides = corpus.select("text", F.lit(0).alias("side")).union(trusted.select("text", _fold("text") + 1))
+    # Exploding keeps the hashing in generated code. An outer explode adds no filter that would tokenise again.
+    tokens = sides.withColumn("tokens", _tokens("text")).select("side", "tokens", F.posexplode_outer("tokens"))
+    found = _ngram_buckets(F.col("col"), F.coalesce(F.expr("get(tokens, pos + 1)"), F.lit(END)), buckets)
+    ngrams = tokens.where("col IS NOT NULL").select("side", F.explode(F.array(*found)).alias("bucket"))
+    counted = ngrams.groupBy("bucket").agg(*(F.count_if(F.col("side") == side) for side in range(FOLDS + 1)))
+    counts = [[0] * buckets for _ in range(FOLDS + 1)]
+    for bucket, *per_side in counted.collect():
+        for side, count in enumerate(per_side):
+            counts[side][bucket] = count
+    return counts
+
+
+def _log_ratios(raw: list[int], folds: list[list[int]]) -> tuple[float, ...]:
+    targets = [sum(counts) for counts in zip(*folds)]
+    scale = sum(targets) / max(sum(raw), 1)
+    return tuple(math.log((target + 1) / (count * scale + 1)) for count, target in zip(raw, targets))
+
+
+def _labelled_scores(
+    trusted: DataFrame, junk: DataFrame, raw: list[int], folds: list[list[int]]
+) -> list[tuple[float, int, int]]:
+    """Each step of the score with its numbers of trusted and of junk texts that pass the base rules.
+
+    A text is scored without the trusted counts of its fold. Its own n-grams would lift it above
+    equally good texts that have no label, and the threshold with it.
+    """
+    ratios = [_log_ratios(raw, folds[:fold] + folds[fold + 1 :]) for fold in range(FOLDS)]
+    # As constants, so many arrays would take the optimizer longer than the scoring takes.
+    models = F.broadcast(trusted.sparkSession.createDataFrame(pa.table({"fold": range(FOLDS), "ratios": ratios})))
+    labelled = trusted.select("text", F.lit(True).alias("trusted")).union(junk.select("text", F.lit(False)))
+    # As a filter, the base rules would be pushed below the join with the labels and run on the whole corpus.
+    score = F.when(_passes_base_rules("text"), _mean_ratio("text", F.col("ratios"), len(raw)))
+    scored = labelled.join(models, _fold("text") == F.col("fold")).withColumn("step", F.floor(score / SCORE_STEP))
+    counts = scored.groupBy("step").agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
+    return [(step * SCORE_STEP, good, bad) for step, good, bad in counts if step is not None]
+
+
+def _mean_ratio(text: Column | str, ratios: Column, buckets: int) -> Column:
+    def both_ratios(token: Column, following: Column) -> Column:
+        unigram, bigram = _ngram_buckets(token, following, buckets)
+        return ratios[unigram] + ratios[bigram]
+
+    def mean(tokens: Column) -> Column:
+        terms = F.zip_with(tokens, F.array_append(_rest(tokens), END), both_ratios)
+        return F.try_divide(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), 2 * F.size(tokens))
+
+    return F.coalesce(let(_tokens(text), mean), F.lit(0.0))
+
+
+def _fold(text: Column | str) -> Column:
+    return F.pmod(F.hash(text), F.lit(FOLDS))
+
+
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text_of(text), F.lit(WORD), 0)
 
@@ -135,6 +221,10 @@ def _ngram_buckets(token: Column, following: Column, buckets: int) -> tuple[Colu
     return F.pmod(F.hash(token), F.lit(buckets)), F.pmod(F.hash(token, following), F.lit(buckets))
 
 
+def _passes_base_rules(text: Column | str) -> Column:
+    return ~let(_words(text), lambda words: _fails_base_rules(F.size(words), _repeated_words(words)))
+
+
 def _fails_base_rules(n_words: Column, n_repeated: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeated.cast("long") > MAX_REPEATED_PERCENT * n_words.cast("long"))
 
