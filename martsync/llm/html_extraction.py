@@ -27,8 +27,6 @@ SIGMA = 1.5
 KERNEL = np.exp(-0.5 * (np.arange(-4, 5) / SIGMA) ** 2)
 # A region with the page's title counts so many times over when the main one is chosen.
 TITLE_WEIGHT = 4
-# Its like siblings belong to it if they have this share of its text.
-MIN_SIBLING_SHARE = 0.25
 
 # HTML elements by the part that they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -278,13 +276,25 @@ def _main_span(lines: list[Line], strength: Counter[Element]) -> slice:
     outer = best.parent.container
     if best.tag != "article" and best not in titled and outer in titled and not outer.is_page:
         return slice(outer.first, outer.end)
-    parts = [each for each in regions if each.is_like(best) and strength[each] >= MIN_SIBLING_SHARE * strength[best]]
+    parts = [each for each in regions if each.is_like(best) and not _is_teaser(lines, each, best)]
     first = parts[0].first
     while best not in titled and first and lines[first - 1].block.tag in HEADINGS and lines[first - 1].chars:
         first -= 1
     return slice(first, parts[-1].end)
 
 
+def _is_teaser(lines: list[Line], region: Element, main: Element) -> bool:
+    """An article of one line under a linked heading points to another page, unless the main one is headed so too."""
+
+    def is_linked(element: Element) -> bool:
+        head = lines[element.first]
+        return head.block.tag in HEADINGS and bool(head.text) and not head.chars
+
+    if region.tag != "article" or not is_linked(region) or is_linked(main):
+        return False
+    return sum(line.chars > 0 for line in lines[region.first : region.end]) == 1
+
+
 def _region(line: Line) -> Element:
     """The element to which a dense line widens. A container with just that line is only a paragraph."""
     container, story = line.block.container, line.block.story

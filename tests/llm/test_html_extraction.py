@@ -73,6 +73,20 @@ def test_paragraphs_made_of_divisions_stay_together():
     assert page_text(page) == f"{FIRST} Yes. {SECOND} End."
 
 
+@pytest.mark.parametrize("tag", ["section", "div", "article"])
+@pytest.mark.parametrize("lengths", [(100, 1_000, 100), (10, 5_000, 3), (1_000, 20, 20)])
+def test_sections_of_very_unequal_length_all_stay(tag, lengths):
+    opening, middle, ending = (prose(seed, words) for seed, words in enumerate(lengths))
+    parts = [f"<h1>Title</h1><p>{opening}</p>", f"<p>{middle}</p>", f"<p>{ending}</p>"]
+    page = f"<nav>{LINKS}</nav><main>{''.join(f'<{tag}>{part}</{tag}>' for part in parts)}</main>{LINKS}"
+    assert page_text(page) == f"Title {opening} {middle} {ending}"
+
+
+def test_entries_that_all_have_linked_headings_are_no_teasers():
+    page = "".join(f"<article><h2><a href='#'>Entry</a></h2><p>{text}</p></article>" for text in (prose(4, 900), OTHER))
+    assert page_text(page) == f"Entry {prose(4, 900)} Entry {OTHER}"
+
+
 def test_smoothing_bridges_a_short_line_and_leaves_out_a_distant_one():
     ratios = np.array([0, 3, 0, 0, 0, 0, 0, 0, 200, 3, 150, 0, 0, 0, 0, 0], float)
     assert np.flatnonzero(dense_lines(ratios)).tolist() == [8, 9, 10]
