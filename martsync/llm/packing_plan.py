@@ -21,7 +21,7 @@ GROUPS = 512
 # Pieces above a share of the capacity are large. Rounding costs room, so a lower share is tried only
 # while the best plan is more than ``SLACK`` above what the total length needs.
 SMALL_SHARES = (1 / 3, 1 / 4, 1 / 8)
-SLACK = 5e-3
+SLACK = 1e-3
 # The linear program ends when it is provably this close to its optimum, or after so many pricing steps.
 GAP = 1e-4
 MAX_PRICINGS = 400

@@ -44,6 +44,11 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert plan_packing({510: 6 * 512, 270: 6 * 512, 260: 6 * 512, 230: 12 * 512}, 1000).sequences <= 9.02 * 512
 
 
+def test_finer_plans_are_tried_within_half_a_percent_of_the_bound():
+    """The total length needs 666 sequences, and the coarsest plan takes 669."""
+    assert plan_packing({54: 600, 46: 600, 19: 200, 14: 200}, 100).sequences <= 667
+
+
 def test_a_trillion_pieces_come_close_to_the_bound():
     counts = {length: int(4e9 * length / 300 * math.exp(-length / 300)) + 1 for length in range(1, 2049)}
     least = sum(length * count for length, count in counts.items()) / 2048
