@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from martsync.functions.keys import line_key
 from martsync.operators.conform import conform
-from martsync.operators.key_filter import near_keys, stored_key
-from martsync.operators.skew import lookup_join
+from martsync.operators.key_filter import BloomFilter, near_keys, stored_key
+from martsync.operators.skew import fits_broadcast, lookup_join
 from martsync.schema import SALES, TableSpec
 
 
@@ -29,9 +29,22 @@ def key_set(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     return keys_of(rows, spec).distinct()
 
 
+def join_keys(rows: DataFrame, keys: DataFrame, how: str = "inner", spec: TableSpec = SALES) -> DataFrame:
+    """An ``inner`` or ``left_semi`` join to the distinct ``keys``, which shuffles few rows of other keys.
+
+    Keys that are too many to broadcast are sent to the scan as a Bloom filter, and only the rows
+    that pass it go on to the exact join.
+    """
+    if how not in ("inner", "left_semi"):
+        raise ValueError(f"Keys cannot be joined with {how!r}")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(spec.key), how)
+    return lookup_join(BloomFilter(keys, spec).maybe_listed(rows), keys, spec.key, how)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """Every row, repeats included, whose key is among the distinct ``keys``."""
-    return lookup_join(rows, keys.select(*spec.key), spec.key, "left_semi").to(rows.schema)
+    return join_keys(rows, keys.select(*spec.key), "left_semi", spec).to(rows.schema)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
@@ -49,7 +62,7 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> D
 def look_up(rows: DataFrame, requests: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     """The unconverted source rows of the requested keys. A key with a null field matches nothing."""
     wanted = requests.select(*spec.key).dropna()
-    return with_keys(near_keys(rows, wanted, spec), wanted.distinct(), spec)
+    return lookup_join(near_keys(rows, wanted, spec), wanted.distinct(), spec.key, "left_semi").to(rows.schema)
 
 
 def merge_key_batches(

@@ -30,7 +30,7 @@ from martsync.operators.compare import (
     value_ranges,
 )
 from martsync.operators.conform import Conformer, stamp
-from martsync.operators.skew import lookup_join
+from martsync.operators.keys import join_keys
 from martsync.schema import KEY, SALES
 from martsync.workspace import materialize
 
@@ -75,7 +75,7 @@ def rows_outside_tolerance(
     cost, (new, stored) = F.col("source_cost"), value_ranges("cost")
     changed = materialize(compare_keys(source, target).where(tolerance.exceeded_by_any(new, stored)), "changed")
     return (
-        lookup_join(source.withColumn("source_cost", line_cost()), changed, KEY)
+        join_keys(source.withColumn("source_cost", line_cost()), changed)
         .where(tolerance.exceeded_by_any(Range(cost, cost), stored))
         .select(*KEY, cost)
     )
@@ -122,10 +122,10 @@ def largest_changes(source: DataFrame, target: DataFrame, per_account: int = 10)
     )
 
 
-def _with_outcomes(source: DataFrame, target: DataFrame, *outcomes: str, how: str = "inner") -> DataFrame:
+def _with_outcomes(source: DataFrame, target: DataFrame, *outcomes: str) -> DataFrame:
     """The stacked rows of both sides, joined to those of their keys that have one of ``outcomes``."""
     keys = compare_keys(source, target).where(outcome_is(*outcomes)).select(*KEY, OUTCOME)
-    return lookup_join(stack(source, target), materialize(keys, "outcomes"), KEY, how)
+    return join_keys(stack(source, target), materialize(keys, "outcomes"))
 
 
 def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -136,17 +136,16 @@ def month_plan(source: DataFrame, target: DataFrame) -> DataFrame:
         .when(F.expr("deleted_rows = 0 AND inserted_rows = 0"), "keep")
         .otherwise("rewrite")
     )
-    is_stored = ~F.col(IN_SOURCE)
     return (
-        _with_outcomes(source, target, CHANGED, SOURCE_ONLY, how="left")
+        _with_outcomes(source, target, CHANGED, SOURCE_ONLY)
+        .unionByName(target.select("sold_at"), allowMissingColumns=True)
         .groupBy(month_of("sold_at").alias("sale_month"))
         .agg(
-            F.count_if(is_stored).alias("rows_before"),
+            F.count_if(F.isnull(OUTCOME)).alias("rows_before"),
             F.count(in_target(F.col(OUTCOME))).alias("deleted_rows"),
             F.count(in_source(F.col(OUTCOME))).alias("inserted_rows"),
         )
         .withColumn("rows_after", F.expr("rows_before - deleted_rows + inserted_rows"))
-        .where("rows_before > 0 OR rows_after > 0")
         .withColumn("month_action", action)
     )
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsync.functions.times import time_literal
+from martsync.operators import key_filter
 from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
-from martsync.operators.keys import key_set, look_up, without_keys
+from martsync.operators.keys import join_keys, key_set, look_up, with_keys, without_keys
 from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join, repeat_rows, with_previous
 from martsync.plans.incremental import run_upsert
 from martsync.plans.refresh import run_full_refresh
@@ -29,7 +30,21 @@ from martsync.sources.snapshot import Source
 from martsync.streaming import monitors, sync
 from martsync.streaming.inbox import Inbox, Stream
 from martsync.workspace import materialize
-from tests.support import ACCOUNT, NOW, executed_plan, executions, frame, line, source_of, stored, values
+from tests.support import (
+    ACCOUNT,
+    MARCH,
+    NOW,
+    assert_same_table,
+    executed_plan,
+    executions,
+    frame,
+    line,
+    run_sql,
+    source_of,
+    stored,
+    values,
+    write_tables,
+)
 
 ROWS = 60_000
 REPORTS = [
@@ -115,6 +130,46 @@ def test_keyed_work_costs_what_the_list_costs(spark, target, count):
     assert lookup.shuffled_rows < 4 * count + 2_000 and repair.shuffled_rows < 20 * count + 3_000
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_change_log", "upsert_month_plan", "margin_restatement", "filter_outside_tolerance"]
+)
+def test_a_preview_shuffles_unchanged_rows_only_to_compare_them(spark, configure, tmp_path, name):
+    # The account directory fits a broadcast, and the changed keys do not.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    changed, unchanged = range(10, 210), range(210, 10_000)
+    edits = [line(None, cost_total=95), line(1), line(1, cost_total=95, sold_at=MARCH), line(2), line(2), line(-1)]
+    data = write_tables(
+        tmp_path,
+        source_lines=[*edits, *(line(n, cost_total=95) for n in changed), *map(line, unchanged)],
+        mart_lines=map(stored, [0, 1, 1, 3, *changed, *unchanged]),
+        shop_accounts=[ACCOUNT],
+    )
+    with executions(spark) as comparison:
+        QUERIES["detect_changed"](spark, data).collect()
+    with executions(spark) as work:
+        result = QUERIES[name](spark, data).toArrow()
+    assert_same_table(result, run_sql(getattr(previews, f"{name.upper()}_SQL"), data))
+    assert work.shuffled_rows < 1.1 * comparison.shuffled_rows
+
+
+@pytest.mark.usefixtures("large_data")
+def test_rows_are_selected_by_key_without_shuffling_the_others(spark):
+    with executions(spark) as work:
+        found = values(with_keys(with_hot_key(spark), frame(spark, [line(1), line(2)], KEY_LIST)), "line_id")
+    assert found == [1, 2]
+    assert work.shuffled_rows < ROWS / 50
+
+
+@pytest.mark.usefixtures("large_data")
+def test_a_join_to_keys_stays_exact_and_even_when_the_bloom_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "BLOOM_BLOCKS", 1)
+    rows = with_hot_key(spark)
+    listed = rows.where("line_id % 2 = 0")
+    joined = join_keys(rows, key_set(listed))
+    assert values(joined, "doc_url") == values(listed, "doc_url")
+    assert largest_share(joined) < 0.15
+
+
 @pytest.mark.usefixtures("large_data")
 def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, target):
     target.write(with_hot_key(spark))
