@@ -19,13 +19,21 @@ ID_RANGES = 64
 # The Bloom filter has one 64-bit word per block in use, so 32 MB at most, and suits ten million keys.
 BLOOM_BLOCKS = 2**21
 BLOOM_BITS = 4
+# So many keys in each block let about 0.5% of other keys through.
+KEYS_PER_BLOCK = 4
+# Fewer blocks save nothing, because Spark gives every broadcast table a megabyte.
+FEWEST_BLOCKS = 2**15
 
 
 class BloomFilter:
-    """A blocked Bloom filter as a table, which a broadcast join applies while the rows are scanned."""
+    """A blocked Bloom filter as a table, which a broadcast join applies while the rows are scanned.
 
-    def __init__(self, keys: DataFrame, spec: TableSpec = SALES) -> None:
+    A ``block_count`` from ``blocks_for`` keeps it below its full size.
+    """
+
+    def __init__(self, keys: DataFrame, spec: TableSpec = SALES, block_count: int | None = None) -> None:
         self._spec = spec
+        self._block_count = block_count or BLOOM_BLOCKS
         block, bits = self._probe(keys)
         self._blocks = F.broadcast(keys.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
 
@@ -44,7 +52,12 @@ class BloomFilter:
         # A shift uses only the low six bits of its distance.
         distances = (F.shiftrightunsigned(hashed, 58 - 6 * n).cast("int") for n in range(BLOOM_BITS))
         bits = (F.call_function("shiftleft", F.expr("1L"), distance) for distance in distances)
-        return hashed.bitwiseAND(BLOOM_BLOCKS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
+        return hashed.bitwiseAND(self._block_count - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def blocks_for(key_count: int) -> int:
+    """The number of blocks, a power of two, that a filter of so many keys needs memory for in any case."""
+    return min(max(2 ** (key_count - 1).bit_length(), FEWEST_BLOCKS), BLOOM_BLOCKS)
 
 
 def stored_key(rows: DataFrame, spec: TableSpec = SALES) -> dict[str, Column]:

@@ -12,12 +12,12 @@ from functools import partial, reduce
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martsync.concurrency import together
-from martsync.operators.key_filter import BloomFilter
+from martsync.operators.key_filter import KEYS_PER_BLOCK, BloomFilter, blocks_for
 from martsync.operators.months import gather_months, with_month
 from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join
 from martsync.schema import SALES, TableSpec
@@ -29,8 +29,9 @@ from martsync.workspace import WorkFolder
 
 logger = logging.getLogger(__name__)
 
-# Bounds the size of a plan. With more months than this, neighbouring ones share a join.
+# Bounds the size of a plan. With more months than this, neighbouring ones are read as one span.
 MAX_MONTH_JOINS = 16
+Span = Sequence[int]
 
 _PENDING, _MARKS = "martsync.pending", "martsync.marks"
 
@@ -139,8 +140,8 @@ class MonthlyTable(Target):
     ) -> None:
         """Rewrite ``months`` without the rows of ``keys``. Other months just gain their ``rows``.
 
-        Broadcast keys leave all staying rows in their files' tasks. With more keys than that, a Bloom
-        filter per month does the same for nearly all of them, and only the rest meet the keys in a shuffle.
+        Broadcast keys leave all staying rows in their files' tasks. With more keys than that, Bloom
+        filters do the same for nearly all of them, and only the rest meet the keys in a shuffle.
         """
         spec = self.spec
         if not months:
@@ -148,18 +149,25 @@ class MonthlyTable(Target):
         elif fits_broadcast(keys.select(*spec.key)):
             parts = [self.read(months).join(F.broadcast(keys), list(spec.key), "left_anti")]
         else:
-            staying = partial(self._staying, keys, hot_keys(self.read(months), spec.key))
-            groups = batched(sorted(months), math.ceil(len(months) / MAX_MONTH_JOINS))
+            block_count, groups = _filter_groups(keys, months)
+            staying = partial(self._staying, keys, hot_keys(self.read(months), spec.key), block_count)
             parts = together(self.spark, *(partial(staying, group) for group in groups))
         rewritten = reduce(DataFrame.unionByName, parts, gather_months(rows.to(spec.stored), spec))
         self.write(rewritten, months, gathered=True, marks=marks)
 
-    def _staying(self, keys: DataFrame, hot: list[int], months: Sequence[int]) -> DataFrame:
-        nearby = keys.where(f"target_first_month <= {months[-1]} AND target_last_month >= {months[0]}")
-        stored, leaving = self.read(months), nearby.select(*self.spec.key)
-        bloom = BloomFilter(leaving, self.spec)
-        cleared = lookup_join(bloom.maybe_listed(stored), leaving, self.spec.key, "left_anti", hot)
-        return bloom.surely_unlisted(stored).unionByName(cleared)
+    def _staying(self, keys: DataFrame, hot: list[int], block_count: int, spans: Sequence[Span]) -> DataFrame:
+        """The rows of other keys in ``spans``, which share one Bloom filter and one exact join.
+
+        Each span keeps its own scan, so that no task has the files of several spans to sort.
+        """
+        months = [month for span in spans for month in span]
+        leaving = keys.where(_stored_within(months)).select(*self.spec.key)
+        bloom = BloomFilter(leaving, self.spec, block_count)
+        cleared = lookup_join(bloom.maybe_listed(self.read(months)), leaving, self.spec.key, "left_anti", hot)
+        if len(spans) > 1:
+            # The join has mixed the months, so each of its tasks would add a small file to each.
+            cleared = gather_months(cleared, self.spec)
+        return reduce(DataFrame.unionByName, (bloom.surely_unlisted(self.read(span)) for span in spans), cleared)
 
     def replace_all(self, rows: DataFrame, before_swap: Callable[[], None] = lambda: None) -> None:
         """Fill a staging table and swap it in, keeping the old table as a backup meanwhile."""
@@ -261,3 +269,26 @@ class MonthlyTable(Target):
         destination = self.live.folder_of(month)
         for name in self.live.files.names(folder):
             self.live.files.move(f"{folder}/{name}", f"{destination}/{name}")
+
+
+def _stored_within(months: Span) -> Column:
+    """Whether a key may have stored rows in the ascending ``months``."""
+    return F.expr(f"target_first_month <= {months[-1]} AND target_last_month >= {months[0]}")
+
+
+def _filter_groups(keys: DataFrame, months: Collection[int]) -> tuple[int, list[list[Span]]]:
+    """The size of the busiest span's Bloom filter, and the neighbouring spans that can share one of that size.
+
+    Every filter and its exact join read the whole key list, so there should be few of them.
+    """
+    spans = list(batched(sorted(months), math.ceil(len(months) / MAX_MONTH_JOINS)))
+    (counts,) = keys.agg(*(F.count_if(_stored_within(span)) for span in spans)).collect()
+    block_count = blocks_for(max(counts))
+    groups, room = [], 0
+    for span, count in zip(spans, counts):
+        if not groups or count > room:
+            groups.append([])
+            room = block_count * KEYS_PER_BLOCK
+        groups[-1].append(span)
+        room -= count
+    return block_count, groups

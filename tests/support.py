@@ -116,15 +116,20 @@ def executed_plan(rows: DataFrame) -> str:
 
 @dataclass
 class Executions:
-    """The physical plans that ran, and the number of rows that they shuffled."""
+    """The physical plans that ran, and the numbers of rows that they shuffled and scanned."""
 
     each_plan: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
+    scanned_rows: Counter[str] = field(default_factory=Counter)
 
     @property
     def plans(self) -> str:
         return "\n".join(self.each_plan)
 
+    def rows_read(self, name: str) -> int:
+        """The rows that all scans read from the Parquet table or folder of that name."""
+        return sum(rows for scan, rows in self.scanned_rows.items() if name in scan)
+
 
 @contextmanager
 def executions(spark: SparkSession) -> Iterator[Executions]:
@@ -144,6 +149,11 @@ def executions(spark: SparkSession) -> Iterator[Executions]:
             shuffles = set(re.findall(r"shuffle records written,(\d+)", execution.get().metrics().mkString()))
             metrics = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(number).mkString(";")))
             found.shuffled_rows += sum(int(metrics.get(each, "0").replace(",", "")) for each in shuffles)
+            nodes = store.planGraph(number).allNodes()
+            for node in map(nodes.apply, range(nodes.size())):
+                if node.name().startswith("Scan parquet"):
+                    (rows,) = re.findall(r"number of output rows,(\d+)", node.metrics().mkString())
+                    found.scanned_rows[node.desc()] += int(metrics.get(rows, "0").replace(",", ""))
 
 
 class Stopped(Exception):

@@ -20,7 +20,7 @@ from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join, repea
 from martsync.plans.incremental import run_upsert
 from martsync.plans.refresh import run_full_refresh
 from martsync.plans.repair import remove_copies, repair_keys
-from martsync.queries import audits, estimates, keys, previews
+from martsync.queries import audits, estimates, keys, previews, repairs, syncs
 from martsync.queries.catalogue import QUERIES
 from martsync.queries.dataset import Dataset
 from martsync.schema import ACCOUNTS, FEED, ID, KEY_LIST, SALES, struct
@@ -32,6 +32,8 @@ from martsync.streaming.inbox import Inbox, Stream
 from martsync.workspace import materialize
 from tests.support import (
     ACCOUNT,
+    FEBRUARY,
+    JANUARY,
     MARCH,
     NOW,
     assert_same_table,
@@ -324,6 +326,40 @@ def test_many_changed_keys_are_removed_month_by_month(spark, target, monkeypatch
     )
 
 
+@pytest.mark.usefixtures("large_data")
+def test_the_key_list_is_not_read_again_for_every_month(spark, target):
+    target.write(with_hot_key(spark, line_id="id", sold_at="add_months('2024-01-01', int(id % 12))"))
+    span = dict.fromkeys(["target_first_month", "target_last_month"], F.col("sale_month"))
+    leaving = materialize(target.read().where("line_id < 1200").withColumns(span), "leaving")
+    with executions(spark) as work:
+        target.replace_keys(leaving, target.live.partitions(), frame(spark, []))
+    assert values(target.read(), "line_id") == list(range(1200, ROWS))
+    assert 0 < work.rows_read("leaving.parquet") <= 3 * 1200
+
+
+@pytest.mark.usefixtures("large_data")
+@pytest.mark.parametrize("query", ["sync_upsert_watched", "repair_by_keys", "refresh_then_upsert"])
+def test_odd_rows_are_synced_exactly_when_the_bloom_filters_are_crowded(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(key_filter, "BLOOM_BLOCKS", 1)
+    monkeypatch.setattr(monthly_table, "KEYS_PER_BLOCK", 50)
+    months = [JANUARY, FEBRUARY, MARCH]
+    usual = {n: {"sold_at": months[n % 3]} for n in range(10, 310)}
+    odd = [line(None, cost_total=95), line(4, account_id=None), line(2), line(2), line(-1), line(5, sold_at=None)]
+    conflicts = [line(n, cost_total=95, sold_at=MARCH) for n in (1, *range(10, 310, 5))]
+    data = write_tables(
+        tmp_path,
+        source_lines=[*odd, *conflicts, *(line(n, **fields) for n, fields in usual.items())],
+        mart_lines=[
+            *(stored(n, sold_at=month) for n in (0, 1, 1, 3, 5, 6) for month in months),
+            *(stored(n, **fields) for n, fields in usual.items()),
+        ],
+        shop_accounts=[ACCOUNT],
+        key_requests=[*odd, *conflicts, line(3), line(999)],
+    )
+    statement = getattr(repairs if query == "repair_by_keys" else syncs, f"{query.upper()}_SQL")
+    assert_same_table(QUERIES[query](spark, data).toArrow(), run_sql(statement, data))
+
+
 def test_components_of_long_chains_hubs_and_random_graphs(spark):
     dice = random.Random(4)
     shuffled = dice.sample(range(1000, 1200), 200)
