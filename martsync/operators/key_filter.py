@@ -60,6 +60,11 @@ def blocks_for(key_count: int) -> int:
     return min(max(2 ** (key_count - 1).bit_length(), FEWEST_BLOCKS), BLOOM_BLOCKS)
 
 
+def crowds_filter(key_count: int) -> bool:
+    """Whether so many keys overfill even a filter of full size, so that other keys often get through."""
+    return key_count > BLOOM_BLOCKS * KEYS_PER_BLOCK
+
+
 def stored_key(rows: DataFrame, spec: TableSpec = SALES) -> dict[str, Column]:
     """The fields of each row's key as the target stores them, by name."""
     conversions = Conformer(rows, spec, spec.key).conversions

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from martsync.functions.keys import line_key
 from martsync.operators.conform import conform
 from martsync.operators.key_filter import BloomFilter, near_keys, stored_key
-from martsync.operators.skew import fits_broadcast, lookup_join
+from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join
 from martsync.schema import SALES, TableSpec
 
 
@@ -29,22 +30,33 @@ def key_set(rows: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     return keys_of(rows, spec).distinct()
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, how: str = "inner", spec: TableSpec = SALES) -> DataFrame:
+def join_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    how: str = "inner",
+    spec: TableSpec = SALES,
+    find_hot: Callable[[], list[int]] | None = None,
+) -> DataFrame:
     """An ``inner`` or ``left_semi`` join to the distinct ``keys``, which shuffles few rows of other keys.
 
     Keys that are too many to broadcast are sent to the scan as a Bloom filter, and only the rows
-    that pass it go on to the exact join.
+    that pass it go on to the exact join. They are sampled for hot keys, unless ``find_hot`` names those.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError(f"Keys cannot be joined with {how!r}")
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(spec.key), how)
-    return lookup_join(BloomFilter(keys, spec).maybe_listed(rows), keys, spec.key, how)
+    hot = find_hot() if find_hot else None
+    return lookup_join(BloomFilter(keys, spec).maybe_listed(rows), keys, spec.key, how, hot)
+
 
+def with_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES, counted_in: str | None = None) -> DataFrame:
+    """Every row, repeats included, whose key is among the distinct ``keys``.
 
-def with_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:
-    """Every row, repeats included, whose key is among the distinct ``keys``."""
-    return join_keys(rows, keys.select(*spec.key), "left_semi", spec).to(rows.schema)
+    If ``keys`` has each key's number of rows in the column ``counted_in``, ``rows`` is read only once.
+    """
+    find_hot = partial(hot_keys, keys, spec.key, counted_in) if counted_in else None
+    return join_keys(rows, keys.select(*spec.key), "left_semi", spec, find_hot).to(rows.schema)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> DataFrame:

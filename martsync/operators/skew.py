@@ -32,8 +32,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= threshold
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of all hot keys. There cannot be more than two for each shuffle partition."""
+def hot_keys(rows: DataFrame, on: Sequence[str], counted_in: str | None = None) -> list[int]:
+    """The hashes of all hot keys. There cannot be more than two for each shuffle partition.
+
+    A table whose keys have been counted need not be read again: pass one row per key, with its
+    number of rows in the column ``counted_in``.
+    """
+    if counted_in:
+        counts, half_tasks = rows.select(_key_hash(rows, on), counted_in), 2 * shuffle_tasks(rows)
+        largest = counts.where(F.col(counted_in) >= HOT_ROWS).orderBy(F.desc(counted_in)).take(half_tasks)
+        total = counts.agg(F.sum(counted_in)).first()[0] if largest else 0
+        return [key for key, count in largest if count >= total / half_tasks]
     sizes = rows.select(_key_hash(rows, on).alias("key")).sample(HOT_SAMPLE, seed=0).groupBy("key").count()
     half_a_task = sizes.agg(F.sum("count") / (2 * shuffle_tasks(rows))).scalar()
     hot = sizes.where(F.col("count") >= F.greatest(half_a_task, F.lit(HOT_ROWS * HOT_SAMPLE)))

@@ -20,6 +20,7 @@ from martsync.operators.compare import (
     in_target,
     outcome_is,
 )
+from martsync.operators.key_filter import crowds_filter
 from martsync.operators.keys import with_keys
 from martsync.operators.months import months_of
 from martsync.schema import TableSpec
@@ -114,7 +115,9 @@ class KeyChanges:
         """The conformed source rows of the listed keys. Other months are dropped before the join."""
         month, cover = month_of(self.spec.time_column), self._source_months
         candidates = source_rows.where(cover.surely(month) | cover.maybe(month))
-        return with_keys(candidates, self.keys.where(~outcome_is(TARGET_ONLY)), self.spec)
+        # A crowded filter lets unlisted hot keys into the join, and only a sample of the rows shows those.
+        counted_in = None if crowds_filter(self.counters["new_keys"] + self.counters["changed_keys"]) else "source_rows"
+        return with_keys(candidates, self.keys.where(~outcome_is(TARGET_ONLY)), self.spec, counted_in)
 
     def apply(self, target: Target, inserts: DataFrame, **write_options: Any) -> None:
         """Remove the listed keys' stored rows and add ``inserts``, in one write."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martsync.concurrency import together
-from martsync.operators.key_filter import KEYS_PER_BLOCK, BloomFilter, blocks_for
+from martsync.operators.key_filter import KEYS_PER_BLOCK, BloomFilter, blocks_for, crowds_filter
 from martsync.operators.months import gather_months, with_month
 from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join
 from martsync.schema import SALES, TableSpec
@@ -149,12 +149,19 @@ class MonthlyTable(Target):
         elif fits_broadcast(keys.select(*spec.key)):
             parts = [self.read(months).join(F.broadcast(keys), list(spec.key), "left_anti")]
         else:
-            block_count, groups = _filter_groups(keys, months)
-            staying = partial(self._staying, keys, hot_keys(self.read(months), spec.key), block_count)
+            most_keys, groups = _filter_groups(keys, months)
+            hot = self._hot_keys(keys, months, crowds_filter(most_keys))
+            staying = partial(self._staying, keys, hot, blocks_for(most_keys))
             parts = together(self.spark, *(partial(staying, group) for group in groups))
         rewritten = reduce(DataFrame.unionByName, parts, gather_months(rows.to(spec.stored), spec))
         self.write(rewritten, months, gathered=True, marks=marks)
 
+    def _hot_keys(self, keys: DataFrame, months: Collection[int], crowded: bool) -> list[int]:
+        """The list's own row counts will do, unless a ``crowded`` filter lets many other keys into the join."""
+        if "target_rows" in keys.columns and not crowded:
+            return hot_keys(keys, self.spec.key, "target_rows")
+        return hot_keys(self.read(months), self.spec.key)
+
     def _staying(self, keys: DataFrame, hot: list[int], block_count: int, spans: Sequence[Span]) -> DataFrame:
         """The rows of other keys in ``spans``, which share one Bloom filter and one exact join.
 
@@ -277,18 +284,17 @@ def _stored_within(months: Span) -> Column:
 
 
 def _filter_groups(keys: DataFrame, months: Collection[int]) -> tuple[int, list[list[Span]]]:
-    """The size of the busiest span's Bloom filter, and the neighbouring spans that can share one of that size.
+    """The busiest span's number of keys, and the neighbouring spans that can share a Bloom filter made for it.
 
     Every filter and its exact join read the whole key list, so there should be few of them.
     """
     spans = list(batched(sorted(months), math.ceil(len(months) / MAX_MONTH_JOINS)))
     (counts,) = keys.agg(*(F.count_if(_stored_within(span)) for span in spans)).collect()
-    block_count = blocks_for(max(counts))
     groups, room = [], 0
     for span, count in zip(spans, counts):
         if not groups or count > room:
             groups.append([])
-            room = block_count * KEYS_PER_BLOCK
+            room = blocks_for(max(counts)) * KEYS_PER_BLOCK
         groups[-1].append(span)
         room -= count
-    return block_count, groups
+    return max(counts), groups

@@ -87,7 +87,7 @@ class Target(ABC):
         """Remove the stored rows of the distinct ``keys`` and add ``rows``, all or nothing.
 
         Those rows lie in ``months``, and between each key's ``target_first_month`` and
-        ``target_last_month``.
+        ``target_last_month``. If ``keys`` has their number as ``target_rows``, that can save a scan.
         """
 
     @abstractmethod

@@ -89,6 +89,10 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def salted_joins(plans: str) -> set[str]:
+    return set(re.findall(r"Right keys.*__lookup_salt.*\nJoin type: (\w+)", plans))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, samples, name):
     with executions(spark) as earlier:
@@ -338,9 +342,31 @@ def test_the_key_list_is_not_read_again_for_every_month(spark, target):
 
 
 @pytest.mark.usefixtures("large_data")
-@pytest.mark.parametrize("query", ["sync_upsert_watched", "repair_by_keys", "refresh_then_upsert"])
-def test_odd_rows_are_synced_exactly_when_the_bloom_filters_are_crowded(spark, tmp_path, monkeypatch, query):
+def test_an_upsert_salts_a_hot_key_without_reading_either_side_again(spark, target):
+    run_full_refresh(Source(with_hot_key(spark)), target, NOW)
+    with executions(spark) as work:
+        run_upsert(Source(with_hot_key(spark, cost_total="if(id = 300, 95, 90)")), target, NOW)
+    # The snapshot gives its keys, the rejects, the comparison and the inserts.
+    assert work.rows_read("snapshot.parquet") == 4 * ROWS
+    # The target is counted, compared, and read on either side of the Bloom filter.
+    assert work.rows_read(target.name) == 4 * ROWS
+    assert salted_joins(work.plans) == {"LeftSemi", "LeftAnti"}
+
+
+@pytest.mark.usefixtures("large_data")
+def test_an_unchanged_hot_key_is_salted_when_it_gets_through_a_crowded_filter(spark, target, monkeypatch):
     monkeypatch.setattr(key_filter, "BLOOM_BLOCKS", 1)
+    target.write(with_hot_key(spark))
+    with executions(spark) as work:
+        run_upsert(Source(with_hot_key(spark, cost_total="if(id % 30 = 1, 95, 90)")), target, NOW)
+    assert (salted_joins(work.plans), target.count()) == ({"LeftSemi", "LeftAnti"}, ROWS)
+
+
+@pytest.mark.usefixtures("large_data")
+@pytest.mark.parametrize("blocks", [1, key_filter.BLOOM_BLOCKS], ids=["crowded", "roomy"])
+@pytest.mark.parametrize("query", ["sync_upsert_watched", "repair_by_keys", "refresh_then_upsert"])
+def test_odd_rows_are_synced_exactly_through_the_bloom_filters(spark, tmp_path, monkeypatch, query, blocks):
+    monkeypatch.setattr(key_filter, "BLOOM_BLOCKS", blocks)
     monkeypatch.setattr(monthly_table, "KEYS_PER_BLOCK", 50)
     months = [JANUARY, FEBRUARY, MARCH]
     usual = {n: {"sold_at": months[n % 3]} for n in range(10, 310)}
