repair_by_keys: merge id ranges that all but touch

Symptom: A key list was sent to the scans as 64 id ranges. As the list grows they close up and skip nothing, yet every row of source and target was still tested against them one by one.
Evidence: With 53,977 keys and 1.2 million source lines, the three steps behind these ranges read every row and took 22.3 CPU seconds.
Fix: Two neighbouring ranges become one if both are at least eight times as wide as their gap. Short and clustered lists keep their gaps, and the exact join still decides which rows match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 746 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.14 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 256 -> 252 MB; at 6 GB of input CPU 3706 -> 2462 s, shuffle 10.05 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 12.42 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 835 -> 653 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -6,6 +6,7 @@ Both summaries let some other keys through, more as the list grows, so an exact
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from martsync.operators.skew import range_bucket
 from martsync.schema import SALES, TableSpec
 
 ID_RANGES = 64
+# Two ranges become one if both are at least this many times as wide as the gap between them.
+WIDTH_TO_GAP = 8
 # The Bloom filter has one 64-bit word per block in use, so 32 MB at most, and suits ten million keys.
 BLOOM_BLOCKS = 2**21
 BLOOM_BITS = 4
@@ -84,8 +87,20 @@ def near_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec = SALES) -> Data
 
 
 def _within_ranges(name: str, ids: DataFrame) -> str:
-    ranges = ids.dropna().groupBy(range_bucket(ids, "id", ID_RANGES)).agg(F.min("id"), F.max("id")).collect()
-    conditions = [f"(`{name}` >= {low} AND `{name}` <= {high})" for _, low, high in sorted(ranges)]
-    if any(low <= 0 <= high for _, low, high in ranges):
+    buckets = ids.dropna().groupBy(range_bucket(ids, "id", ID_RANGES)).agg(F.min("id"), F.max("id")).collect()
+    ranges = sorted((low, high) for _, low, high in buckets)
+    conditions = [f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in _close_narrow_gaps(ranges)]
+    if any(low <= 0 <= high for low, high in ranges):
         conditions.append(f"`{name}` IS NULL")
     return " OR ".join(conditions) or "false"
+
+
+def _close_narrow_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merge ascending ranges that all but touch. Such a gap skips next to nothing, yet every row is tested for it."""
+    merged = ranges[:1]
+    for (last_low, last_high), (low, high) in pairwise(ranges):
+        if (low - last_high - 1) * WIDTH_TO_GAP <= min(last_high - last_low, high - low):
+            merged[-1] = (merged[-1][0], high)
+        else:
+            merged.append((low, high))
+    return merged

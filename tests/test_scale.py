@@ -15,7 +15,7 @@ from martsync.functions.times import time_literal
 from martsync.operators import key_filter
 from martsync.operators.compare import changed_costs
 from martsync.operators.components import connected_components
-from martsync.operators.keys import join_keys, key_set, look_up, with_keys, without_keys
+from martsync.operators.keys import join_keys, key_set, look_up, rows_of_keys, with_keys, without_keys
 from martsync.operators.skew import fits_broadcast, hot_keys, lookup_join, repeat_rows, with_previous
 from martsync.plans.incremental import run_upsert
 from martsync.plans.refresh import run_full_refresh
@@ -136,6 +136,29 @@ def test_keyed_work_costs_what_the_list_costs(spark, target, count):
     assert lookup.shuffled_rows < 4 * count + 2_000 and repair.shuffled_rows < 20 * count + 3_000
 
 
+@pytest.mark.parametrize(
+    ("documents", "ranges"),
+    [
+        (range(1, 9_000, 3), [(1, 8_998)]),
+        ([*range(1, 33), *range(8_001, 8_033)], [(1, 32), (8_001, 8_032)]),
+        ([5, 5, 6, 700, 2**63 - 1], [(5, 6), (700, 700), (2**63 - 1, 2**63 - 1)]),
+        ([None, 1, 3], [(0, 1), (3, 3)]),
+        ([], []),
+    ],
+    ids=["long", "two clusters", "short", "null id", "empty"],
+)
+def test_a_scan_is_sent_only_the_gaps_that_are_worth_skipping(spark, documents, ranges):
+    every = [None, None, 5, *range(9_000)]
+    lines = materialize(frame(spark, [line(document_id=each) for each in every], KEY_LIST), "lines")
+    requests = frame(spark, [line(document_id=each) for each in documents], KEY_LIST)
+    found = rows_of_keys(lines, materialize(key_set(requests), "requests"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    sent = re.findall(r"document_id#\d+L >= (\d+)\) AND \(document_id#\d+L <= (\d+)", plan)
+    assert sorted({(int(low), int(high)) for low, high in sent}) == ranges
+    wanted = {each or 0 for each in documents}
+    assert Counter(values(found, "document_id")) == Counter(each for each in every if (each or 0) in wanted)
+
+
 @pytest.mark.parametrize(
     "name", ["upsert_change_log", "upsert_month_plan", "margin_restatement", "filter_outside_tolerance"]
 )
